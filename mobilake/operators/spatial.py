@@ -83,7 +83,25 @@ def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
     return cells.groupBy("_cx", "_cy").agg(F.sort_array(F.collect_list(candidate), asc=False).alias("_cands"))
 
 
-def indexed(parts: DataFrame, cell: float = ZONE_CELL_DEGREES, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+MAX_CELLS_PER_SIDE = 512
+
+
+def grid_cell_size(parts: DataFrame, cell: float = ZONE_CELL_DEGREES, max_cells_per_side: int = MAX_CELLS_PER_SIDE) -> float:
+    """The requested cell size, widened so the zones' extent spans at most ``max_cells_per_side`` cells.
+
+    This bounds the index whatever the zone layer: a city layer keeps fine cells, a
+    continent-sized polygon gets coarse ones instead of millions of cells.
+    """
+    ext = parts.agg(
+        F.min("min_lon").alias("x0"), F.max("max_lon").alias("x1"), F.min("min_lat").alias("y0"), F.max("max_lat").alias("y1")
+    ).first()
+    if ext is None or ext["x0"] is None:
+        return cell
+    span = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"])
+    return max(cell, span / max_cells_per_side)
+
+
+def indexed(parts: DataFrame, cell: float, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The zone index, broadcast when its measured size allows, else left to a shuffled join.
 
     Beyond the limit the cell join runs as a sort-merge join; a hot cell is then split by
@@ -127,6 +145,7 @@ def assign_zones(
     overlap the highest ``feature_no`` wins, even if its name is null. Unmatched points and
     null or NaN coordinates get nulls. Every input row is kept, repeats included.
     """
+    cell = grid_cell_size(parts, cell)
     index = indexed(parts, cell)
     tagged = _with_cell(points, lat, lon, cell).join(index, ["_cx", "_cy"], "left")
     x, y = F.col(lon), F.col(lat)
@@ -150,6 +169,7 @@ def match_all_zones(
 
     A feature matched by two of its parts is listed once. Points with no match give no row.
     """
+    cell = grid_cell_size(parts, cell)
     index = indexed(parts, cell)
     tagged = _with_cell(points, lat, lon, cell).join(index, ["_cx", "_cy"], "inner")
     x, y = F.col(lon), F.col(lat)
