@@ -18,8 +18,9 @@ from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local
 from mobilake.functions.geo import geometry_to_geojson
 from mobilake.operators.serial import landing_positions
 from mobilake.operators.spatial import match_all_zones, zone_parts
-from mobilake.plans import audits, lake, quality, warehouse
-from mobilake.sources import feeds
+from mobilake.plans import audits, lake, loads, quality, warehouse
+from mobilake.sources import committed, feeds
+from mobilake.sources.sinks import new_run_dir
 from mobilake.sources.tables import Landed
 
 
@@ -31,15 +32,17 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, day: dt.date | None = None,
-                 offset_hours: int = config.LOCAL_OFFSET_HOURS):
+                 offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None):
         self.landed = Landed(spark, data_dir)
         self.day = day
+        self.last_day = last_day or day
         self.offset_hours = offset_hours
 
     def _epoch_filter(self, df: DataFrame, col: str) -> DataFrame:
         if self.day is None:
             return df
-        lo, hi = day_epoch_range(self.day, self.offset_hours)
+        lo, _ = day_epoch_range(self.day, self.offset_hours)
+        _, hi = day_epoch_range(self.last_day, self.offset_hours)
         return df.where((F.col(col) >= lo) & (F.col(col) < hi))
 
     @property
@@ -435,3 +438,89 @@ def late_rows_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot epochs with local time, rounded hour and load day."""
     return audits.local_hour_buckets(Landed(spark, data_dir).vehicle_status)
+
+
+# ---- writing jobs -------------------------------------------------------------------------
+
+def _days_in_data(spark: SparkSession, data_dir: str, offset_hours: int = config.LOCAL_OFFSET_HOURS) -> tuple:
+    """First and last day of any rounded hour in the vehicle, station and weather feeds."""
+    landed = Landed(spark, data_dir)
+    epochs = (
+        landed.vehicle_status.select(F.col("last_updated").alias("e"))
+        .unionByName(landed.station_status_docs.select(F.col("last_updated").alias("e")))
+        .unionByName(landed.table("weather_docs").select(F.col("dt").alias("e")))
+    )
+    day = F.to_date(nearest_hour(epoch_to_local("e", offset_hours)))
+    row = epochs.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
+    return row["lo"], row["hi"]
+
+
+def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> tuple:
+    """Fact, weather and time rows of the days ``first..last``, each with ``load_date``."""
+    lk = Lake(spark, data_dir, first, last_day=last)
+    in_range = F.col("load_date").between(F.lit(first), F.lit(last))
+    fact = warehouse.fact_availability(lk.free_float_loc(), lk.station_status(), lk.station_loc(), lk.providers(),
+                                       lk.weather(), lk.weather_info(), None)
+    fact = fact.withColumn("load_date", F.to_date("nearest_hour")).where(in_range)
+    weather = warehouse.weather_of_day(lk.weather(), lk.weather_info(), None).withColumn(
+        "load_date", F.to_date("nearest_hour")
+    ).where(in_range)
+    time = weather.select(*warehouse.calendar_columns("nearest_hour"), "load_date")
+    return fact, weather, time
+
+
+def load_warehouse_day(spark: SparkSession, data_dir: str, run_date=None, warehouse_dir: str | None = None) -> DataFrame:
+    """Loads the day before ``run_date`` into the warehouse; a rerun replaces that day.
+
+    Returns the fact rows stored for the day. Without ``warehouse_dir`` the tables are kept
+    in a fresh folder under the session's checkpoint location.
+    """
+    day = warehouse.previous_day(_run_date(spark, data_dir, run_date))
+    wh = warehouse_dir or new_run_dir(spark, "warehouse")
+    fact, weather, time = _warehouse_rows(spark, data_dir, day, day)
+    loads.write_warehouse_days(fact, weather, time, wh, [day])
+    return loads.read_warehouse(spark, wh, loads.FACT_TABLE, [day])
+
+
+def warehouse_backfill(spark: SparkSession, data_dir: str, first_day=None, last_day=None,
+                       warehouse_dir: str | None = None, backfill_id: str = "backfill",
+                       days_per_job: int = 7) -> DataFrame:
+    """Loads every day of a range; restartable, and a rerun never doubles a day.
+
+    Returns the fact rows stored for the range.
+    """
+    lo, hi = _days_in_data(spark, data_dir)
+    first = as_date(first_day) or lo
+    last = as_date(last_day) or hi
+    wh = warehouse_dir or new_run_dir(spark, "warehouse")
+    loads.backfill(spark, lambda a, b: _warehouse_rows(spark, data_dir, a, b), wh, first, last, backfill_id, days_per_job)
+    return loads.read_warehouse(spark, wh, loads.FACT_TABLE, loads.day_range(first, last))
+
+
+def append_lake_rows(spark: SparkSession, data_dir: str, hour=None, lake_table: str | None = None) -> DataFrame:
+    """Appends the vehicle ingest of one landing hour to the lake table, all or nothing.
+
+    ``hour`` is a UTC landing hour (default: the hour in which most records landed, the
+    latest of equals). Returns the rows appended by this run.
+    """
+    landed = Landed(spark, data_dir)
+    hour_us = F.unix_micros("received_at") - F.pmod(F.unix_micros("received_at"), F.lit(3_600_000_000))
+    if hour is None:
+        per_hour = landed.vehicle_status.groupBy(hour_us.alias("h")).agg(F.count(F.lit(1)).alias("n"))
+        start = per_hour.agg(F.max_by("h", F.struct("n", "h")).alias("h")).first()["h"]
+    else:
+        h = hour if isinstance(hour, dt.datetime) else dt.datetime.fromisoformat(str(hour))
+        start = int(h.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    vehicles = landed.vehicle_status.where(hour_us == F.lit(start))
+    rows = lake.lake_free_float_loc(vehicles, landed.provider_docs, landed.zone_features)
+    table = lake_table or new_run_dir(spark, "lake_free_floating_systems_loc")
+    return loads.append_lake_rows(rows, table)
+
+
+def station_loc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake station table after upserting every station information snapshot."""
+    landed = Landed(spark, data_dir)
+    info = landed.station_info
+    latest = info.agg(F.max("last_updated").alias("t")).first()["t"]
+    state = loads.station_state(info, landed.provider_docs, landed.zone_features)
+    return loads.station_table(state, latest if latest is not None else 0)

@@ -609,3 +609,43 @@ SELECT last_updated, {local('last_updated')} AS local_time, {nearest(local('last
        CAST({nearest(local('last_updated'))} AS DATE) AS load_day
 FROM (SELECT DISTINCT last_updated FROM vehicle_status)
 """
+
+# ---- writing jobs: what the stored tables hold afterwards -------------------------------------
+
+LOAD_WAREHOUSE_DAY_SQL = _fact_ctes(ONE_DAY) + "SELECT *, (SELECT day FROM rd) AS load_date FROM fact"
+
+WAREHOUSE_BACKFILL_SQL = _fact_ctes(ALL_DAYS) + "SELECT *, CAST(nearest_hour AS DATE) AS load_date FROM fact"
+
+APPEND_LAKE_ROWS_SQL = f"""
+WITH {PROVIDERS_CTE}, {ZONE_CTE},
+hours AS (SELECT date_trunc('hour', timezone('UTC', received_at)) AS h, count(*) AS n FROM vehicle_status GROUP BY 1),
+pick AS (SELECT h FROM hours ORDER BY n DESC, h DESC LIMIT 1),
+{LAKE_FREE_FLOAT_CTE.replace(
+    "veh AS (SELECT * FROM vehicle_status WHERE",
+    "veh AS (SELECT * FROM vehicle_status WHERE date_trunc('hour', timezone('UTC', received_at)) = (SELECT h FROM pick) AND"
+)}
+SELECT * FROM lff
+"""
+
+STATION_LOC_MERGE_SQL = f"""
+WITH {PROVIDERS_CTE}, {ZONE_CTE},
+stn_p AS (
+  SELECT s.* FROM station_info s JOIN prov_latest p ON p.provider_id = s.provider_id AND p.vehicle_type IN {RELEVANT}
+  WHERE {box('s.lat', 's.lon')}
+),
+{zone_tests('stn_p')},
+passing AS (
+  SELECT DISTINCT s.station_id, s.last_updated, s.name, s.provider_id, s.lat, s.lon, z.qname, CAST(z.qnr AS INT) AS qnr
+  FROM stn_p s JOIN zwin w ON w.lat = s.lat AND w.lon = s.lon JOIN zfeat z ON z.feature_no = w.feature_no
+  WHERE z.qname IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id
+    ORDER BY last_updated DESC, name DESC, provider_id DESC, lat DESC, lon DESC, qname DESC, qnr DESC) AS rn
+  FROM passing
+),
+latest AS (SELECT DISTINCT station_id FROM station_info WHERE last_updated = (SELECT max(last_updated) FROM station_info))
+SELECT r.station_id, r.name, r.provider_id, r.lat, r.lon, r.qname, r.qnr, l.station_id IS NULL AS removed
+FROM ranked r LEFT JOIN latest l ON l.station_id = r.station_id
+WHERE r.rn = 1
+"""
