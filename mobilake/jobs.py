@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake import config
+from mobilake import config, schemas
 from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, nearest_hour
 from mobilake.functions.geo import geometry_to_geojson
 from mobilake.operators.serial import landing_positions
@@ -21,7 +21,8 @@ from mobilake.operators.spatial import match_all_zones, zone_parts
 from mobilake.plans import audits, lake, loads, quality, warehouse
 from mobilake.sources import committed, feeds
 from mobilake.sources.sinks import new_run_dir
-from mobilake.sources.tables import Landed
+from mobilake.sources.tables import Landed, table_path
+from mobilake.streaming import hourly, ingest
 
 
 class Lake:
@@ -524,3 +525,55 @@ def station_loc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = info.agg(F.max("last_updated").alias("t")).first()["t"]
     state = loads.station_state(info, landed.provider_docs, landed.zone_features)
     return loads.station_table(state, latest if latest is not None else 0)
+
+
+# ---- streams ------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_run_dir(spark, name)
+    return f"{run}/table", f"{run}/checkpoint"
+
+
+def stream_free_float_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the landed vehicle records into the lake vehicle table until all are consumed."""
+    landed = Landed(spark, data_dir)
+    table, ckpt = _stream_dirs(spark, "stream_free_float")
+    return ingest.free_float_ingest(spark, ingest.landed_source(data_dir, "vehicle_status"), landed.provider_docs,
+                                    landed.zone_features, table, ckpt, max_files_per_trigger)
+
+
+def stream_station_status_ingest(spark: SparkSession, data_dir: str,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the landed station status pages into the lake status table."""
+    landed = Landed(spark, data_dir)
+    table, ckpt = _stream_dirs(spark, "stream_station_status")
+    return ingest.station_status_ingest(spark, ingest.landed_source(data_dir, "station_status_docs"),
+                                        landed.provider_docs, landed.station_info, table, ckpt, max_files_per_trigger)
+
+
+def stream_weather_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streams the landed weather documents into keyed readings and condition rows."""
+    run = new_run_dir(spark, "stream_weather")
+    return ingest.weather_ingest(spark, ingest.landed_source(data_dir, "weather_docs"), f"{run}/readings",
+                                 f"{run}/conditions", f"{run}/checkpoint", max_files_per_trigger)
+
+
+def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Hourly free-float counts per provider and quarter, finalised as the watermark passes."""
+    landed = Landed(spark, data_dir)
+    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "vehicle_status"), schemas.VEHICLE_STATUS)
+    rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
+    out, ckpt = _stream_dirs(spark, "stream_hourly_availability")
+    return hourly.run_windows(spark, rows, lambda: Lake(spark, data_dir).free_float_loc(), hourly.free_float_counts,
+                              hourly.FREE_FLOAT_COUNTS, out, ckpt, delay)
+
+
+def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Hourly station sums over renting stations, finalised as the watermark passes."""
+    landed = Landed(spark, data_dir)
+    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "station_status_docs"),
+                                  schemas.STATION_STATUS_DOCS)
+    rows = lake.lake_station_status(stream, landed.provider_docs, landed.station_info)
+    out, ckpt = _stream_dirs(spark, "stream_station_hourly_sum")
+    return hourly.run_windows(spark, rows, lambda: Lake(spark, data_dir).station_status(), hourly.station_sums,
+                              hourly.STATION_SUMS, out, ckpt, delay)

@@ -649,3 +649,9 @@ SELECT r.station_id, r.name, r.provider_id, r.lat, r.lon, r.qname, r.qnr, l.stat
 FROM ranked r LEFT JOIN latest l ON l.station_id = r.station_id
 WHERE r.rn = 1
 """
+
+# ---- streams: the lake tables after every landed row was consumed ------------------------------
+
+STREAM_FREE_FLOAT_INGEST_SQL = LAKE_FREE_FLOAT_LOC_SQL
+STREAM_STATION_STATUS_INGEST_SQL = LAKE_STATION_STATUS_SQL
+STREAM_WEATHER_INGEST_SQL = LAKE_WEATHER_SQL

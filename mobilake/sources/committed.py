@@ -57,18 +57,26 @@ def current_versions(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- append-only tables: every committed batch is visible -----------------------------------
 
-def append_batch(df: DataFrame, table: str, ddl: str, note: str = "") -> str:
-    """Appends ``df`` as one batch; it becomes visible only once fully written. Returns its version."""
+def append_batch(df: DataFrame, table: str, ddl: str, note: str = "", key: str | None = None) -> str:
+    """Appends ``df`` as one batch; it becomes visible only once fully written. Returns its version.
+
+    ``key`` names the batch (default: its own version). Writing a batch again under the
+    same key, as a replayed stream micro-batch does, replaces the earlier write.
+    """
     version = new_version()
     _conform(df, ddl).write.mode("errorifexists").parquet(os.path.join(table, f"version={version}"))
-    commit(df.sparkSession, table, [(version, version)], note)
+    commit(df.sparkSession, table, [(key or version, version)], note)
     return version
 
 
-def read_batches(spark: SparkSession, table: str, ddl: str, versions: list[str] | None = None) -> DataFrame:
-    """Rows of every committed batch (or of the given ones)."""
+def read_batches(spark: SparkSession, table: str, ddl: str, versions: list[str] | None = None,
+                 before_key: str | None = None) -> DataFrame:
+    """Rows of every committed batch, of the given versions, or of the keys before ``before_key``."""
     data = _read_layout(spark, table, ddl + ", version STRING")
-    live = current_versions(spark, table).select("version")
+    live = current_versions(spark, table)
+    if before_key is not None:
+        live = live.where(F.col("key") < before_key)
+    live = live.select("version")
     if versions is not None:
         live = live.where(F.col("version").isin(versions))
     return data.join(F.broadcast(live), "version", "left_semi").select(*schemas.column_names(ddl))
