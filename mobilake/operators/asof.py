@@ -38,13 +38,17 @@ def join_in_force(
     keys: Sequence[str],
     bucket_seconds: int = DAY_SECONDS,
     row_bytes: int = 256,
+    snapshot_times: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-joins each record to the rows of the snapshot in force at ``record_time``.
 
     ``versions`` columns other than the keys must not clash with ``records`` columns.
-    Null keys match nothing; a key listed twice in one snapshot yields two rows.
+    Null keys match nothing; a key listed twice in one snapshot yields two rows. When
+    ``versions`` is a filtered part of the snapshots, ``snapshot_times`` (one column named
+    ``version_time``) must list every snapshot, so a snapshot whose rows were all filtered
+    out still takes effect and matches nothing.
     """
-    timeline = version_timeline(versions, version_time)
+    timeline = version_timeline(versions if snapshot_times is None else snapshot_times, version_time)
     bounds = timeline.agg(F.min("_v_from").alias("lo"), F.max("_v_from").alias("hi")).first()
     # With no snapshot at all the right side is empty and so is the inner join.
     lo, hi = (0, 0) if bounds is None or bounds["lo"] is None else (int(bounds["lo"]), int(bounds["hi"]))

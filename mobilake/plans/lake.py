@@ -35,8 +35,10 @@ def provider_lookup(provider_docs: DataFrame) -> DataFrame:
 
 
 def latest_providers(provider_docs: DataFrame) -> DataFrame:
-    """Records of the most recent provider document."""
-    return latest_version(provider_lookup(provider_docs), "_prov_time").drop("_prov_time")
+    """Records of the most recent provider document (none if that document lists nobody)."""
+    latest = provider_docs.agg(F.max("last_updated").alias("_latest"))
+    lookup = provider_lookup(provider_docs)
+    return lookup.join(F.broadcast(latest), lookup["_prov_time"] == latest["_latest"]).drop("_prov_time", "_latest")
 
 
 def station_lookup_rows(station_info: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def with_providers_in_force(records: DataFrame, time_col: str, provider_docs: Da
     lookup = provider_lookup(provider_docs)
     if types is not None:
         lookup = lookup.where(is_in("vehicle_type", types))
-    return join_in_force(records, time_col, lookup, "_prov_time", ["provider_id"])
+    times = provider_docs.select(F.col("last_updated").alias("_prov_time"))
+    return join_in_force(records, time_col, lookup, "_prov_time", ["provider_id"], snapshot_times=times)
 
 
 def with_zones(points: DataFrame, zone_features: DataFrame) -> DataFrame:
@@ -146,7 +149,8 @@ def station_records_enriched(
     records = feeds.station_status_records(pages)
     with_prov = with_providers_in_force(records, "last_updated", provider_docs, types=types)
     stations = station_lookup_rows(station_info).where(within_box("station_lat", "station_lon", box))
-    return join_in_force(with_prov, "last_updated", stations, "_stn_time", ["station_id"])
+    times = station_info.select(F.col("last_updated").alias("_stn_time"))
+    return join_in_force(with_prov, "last_updated", stations, "_stn_time", ["station_id"], snapshot_times=times)
 
 
 def lake_station_status(
