@@ -61,24 +61,51 @@ def _valid_coordinate(lat: Column, lon: Column) -> Column:
     )
 
 
+CELL_MARGIN = 1e-9
+EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
+
+
 def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
-    """Grid cell -> candidate parts, latest feature first."""
+    """Grid cell -> candidate parts, latest feature first.
+
+    For each (cell, part) only the edges that can matter to a point of the cell are kept:
+    those overlapping the cell's latitude band and not wholly west of it (a rightward ray
+    from inside the cell cannot cross any other edge, and no other edge can hold the point).
+    A cell that no kept edge reaches is wholly inside or wholly outside the part: outside
+    cells drop the candidate, inside cells mark it ``full`` so its points need no ray casting.
+    """
     usable = parts.where(F.col("edges").isNotNull() & F.col("min_lon").isNotNull())
     cells = usable.withColumn(
         "_cx", F.explode(F.sequence(_cell(F.col("min_lon"), cell), _cell(F.col("max_lon"), cell)))
     ).withColumn(
         "_cy", F.explode(F.sequence(_cell(F.col("min_lat"), cell), _cell(F.col("max_lat"), cell)))
     )
+    m = F.lit(CELL_MARGIN)
+    x0, x1 = F.col("_cx") * F.lit(cell) - m, (F.col("_cx") + 1) * F.lit(cell) + m
+    y0, y1 = F.col("_cy") * F.lit(cell) - m, (F.col("_cy") + 1) * F.lit(cell) + m
+    strip = F.filter(
+        "edges",
+        lambda e: (F.greatest(e.y1, e.y2) >= y0) & (F.least(e.y1, e.y2) <= y1) & (F.greatest(e.x1, e.x2) >= x0),
+    )
+    cells = cells.withColumn("_strip", strip).withColumn(
+        "_touch", F.exists("_strip", lambda e: F.least(e.x1, e.x2) <= x1)
+    ).withColumn(
+        "_centre_in",
+        point_in_edges((F.col("_cx") + 0.5) * F.lit(cell), (F.col("_cy") + 0.5) * F.lit(cell), F.col("_strip")),
+    ).where(F.col("_touch") | F.col("_centre_in"))
+    full = ~F.col("_touch") & F.col("_centre_in")
     candidate = F.struct(
         F.col("feature_no").alias("feature_no"),
         F.col("part").alias("part"),
         F.col("qnr").alias("qnr"),
         F.col("qname").alias("qname"),
+        full.alias("full"),
         F.col("min_lon").alias("min_lon"),
         F.col("max_lon").alias("max_lon"),
         F.col("min_lat").alias("min_lat"),
         F.col("max_lat").alias("max_lat"),
-        F.col("edges").alias("edges"),
+        F.when(full, F.array().cast(EDGES_TYPE))
+        .otherwise(F.col("_strip")).alias("edges"),
     )
     return cells.groupBy("_cx", "_cy").agg(F.sort_array(F.collect_list(candidate), asc=False).alias("_cands"))
 
@@ -120,8 +147,8 @@ def _holding(cands: Column, x: Column, y: Column) -> Column:
     """Candidates whose part holds (x, y) strictly inside."""
     return F.filter(
         cands,
-        lambda c: (x >= c.min_lon) & (x <= c.max_lon) & (y >= c.min_lat) & (y <= c.max_lat)
-        & point_in_edges(x, y, c.edges),
+        lambda c: c.full
+        | ((x >= c.min_lon) & (x <= c.max_lon) & (y >= c.min_lat) & (y <= c.max_lat) & point_in_edges(x, y, c.edges)),
     )
 
 
