@@ -88,30 +88,28 @@ def ring_envelope(ring: Column) -> tuple[Column, Column, Column, Column]:
     return F.array_min(xs), F.array_max(xs), F.array_min(ys), F.array_max(ys)
 
 
-def point_in_edges(x: Column, y: Column, edges: Column) -> Column:
+def point_in_edges_sql(x: str, y: str, edges: str) -> str:
+    """SQL text of :func:`point_in_edges` over SQL expressions ``x``, ``y`` and ``edges``."""
+    cross = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
+    crossings = f"size(filter({edges}, e -> ((e.y1 > {y}) <> (e.y2 > {y})) AND (({cross} > 0) = (e.y2 > e.y1))))"
+    on_boundary = (
+        f"exists({edges}, e -> {cross} = 0 AND {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) "
+        f"AND {y} >= least(e.y1, e.y2) AND {y} <= greatest(e.y1, e.y2))"
+    )
+    return f"(pmod({crossings}, 2) = 1 AND NOT {on_boundary})"
+
+
+def point_in_edges(x: str, y: str, edges: str) -> Column:
     """Even-odd ray casting over a part's edges; true only strictly inside.
 
     For an edge and ``c = (x2-x1)*(y-y1) - (y2-y1)*(x-x1)`` the rightward ray crosses it when
     the edge straddles ``y`` and ``c`` has the edge's direction sign. A point with ``c == 0``
     inside the edge's own box lies on the boundary and is outside. There is no division, so
     horizontal edges need no special case. Holes are excluded because their edges count too.
+    Arguments are SQL expressions (column names or arithmetic); the predicate is built as one
+    SQL expression, which keeps plan construction cheap.
     """
-
-    def cross(e: Column) -> Column:
-        return (e.x2 - e.x1) * (y - e.y1) - (e.y2 - e.y1) * (x - e.x1)
-
-    crossings = F.size(
-        F.filter(edges, lambda e: ((e.y1 > y) != (e.y2 > y)) & ((cross(e) > 0) == (e.y2 > e.y1)))
-    )
-    on_boundary = F.exists(
-        edges,
-        lambda e: (cross(e) == 0)
-        & (x >= F.least(e.x1, e.x2))
-        & (x <= F.greatest(e.x1, e.x2))
-        & (y >= F.least(e.y1, e.y2))
-        & (y <= F.greatest(e.y1, e.y2)),
-    )
-    return (F.pmod(crossings, F.lit(2)) == 1) & ~on_boundary
+    return F.expr(point_in_edges_sql(x, y, edges))
 
 
 # Swiss LV95 (EPSG:2056) <-> WGS84 by the published swisstopo approximate formulas.

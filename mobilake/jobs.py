@@ -35,6 +35,7 @@ class Lake:
     def __init__(self, spark: SparkSession, data_dir: str, day: dt.date | None = None,
                  offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None):
         self.landed = Landed(spark, data_dir)
+        self.lookups = lake.Lookups(self.landed.provider_docs, self.landed.station_info, self.landed.zone_features)
         self.day = day
         self.last_day = last_day or day
         self.offset_hours = offset_hours
@@ -56,16 +57,19 @@ class Lake:
 
     def free_float_loc(self) -> DataFrame:
         return lake.lake_free_float_loc(
-            self.vehicles, self.landed.provider_docs, self.landed.zone_features, offset_hours=self.offset_hours
+            self.vehicles, self.landed.provider_docs, self.landed.zone_features, offset_hours=self.offset_hours,
+            lookups=self.lookups,
         )
 
     def station_status(self) -> DataFrame:
         return lake.lake_station_status(
-            self.pages, self.landed.provider_docs, self.landed.station_info, offset_hours=self.offset_hours
+            self.pages, self.landed.provider_docs, self.landed.station_info, offset_hours=self.offset_hours,
+            lookups=self.lookups,
         )
 
     def station_loc(self) -> DataFrame:
-        return lake.lake_station_loc(self.landed.station_info, self.landed.provider_docs, self.landed.zone_features)
+        return lake.lake_station_loc(self.landed.station_info, self.landed.provider_docs, self.landed.zone_features,
+                                     lookups=self.lookups)
 
     def providers(self) -> DataFrame:
         return lake.lake_providers(self.landed.provider_docs)

@@ -11,10 +11,12 @@ sort-merge join otherwise. No record is ever compared with every snapshot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobilake.config import BROADCAST_LIMIT_BYTES
 from mobilake.operators.relational import maybe_broadcast
 
 DAY_SECONDS = 86400
@@ -30,6 +32,54 @@ def version_timeline(versions: DataFrame, version_time: str) -> DataFrame:
     return times.withColumn("_v_to", F.lead("_v_from").over(Window.orderBy("_v_from")))
 
 
+@dataclass(frozen=True)
+class Timeline:
+    """The validity intervals of a snapshot series, measured once and shared by its joins.
+
+    ``intervals`` holds ``_v_from``, ``_v_to`` and one row per day bucket an interval spans;
+    ``lo``/``hi`` are the first and last snapshot times; ``right_rows`` bounds the number of
+    rows a lookup over this series can have after bucketing (used for the broadcast check).
+    """
+
+    intervals: DataFrame
+    lo: int
+    hi: int
+    right_rows: int
+    bucket_seconds: int
+
+
+def build_timeline(snapshot_times: DataFrame, version_time: str, versions: DataFrame,
+                   bucket_seconds: int = DAY_SECONDS) -> Timeline:
+    """Measures a snapshot series with a single Spark action.
+
+    ``snapshot_times`` lists every snapshot time (column ``version_time``); ``versions`` is the
+    full lookup table, whose row count times the widest interval's bucket count bounds the
+    size of any filtered lookup over the series.
+    """
+    timeline = version_timeline(snapshot_times, version_time)
+    b = F.lit(bucket_seconds)
+    spans = timeline.select(
+        F.lit(0).alias("_kind"), "_v_from",
+        (F.floor((F.coalesce("_v_to", F.col("_v_from") + 1) - 1) / b) - F.floor(F.col("_v_from") / b) + 1).alias("_n"),
+    )
+    counts = versions.select(F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_v_from"), F.lit(1).alias("_n"))
+    m = spans.unionByName(counts).agg(
+        F.min(F.when(F.col("_kind") == 0, F.col("_v_from"))).alias("lo"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_v_from"))).alias("hi"),
+        F.max(F.when(F.col("_kind") == 0, F.col("_n"))).alias("width"),
+        F.count(F.when(F.col("_kind") == 1, 1)).alias("rows"),
+    ).first()
+    # With no snapshot at all every lookup is empty and so is every inner join.
+    lo, hi = (0, 0) if m is None or m["lo"] is None else (int(m["lo"]), int(m["hi"]))
+    intervals = timeline.select(
+        "_v_from", F.coalesce("_v_to", F.lit(hi + 1)).alias("_v_to")
+    ).withColumn(
+        "_bucket", F.explode(F.sequence(F.floor(F.col("_v_from") / b), F.floor((F.col("_v_to") - 1) / b)))
+    )
+    rows = int((m["rows"] or 0) * (m["width"] or 1)) if m is not None else 0
+    return Timeline(intervals, lo, hi, rows, bucket_seconds)
+
+
 def join_in_force(
     records: DataFrame,
     record_time: str,
@@ -39,6 +89,8 @@ def join_in_force(
     bucket_seconds: int = DAY_SECONDS,
     row_bytes: int = 256,
     snapshot_times: DataFrame | None = None,
+    timeline: Timeline | None = None,
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Inner-joins each record to the rows of the snapshot in force at ``record_time``.
 
@@ -46,24 +98,19 @@ def join_in_force(
     Null keys match nothing; a key listed twice in one snapshot yields two rows. When
     ``versions`` is a filtered part of the snapshots, ``snapshot_times`` (one column named
     ``version_time``) must list every snapshot, so a snapshot whose rows were all filtered
-    out still takes effect and matches nothing.
+    out still takes effect and matches nothing. A ``timeline`` built once with
+    :func:`build_timeline` can be shared by several joins over the same series.
     """
-    timeline = version_timeline(versions if snapshot_times is None else snapshot_times, version_time)
-    bounds = timeline.agg(F.min("_v_from").alias("lo"), F.max("_v_from").alias("hi")).first()
-    # With no snapshot at all the right side is empty and so is the inner join.
-    lo, hi = (0, 0) if bounds is None or bounds["lo"] is None else (int(bounds["lo"]), int(bounds["hi"]))
-    b = F.lit(bucket_seconds)
-    intervals = timeline.select(
-        "_v_from",
-        F.coalesce("_v_to", F.lit(hi + 1)).alias("_v_to"),
-    ).withColumn(
-        "_bucket",
-        F.explode(F.sequence(F.floor(F.col("_v_from") / b), F.floor((F.col("_v_to") - 1) / b))),
-    )
+    if timeline is None:
+        times = versions.select(version_time) if snapshot_times is None else snapshot_times
+        timeline = build_timeline(times, version_time, versions, bucket_seconds)
+    b = F.lit(timeline.bucket_seconds)
+    intervals = timeline.intervals
     right = versions.join(intervals, versions[version_time] == intervals["_v_from"]).drop(version_time)
-    eff = F.least(F.greatest(F.col(record_time), F.lit(lo)), F.lit(hi))
+    if timeline.right_rows * row_bytes <= limit_bytes:
+        right = F.broadcast(right)
+    eff = F.least(F.greatest(F.col(record_time), F.lit(timeline.lo)), F.lit(timeline.hi))
     left = records.withColumn("_eff", eff).withColumn("_bucket", F.floor(F.col("_eff") / b))
-    right = maybe_broadcast(right, row_bytes)
     joined = left.join(right, [*keys, "_bucket"]).where(
         (F.col("_eff") >= F.col("_v_from")) & (F.col("_eff") < F.col("_v_to"))
     )

@@ -11,11 +11,13 @@ shuffle of the points when the index is broadcast, and it keeps one output row p
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mobilake.config import BROADCAST_LIMIT_BYTES, ZONE_CELL_DEGREES
-from mobilake.functions.geo import parse_geometry, part_edges, point_in_edges, ring_envelope
+from mobilake.functions.geo import parse_geometry, part_edges, point_in_edges, point_in_edges_sql, ring_envelope
 
 
 def zone_parts(zones: DataFrame) -> DataFrame:
@@ -90,8 +92,7 @@ def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
     cells = cells.withColumn("_strip", strip).withColumn(
         "_touch", F.exists("_strip", lambda e: F.least(e.x1, e.x2) <= x1)
     ).withColumn(
-        "_centre_in",
-        point_in_edges((F.col("_cx") + 0.5) * F.lit(cell), (F.col("_cy") + 0.5) * F.lit(cell), F.col("_strip")),
+        "_centre_in", point_in_edges(f"((_cx + 0.5) * {cell!r})", f"((_cy + 0.5) * {cell!r})", "_strip")
     ).where(F.col("_touch") | F.col("_centre_in"))
     full = ~F.col("_touch") & F.col("_centre_in")
     candidate = F.struct(
@@ -113,43 +114,57 @@ def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
 MAX_CELLS_PER_SIDE = 512
 
 
-def grid_cell_size(parts: DataFrame, cell: float = ZONE_CELL_DEGREES, max_cells_per_side: int = MAX_CELLS_PER_SIDE) -> float:
-    """The requested cell size, widened so the zones' extent spans at most ``max_cells_per_side`` cells.
+@dataclass(frozen=True)
+class ZoneIndex:
+    """A zone grid index ready for joining, with the cell size points must use."""
 
-    This bounds the index whatever the zone layer: a city layer keeps fine cells, a
-    continent-sized polygon gets coarse ones instead of millions of cells.
-    """
-    ext = parts.agg(
-        F.min("min_lon").alias("x0"), F.max("max_lon").alias("x1"), F.min("min_lat").alias("y0"), F.max("max_lat").alias("y1")
-    ).first()
-    if ext is None or ext["x0"] is None:
-        return cell
-    span = max(ext["x1"] - ext["x0"], ext["y1"] - ext["y0"])
-    return max(cell, span / max_cells_per_side)
+    index: DataFrame
+    cell: float
 
 
-def indexed(parts: DataFrame, cell: float, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """The zone index, broadcast when its measured size allows, else left to a shuffled join.
+def build_zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES,
+                     max_cells_per_side: int = MAX_CELLS_PER_SIDE,
+                     limit_bytes: int = BROADCAST_LIMIT_BYTES) -> ZoneIndex:
+    """Sizes and builds the zone index with a single Spark action over the parts.
 
-    Beyond the limit the cell join runs as a sort-merge join; a hot cell is then split by
-    adaptive skew handling, since the index holds exactly one row per cell.
+    The cell size is the requested one, widened so the zones' extent spans at most
+    ``max_cells_per_side`` cells (a continent-sized polygon gets coarse cells instead of
+    millions). The index is broadcast only if an upper bound of its size, every part's edges
+    repeated in every cell its envelope spans, fits ``limit_bytes``; otherwise the cell join
+    runs as a sort-merge join, where a hot cell can be split by adaptive skew handling since
+    the index holds exactly one row per cell.
     """
-    index = zone_index(parts, cell)
-    size = index.agg(
-        F.sum(F.aggregate("_cands", F.lit(0), lambda acc, c: acc + F.size(c.edges) * 32 + 96)).alias("b"),
+    w = F.col("max_lon") - F.col("min_lon")
+    h = F.col("max_lat") - F.col("min_lat")
+    e = F.size("edges").cast("double")
+    m = parts.agg(
+        F.min("min_lon").alias("x0"), F.max("max_lon").alias("x1"),
+        F.min("min_lat").alias("y0"), F.max("max_lat").alias("y1"),
+        F.sum(e * w * h).alias("ewh"), F.sum(e * (w + h)).alias("ew"), F.sum(e).alias("e"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    total = (size["b"] or 0) + 32 * (size["n"] or 0)
-    return F.broadcast(index) if total <= limit_bytes else index
+    if m is None or m["x0"] is None:
+        return ZoneIndex(F.broadcast(zone_index(parts, cell)), cell)
+    size = max(cell, max(m["x1"] - m["x0"], m["y1"] - m["y0"]) / max_cells_per_side)
+    # edges x (w/size + 2) x (h/size + 2) summed over parts, 32 bytes an edge, 96 a candidate
+    edge_cells = m["ewh"] / size**2 + 2 * m["ew"] / size + 4 * m["e"]
+    part_cells = m["n"] * ((m["x1"] - m["x0"]) / size + 2) * ((m["y1"] - m["y0"]) / size + 2)
+    index = zone_index(parts, size)
+    fits = 32 * edge_cells + 96 * part_cells <= limit_bytes
+    return ZoneIndex(F.broadcast(index) if fits else index, size)
+
+
+def _holding(x: str, y: str) -> Column:
+    """Candidates of ``_cands`` whose part holds the point strictly inside (SQL column names)."""
+    inside = point_in_edges_sql(x, y, "c.edges")
+    return F.expr(
+        f"filter(_cands, c -> c.full OR ({x} >= c.min_lon AND {x} <= c.max_lon AND {y} >= c.min_lat "
+        f"AND {y} <= c.max_lat AND {inside}))"
+    )
 
 
-def _holding(cands: Column, x: Column, y: Column) -> Column:
-    """Candidates whose part holds (x, y) strictly inside."""
-    return F.filter(
-        cands,
-        lambda c: c.full
-        | ((x >= c.min_lon) & (x <= c.max_lon) & (y >= c.min_lat) & (y <= c.max_lat) & point_in_edges(x, y, c.edges)),
-    )
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _with_cell(points: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
@@ -160,10 +175,11 @@ def _with_cell(points: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
 
 def assign_zones(
     points: DataFrame,
-    parts: DataFrame,
+    parts: DataFrame | None = None,
     lat: str = "lat",
     lon: str = "lon",
     cell: float = ZONE_CELL_DEGREES,
+    index: ZoneIndex | None = None,
 ) -> DataFrame:
     """Adds ``feature_no``, ``qnr`` and ``qname`` of the zone holding each point.
 
@@ -172,11 +188,9 @@ def assign_zones(
     overlap the highest ``feature_no`` wins, even if its name is null. Unmatched points and
     null or NaN coordinates get nulls. Every input row is kept, repeats included.
     """
-    cell = grid_cell_size(parts, cell)
-    index = indexed(parts, cell)
-    tagged = _with_cell(points, lat, lon, cell).join(index, ["_cx", "_cy"], "left")
-    x, y = F.col(lon), F.col(lat)
-    winner = F.get(_holding(F.col("_cands"), x, y), 0)
+    index = index or build_zone_index(parts, cell)
+    tagged = _with_cell(points, lat, lon, index.cell).join(index.index, ["_cx", "_cy"], "left")
+    winner = F.get(_holding(_quoted(lon), _quoted(lat)), 0)
     return tagged.withColumn("_win", winner).select(
         *[F.col(c) for c in points.columns],
         F.col("_win.feature_no").alias("feature_no"),
@@ -187,21 +201,21 @@ def assign_zones(
 
 def match_all_zones(
     points: DataFrame,
-    parts: DataFrame,
+    parts: DataFrame | None = None,
     lat: str = "lat",
     lon: str = "lon",
     cell: float = ZONE_CELL_DEGREES,
+    index: ZoneIndex | None = None,
 ) -> DataFrame:
     """Every (point row, feature) pair where the feature holds the point, with the match count.
 
     A feature matched by two of its parts is listed once. Points with no match give no row.
     """
-    cell = grid_cell_size(parts, cell)
-    index = indexed(parts, cell)
-    tagged = _with_cell(points, lat, lon, cell).join(index, ["_cx", "_cy"], "inner")
-    x, y = F.col(lon), F.col(lat)
+    index = index or build_zone_index(parts, cell)
+    tagged = _with_cell(points, lat, lon, index.cell).join(index.index, ["_cx", "_cy"], "inner")
     features = F.array_distinct(
-        F.transform(_holding(F.col("_cands"), x, y), lambda c: F.struct(c.feature_no.alias("feature_no"), c.qnr.alias("qnr")))
+        F.transform(_holding(_quoted(lon), _quoted(lat)),
+                    lambda c: F.struct(c.feature_no.alias("feature_no"), c.qnr.alias("qnr")))
     )
     return (
         tagged.withColumn("_m", features)

@@ -17,10 +17,10 @@ from mobilake import config
 from mobilake.config import BoundingBox
 from mobilake.functions.geo import within_box
 from mobilake.functions.temporal import epoch_to_local
-from mobilake.operators.asof import join_in_force, latest_version
+from mobilake.operators.asof import Timeline, build_timeline, join_in_force, latest_version
 from mobilake.operators.relational import is_in, maybe_broadcast
 from mobilake.operators.serial import landing_positions
-from mobilake.operators.spatial import assign_zones, zone_parts
+from mobilake.operators.spatial import ZoneIndex, assign_zones, build_zone_index, zone_parts
 from mobilake.sources import feeds
 
 
@@ -53,19 +53,65 @@ def station_lookup_rows(station_info: DataFrame) -> DataFrame:
     )
 
 
+class Lookups:
+    """The small derived lookups of one set of landed tables, measured once per run.
+
+    Provider and station snapshot timelines and the zone index each cost one small Spark
+    action to size; jobs that use them several times (the fact uses the provider timeline for
+    vehicles and stations, and the zone index for vehicles and stations) share one instance,
+    and so does every micro-batch of a stream.
+    """
+
+    def __init__(self, provider_docs: DataFrame, station_info: DataFrame | None, zone_features: DataFrame | None):
+        self.provider_docs = provider_docs
+        self.station_info = station_info
+        self.zone_features = zone_features
+        self._providers: Timeline | None = None
+        self._stations: Timeline | None = None
+        self._zones: ZoneIndex | None = None
+
+    @property
+    def provider_timeline(self) -> Timeline:
+        if self._providers is None:
+            times = self.provider_docs.select(F.col("last_updated").alias("_prov_time"))
+            self._providers = build_timeline(times, "_prov_time", provider_lookup(self.provider_docs))
+        return self._providers
+
+    @property
+    def station_timeline(self) -> Timeline:
+        if self._stations is None:
+            times = self.station_info.select(F.col("last_updated").alias("_stn_time"))
+            self._stations = build_timeline(times, "_stn_time", station_lookup_rows(self.station_info))
+        return self._stations
+
+    @property
+    def zone_index(self) -> ZoneIndex:
+        if self._zones is None:
+            self._zones = build_zone_index(zone_parts(feeds.read_zone_features(self.zone_features)))
+        return self._zones
+
+
+def _lookups(lookups: Lookups | None, provider_docs: DataFrame, station_info: DataFrame | None = None,
+             zone_features: DataFrame | None = None) -> Lookups:
+    return lookups if lookups is not None else Lookups(provider_docs, station_info, zone_features)
+
+
 def with_providers_in_force(records: DataFrame, time_col: str, provider_docs: DataFrame,
-                            types: Sequence[str] | None = None) -> DataFrame:
+                            types: Sequence[str] | None = None, lookups: Lookups | None = None) -> DataFrame:
     """Inner-joins records to the provider list in force at ``time_col`` (exact ``provider_id``)."""
+    lk = _lookups(lookups, provider_docs)
     lookup = provider_lookup(provider_docs)
     if types is not None:
         lookup = lookup.where(is_in("vehicle_type", types))
-    times = provider_docs.select(F.col("last_updated").alias("_prov_time"))
-    return join_in_force(records, time_col, lookup, "_prov_time", ["provider_id"], snapshot_times=times)
+    return join_in_force(records, time_col, lookup, "_prov_time", ["provider_id"], timeline=lk.provider_timeline)
 
 
-def with_zones(points: DataFrame, zone_features: DataFrame) -> DataFrame:
+def with_zones(points: DataFrame, zone_features: DataFrame, lookups: Lookups | None = None) -> DataFrame:
     """Adds the winning quarter (``feature_no``, ``qnr``, ``qname``) to each point row."""
-    return assign_zones(points, zone_parts(feeds.read_zone_features(zone_features)))
+    index = lookups.zone_index if lookups is not None else None
+    if index is None:
+        index = build_zone_index(zone_parts(feeds.read_zone_features(zone_features)))
+    return assign_zones(points, index=index)
 
 
 def lake_free_float_loc(
@@ -75,14 +121,16 @@ def lake_free_float_loc(
     providers: Sequence[str] = config.FREE_FLOAT_PROVIDERS,
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LOCAL_OFFSET_HOURS,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Allow-listed free-floating vehicles inside the box, tagged with their quarter.
 
     Rows whose winning quarter is missing or unnamed are dropped; repeated records stay.
     """
+    lk = _lookups(lookups, provider_docs, None, zone_features)
     kept = vehicles.where(is_in("provider_id", providers) & within_box("lat", "lon", box))
-    joined = with_providers_in_force(kept, "last_updated", provider_docs)
-    zoned = with_zones(joined, zone_features).where(F.col("qname").isNotNull())
+    joined = with_providers_in_force(kept, "last_updated", provider_docs, lookups=lk)
+    zoned = with_zones(joined, zone_features, lk).where(F.col("qname").isNotNull())
     return zoned.select(
         F.col("bike_id").alias("vehicle_id"),
         "provider_id",
@@ -102,10 +150,11 @@ def lake_free_float_legacy(
     providers: Sequence[str] = config.FREE_FLOAT_PROVIDERS,
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LEGACY_OFFSET_HOURS,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """The superseded vehicle ingest: no quarters, two-hour clock offset."""
     kept = vehicles.where(is_in("provider_id", providers) & within_box("lat", "lon", box))
-    joined = with_providers_in_force(kept, "last_updated", provider_docs)
+    joined = with_providers_in_force(kept, "last_updated", provider_docs, lookups=lookups)
     return joined.select(
         F.col("bike_id").alias("vehicle_id"),
         "provider_id",
@@ -123,10 +172,11 @@ def lake_ebike_pilot(
     vehicle_type: str = config.PILOT_TYPE,
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LEGACY_OFFSET_HOURS,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Vehicles of one type from any known provider inside the box."""
     kept = vehicles.where(within_box("lat", "lon", box))
-    joined = with_providers_in_force(kept, "last_updated", provider_docs, types=[vehicle_type])
+    joined = with_providers_in_force(kept, "last_updated", provider_docs, types=[vehicle_type], lookups=lookups)
     return joined.select(
         F.col("bike_id").alias("id"),
         "lat",
@@ -144,13 +194,14 @@ def station_records_enriched(
     station_info: DataFrame,
     types: Sequence[str],
     box: BoundingBox,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Status records joined to the provider list and station snapshot in force at the page."""
+    lk = _lookups(lookups, provider_docs, station_info)
     records = feeds.station_status_records(pages)
-    with_prov = with_providers_in_force(records, "last_updated", provider_docs, types=types)
+    with_prov = with_providers_in_force(records, "last_updated", provider_docs, types=types, lookups=lk)
     stations = station_lookup_rows(station_info).where(within_box("station_lat", "station_lon", box))
-    times = station_info.select(F.col("last_updated").alias("_stn_time"))
-    return join_in_force(with_prov, "last_updated", stations, "_stn_time", ["station_id"], snapshot_times=times)
+    return join_in_force(with_prov, "last_updated", stations, "_stn_time", ["station_id"], timeline=lk.station_timeline)
 
 
 def lake_station_status(
@@ -160,9 +211,10 @@ def lake_station_status(
     types: Sequence[str] = config.STATION_STATUS_TYPES,
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LOCAL_OFFSET_HOURS,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Statuses of docked stations of the given types inside the box."""
-    joined = station_records_enriched(pages, provider_docs, station_info, types, box)
+    joined = station_records_enriched(pages, provider_docs, station_info, types, box, lookups)
     return joined.select(
         "station_id",
         "is_installed",
@@ -179,9 +231,11 @@ def lake_station_loc(
     zone_features: DataFrame,
     types: Sequence[str] = config.RELEVANT_TYPES,
     box: BoundingBox = config.CITY_BOX,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Stations of the latest snapshot of the relevant types inside the box, with their quarter."""
-    rows = station_loc_rows(latest_version(station_info, "last_updated"), provider_docs, zone_features, types, box)
+    rows = station_loc_rows(latest_version(station_info, "last_updated"), provider_docs, zone_features, types, box,
+                            lookups)
     return rows.drop("last_updated")
 
 
@@ -191,12 +245,13 @@ def station_loc_rows(
     zone_features: DataFrame,
     types: Sequence[str] = config.RELEVANT_TYPES,
     box: BoundingBox = config.CITY_BOX,
+    lookups: Lookups | None = None,
 ) -> DataFrame:
     """Station rows passing the station-load rules, judged against the latest provider list."""
     providers = latest_providers(provider_docs).where(is_in("vehicle_type", types))
     kept = stations.where(within_box("lat", "lon", box))
     joined = kept.join(maybe_broadcast(providers.select("provider_id"), 64), "provider_id")
-    zoned = with_zones(joined, zone_features).where(F.col("qname").isNotNull())
+    zoned = with_zones(joined, zone_features, lookups).where(F.col("qname").isNotNull())
     return zoned.select(
         "station_id",
         "name",

@@ -40,9 +40,13 @@ class Landed:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._read: dict[tuple[str, bool], DataFrame] = {}
 
     def table(self, name: str, with_position: bool = False) -> DataFrame:
-        return read_landed(self.spark, self.data_dir, name, with_position)
+        key = (name, with_position)
+        if key not in self._read:
+            self._read[key] = read_landed(self.spark, self.data_dir, name, with_position)
+        return self._read[key]
 
     @property
     def vehicle_status(self) -> DataFrame:

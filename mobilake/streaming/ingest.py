@@ -57,7 +57,8 @@ def free_float_ingest(spark: SparkSession, source: str, provider_docs: DataFrame
                       table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams landed vehicle records into the lake vehicle table; returns the table's rows."""
     stream = landed_stream(spark, source, schemas.VEHICLE_STATUS, max_files_per_trigger)
-    run_to_lake(stream, lambda b: lake.lake_free_float_loc(b, provider_docs, zone_features), table,
+    lookups = lake.Lookups(provider_docs, None, zone_features)
+    run_to_lake(stream, lambda b: lake.lake_free_float_loc(b, provider_docs, zone_features, lookups=lookups), table,
                 schemas.LAKE_FREE_FLOAT_LOC, checkpoint)
     return committed.read_batches(spark, table, schemas.LAKE_FREE_FLOAT_LOC)
 
@@ -66,7 +67,8 @@ def station_status_ingest(spark: SparkSession, source: str, provider_docs: DataF
                           table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams landed station status pages into the lake status table; returns the table's rows."""
     stream = landed_stream(spark, source, schemas.STATION_STATUS_DOCS, max_files_per_trigger)
-    run_to_lake(stream, lambda b: lake.lake_station_status(b, provider_docs, station_info), table,
+    lookups = lake.Lookups(provider_docs, station_info, None)
+    run_to_lake(stream, lambda b: lake.lake_station_status(b, provider_docs, station_info, lookups=lookups), table,
                 schemas.LAKE_STATION_STATUS, checkpoint)
     return committed.read_batches(spark, table, schemas.LAKE_STATION_STATUS)
 

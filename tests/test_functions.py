@@ -94,14 +94,16 @@ def test_point_in_polygon_with_hole(spark):
     df = spark.createDataFrame(pts, "x double, y double, expected boolean").withColumn(
         "poly", parse_geometry(F.lit("Polygon"), F.lit(SQUARE_WITH_HOLE))
     )
-    got = df.select("expected", point_in_edges(F.col("x"), F.col("y"), part_edges(F.col("poly")[0])).alias("got")).collect()
+    df = df.withColumn("edges", part_edges(F.col("poly")[0]))
+    got = df.select("expected", point_in_edges("x", "y", "edges").alias("got")).collect()
     assert [r.got for r in got] == [r.expected for r in got]
 
 
 def test_ring_orientation_does_not_matter(spark):
     clockwise = "[[[0,0],[0,10],[10,10],[10,0],[0,0]]]"
     df = spark.range(1).select(parse_geometry(F.lit("Polygon"), F.lit(clockwise)).alias("poly"))
-    assert df.select(point_in_edges(F.lit(3.0), F.lit(3.0), part_edges(F.col("poly")[0])).alias("i")).first().i
+    df = df.withColumn("edges", part_edges(F.col("poly")[0]))
+    assert df.select(point_in_edges("3.0D", "3.0D", "edges").alias("i")).first().i
 
 
 def test_geojson_round_trip(spark):
