@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobilake.operators.relational import maybe_broadcast
+
 
 def landing_positions(df: DataFrame, start: int = 0, file_col: str = "_file", row_col: str = "_row",
                       out: str = "position") -> DataFrame:
@@ -21,7 +23,7 @@ def landing_positions(df: DataFrame, start: int = 0, file_col: str = "_file", ro
         (F.sum("_n").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).select(file_col, F.coalesce("_off", F.lit(0)).alias("_off"))
     return (
-        df.join(F.broadcast(offsets), file_col)
+        df.join(maybe_broadcast(offsets, 512), file_col)
         .withColumn(out, (F.lit(start) + F.col("_off") + F.col(row_col) + 1).cast("long"))
         .drop("_off")
     )

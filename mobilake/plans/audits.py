@@ -12,6 +12,7 @@ from mobilake import config
 from mobilake.config import BoundingBox
 from mobilake.functions.geo import within_box
 from mobilake.functions.temporal import epoch_to_local, instant_to_local, nearest_hour, weekday_name
+from mobilake.operators.relational import maybe_broadcast
 from mobilake.operators.spatial import assign_zones, zone_parts
 from mobilake.sources import feeds
 
@@ -57,7 +58,7 @@ def zone_daily_availability(fact: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("no_of_vehicles").cast("long").alias("vehicle_hours"),
         F.countDistinct("provider_id").alias("n_providers"),
     )
-    names = F.broadcast(zone_names(zones).withColumnRenamed("qnr", "location_id"))
+    names = maybe_broadcast(zone_names(zones).withColumnRenamed("qnr", "location_id"), 256)
     return daily.join(names, "location_id", "left").select(
         "location_id", "day", "qname", "kname", "vehicle_hours", "n_providers"
     )

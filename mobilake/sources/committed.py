@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilake import schemas
+from mobilake.operators.relational import maybe_broadcast
 
 COMMITS = "_commits"
 COMMIT_DDL = "key STRING, version STRING, seq BIGINT, note STRING"
@@ -79,7 +80,7 @@ def read_batches(spark: SparkSession, table: str, ddl: str, versions: list[str]
     live = live.select("version")
     if versions is not None:
         live = live.where(F.col("version").isin(versions))
-    return data.join(F.broadcast(live), "version", "left_semi").select(*schemas.column_names(ddl))
+    return data.join(maybe_broadcast(live, 128), "version", "left_semi").select(*schemas.column_names(ddl))
 
 
 # ---- day-partitioned tables: the latest committed version of each day is visible ---------------
@@ -103,7 +104,7 @@ def read_days(spark: SparkSession, table: str, ddl: str, days: list[dt.date] | N
     if days is not None:
         data = data.where(F.col("load_date").isin(days))
         live = live.where(F.col("load_date").isin(days))
-    return data.join(F.broadcast(live), ["load_date", "version"], "left_semi").select(
+    return data.join(maybe_broadcast(live, 128), ["load_date", "version"], "left_semi").select(
         *schemas.column_names(ddl), "load_date"
     )
 
