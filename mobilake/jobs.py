@@ -435,6 +435,14 @@ def availability_weather_regression(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def station_occupancy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy of docking capacity per quarter and rounded hour, over all days."""
+    lk = Lake(spark, data_dir)
+    enriched = lake.station_records_enriched(lk.pages, lk.landed.provider_docs, lk.landed.station_info,
+                                             config.STATION_STATUS_TYPES, config.CITY_BOX, lk.lookups)
+    return audits.station_occupancy_by_zone(enriched, lk.station_loc())
+
+
 def late_rows_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle records per day that landed after the day's load."""
     return audits.late_rows_after_load(Landed(spark, data_dir).vehicle_status)

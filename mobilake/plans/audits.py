@@ -12,7 +12,7 @@ from mobilake import config
 from mobilake.config import BoundingBox
 from mobilake.functions.geo import within_box
 from mobilake.functions.temporal import epoch_to_local, instant_to_local, nearest_hour, weekday_name
-from mobilake.operators.relational import maybe_broadcast
+from mobilake.operators.relational import is_true, maybe_broadcast
 from mobilake.operators.spatial import assign_zones, zone_parts
 from mobilake.sources import feeds
 
@@ -231,3 +231,27 @@ def local_hour_buckets(vehicles: DataFrame, offset_hours: int = config.LOCAL_OFF
     return epochs.select(
         "last_updated", local.alias("local_time"), nearest_hour(local).alias("nearest_hour")
     ).withColumn("load_day", F.to_date("nearest_hour"))
+
+
+def station_occupancy_by_zone(enriched_status: DataFrame, station_quarters: DataFrame) -> DataFrame:
+    """Share of docking capacity holding vehicles, per quarter and rounded hour, over all days.
+
+    ``enriched_status`` are renting-or-not status records joined to the station snapshot in
+    force (with ``station_capacity``); ``station_quarters`` maps ``station_id`` to ``qnr``.
+    Only renting stations count; a null count or capacity adds nothing to its sum.
+    """
+    rows = enriched_status.where(is_true("is_renting")).select(
+        "station_id",
+        nearest_hour(epoch_to_local("last_updated", config.LOCAL_OFFSET_HOURS)).alias("nearest_hour"),
+        "num_bikes_available",
+        "station_capacity",
+    )
+    quarters = maybe_broadcast(station_quarters.select("station_id", "qnr").distinct(), 64)
+    per = rows.join(quarters, "station_id").groupBy("qnr", "nearest_hour").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum("num_bikes_available").cast("long").alias("vehicles"),
+        F.sum("station_capacity").cast("long").alias("capacity"),
+    )
+    return per.withColumn(
+        "occupancy", F.when(F.col("capacity") > 0, F.col("vehicles") / F.col("capacity"))
+    )
