@@ -443,6 +443,11 @@ def station_occupancy_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.station_occupancy_by_zone(enriched, lk.station_loc())
 
 
+def provider_hourly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle arrivals and departures between consecutive snapshots per provider and hour."""
+    return audits.provider_hourly_churn(Lake(spark, data_dir).free_float_loc())
+
+
 def late_rows_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle records per day that landed after the day's load."""
     return audits.late_rows_after_load(Landed(spark, data_dir).vehicle_status)

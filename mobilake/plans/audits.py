@@ -255,3 +255,43 @@ def station_occupancy_by_zone(enriched_status: DataFrame, station_quarters: Data
     return per.withColumn(
         "occupancy", F.when(F.col("capacity") > 0, F.col("vehicles") / F.col("capacity"))
     )
+
+
+def provider_hourly_churn(lake_free_float: DataFrame) -> DataFrame:
+    """Vehicles arriving in and leaving each provider's feed between consecutive snapshots.
+
+    Snapshots are the distinct ``last_updated`` values of a provider's lake rows. A vehicle
+    arrives at a snapshot if it is listed there but not in the provider's previous snapshot,
+    and departs at a snapshot if it was listed in the previous one but not there. Both are
+    counted per provider and rounded hour of the later snapshot; a provider's first snapshot
+    has no previous one and gives no row. The snapshot order is windowed per provider over
+    the snapshot list only; the vehicle rows meet through anti-joins on (provider, snapshot,
+    vehicle), which shuffle on keys that no provider can dominate.
+    """
+    v = lake_free_float.where(F.col("vehicle_id").isNotNull()).select("provider_id", "last_updated", "vehicle_id").distinct()
+    snaps = v.select("provider_id", "last_updated").distinct()
+    order = Window.partitionBy("provider_id").orderBy("last_updated")
+    pairs = snaps.select(
+        "provider_id", F.col("last_updated").alias("_t"), F.lag("last_updated").over(order).alias("_prev")
+    ).where(F.col("_prev").isNotNull())
+    pairs = maybe_broadcast(pairs, 64)
+    later = v.join(pairs.withColumnRenamed("_t", "last_updated"), ["provider_id", "last_updated"])
+    earlier = v.withColumnRenamed("last_updated", "_prev").join(pairs, ["provider_id", "_prev"])
+    arrivals = later.join(
+        v.withColumnRenamed("last_updated", "_prev"), ["provider_id", "_prev", "vehicle_id"], "left_anti"
+    ).select("provider_id", F.col("last_updated").alias("_t"), F.lit(1).alias("_a"), F.lit(0).alias("_d"))
+    departures = earlier.join(
+        v.withColumnRenamed("last_updated", "_t"), ["provider_id", "_t", "vehicle_id"], "left_anti"
+    ).select("provider_id", "_t", F.lit(0).alias("_a"), F.lit(1).alias("_d"))
+    moves = arrivals.unionByName(departures).groupBy("provider_id", "_t").agg(
+        F.sum("_a").alias("_a"), F.sum("_d").alias("_d")
+    )
+    per_snapshot = pairs.join(moves, ["provider_id", "_t"], "left").select(
+        "provider_id", nearest_hour("_t").alias("nearest_hour"),
+        F.coalesce("_a", F.lit(0)).alias("_a"), F.coalesce("_d", F.lit(0)).alias("_d"),
+    )
+    return per_snapshot.groupBy("provider_id", "nearest_hour").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.sum("_a").cast("long").alias("arrivals"),
+        F.sum("_d").cast("long").alias("departures"),
+    )

@@ -672,3 +672,34 @@ SELECT q.qnr, o.nearest_hour, count(*) AS n_records, CAST(sum(o.num_bikes_availa
 FROM occ o JOIN q ON q.station_id = o.station_id
 GROUP BY q.qnr, o.nearest_hour
 """
+
+PROVIDER_HOURLY_CHURN_SQL = f"""
+WITH {PROVIDERS_CTE}, {ZONE_CTE}, {LAKE_FREE_FLOAT_CTE},
+v AS (SELECT DISTINCT provider_id, last_updated, vehicle_id FROM lff WHERE vehicle_id IS NOT NULL),
+snaps AS (SELECT DISTINCT provider_id, last_updated FROM v),
+pairs AS (
+  SELECT provider_id, last_updated AS t,
+         lag(last_updated) OVER (PARTITION BY provider_id ORDER BY last_updated) AS prev
+  FROM snaps
+),
+p2 AS (SELECT * FROM pairs WHERE prev IS NOT NULL),
+arr AS (
+  SELECT p.provider_id, p.t, count(*) AS a
+  FROM p2 p JOIN v ON v.provider_id = p.provider_id AND v.last_updated = p.t
+  WHERE NOT EXISTS (SELECT 1 FROM v w WHERE w.provider_id = p.provider_id AND w.last_updated = p.prev
+                    AND w.vehicle_id = v.vehicle_id)
+  GROUP BY p.provider_id, p.t
+),
+dep AS (
+  SELECT p.provider_id, p.t, count(*) AS d
+  FROM p2 p JOIN v ON v.provider_id = p.provider_id AND v.last_updated = p.prev
+  WHERE NOT EXISTS (SELECT 1 FROM v w WHERE w.provider_id = p.provider_id AND w.last_updated = p.t
+                    AND w.vehicle_id = v.vehicle_id)
+  GROUP BY p.provider_id, p.t
+)
+SELECT p.provider_id, {nearest('p.t')} AS nearest_hour, count(*) AS n_snapshots,
+       CAST(COALESCE(sum(a.a), 0) AS BIGINT) AS arrivals, CAST(COALESCE(sum(d.d), 0) AS BIGINT) AS departures
+FROM p2 p LEFT JOIN arr a ON a.provider_id = p.provider_id AND a.t = p.t
+LEFT JOIN dep d ON d.provider_id = p.provider_id AND d.t = p.t
+GROUP BY ALL
+"""

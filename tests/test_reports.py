@@ -78,3 +78,20 @@ def test_regression_matches_numpy_least_squares(spark, sf001):
         assert math.isclose(got[t].slope, slope, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(got[t].intercept, intercept, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(got[t].r2, r2, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_churn_counts_arrivals_and_departures(spark):
+    import datetime as dt
+
+    from mobilake import schemas
+    from mobilake.plans import audits
+
+    def row(t, v):
+        return (v, "p", 47.4, 8.5, False, False, t, "Q", 1)
+
+    t1, t2, t3 = (dt.datetime(2024, 1, 1, 10, m) for m in (0, 10, 50))
+    rows = [row(t1, "a"), row(t1, "b"), row(t1, "b"), row(t2, "b"), row(t2, "c"), row(t3, "c"), row(t3, None)]
+    df = spark.createDataFrame(rows, schemas.struct_type(schemas.LAKE_FREE_FLOAT_LOC))
+    got = sorted((r.nearest_hour.hour, r.n_snapshots, r.arrivals, r.departures)
+                 for r in audits.provider_hourly_churn(df).collect())
+    assert got == [(10, 1, 1, 1), (11, 1, 0, 1)]
