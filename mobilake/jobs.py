@@ -33,9 +33,12 @@ class Lake:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, day: dt.date | None = None,
-                 offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None):
-        self.landed = Landed(spark, data_dir)
-        self.lookups = lake.Lookups(self.landed.provider_docs, self.landed.station_info, self.landed.zone_features)
+                 offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None,
+                 shared: "Lake | None" = None):
+        self.landed = shared.landed if shared is not None else Landed(spark, data_dir)
+        self.lookups = shared.lookups if shared is not None else lake.Lookups(
+            self.landed.provider_docs, self.landed.station_info, self.landed.zone_features
+        )
         self.day = day
         self.last_day = last_day or day
         self.offset_hours = offset_hours
@@ -473,9 +476,13 @@ def _days_in_data(spark: SparkSession, data_dir: str, offset_hours: int = config
     return row["lo"], row["hi"]
 
 
-def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date) -> tuple:
-    """Fact, weather and time rows of the days ``first..last``, each with ``load_date``."""
-    lk = Lake(spark, data_dir, first, last_day=last)
+def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date,
+                    shared: Lake | None = None) -> tuple:
+    """Fact, weather and time rows of the days ``first..last``, each with ``load_date``.
+
+    ``shared`` reuses the landed reads and measured lookups of another run over the same folder.
+    """
+    lk = Lake(spark, data_dir, first, last_day=last, shared=shared)
     in_range = F.col("load_date").between(F.lit(first), F.lit(last))
     fact = warehouse.fact_availability(lk.free_float_loc(), lk.station_status(), lk.station_loc(), lk.providers(),
                                        lk.weather(), lk.weather_info(), None)
@@ -511,7 +518,9 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, first_day=None, last_
     first = as_date(first_day) or lo
     last = as_date(last_day) or hi
     wh = warehouse_dir or new_run_dir(spark, "warehouse")
-    loads.backfill(spark, lambda a, b: _warehouse_rows(spark, data_dir, a, b), wh, first, last, backfill_id, days_per_job)
+    shared = Lake(spark, data_dir)
+    loads.backfill(spark, lambda a, b: _warehouse_rows(spark, data_dir, a, b, shared), wh, first, last, backfill_id,
+                   days_per_job)
     return loads.read_warehouse(spark, wh, loads.FACT_TABLE, loads.day_range(first, last))
 
 
