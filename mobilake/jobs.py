@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mobilake import config, schemas
 from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, nearest_hour
 from mobilake.functions.geo import geometry_to_geojson
+from mobilake.operators.relational import preview
 from mobilake.operators.serial import landing_positions
 from mobilake.operators.spatial import match_all_zones, zone_parts
 from mobilake.plans import audits, lake, loads, quality, warehouse
@@ -215,7 +216,7 @@ def lake_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """First rows of the lake vehicle table in a repeatable order."""
     rows = Lake(spark, data_dir).free_float_loc()
     order = [F.col(c).asc_nulls_first() for c in ("last_updated", "vehicle_id", "provider_id", "lat", "lon", "qnr")]
-    return rows.orderBy(*order).limit(n).select("vehicle_id", "provider_id", "lat", "lon", "last_updated", "qnr")
+    return preview(rows, order, n).select("vehicle_id", "provider_id", "lat", "lon", "last_updated", "qnr")
 
 
 # ---- zones --------------------------------------------------------------------------------

@@ -76,7 +76,7 @@ def test_backfill_resumes_after_a_stop_without_duplicates(spark, sample, scratch
 def test_append_keeps_earlier_rows_and_adds_exactly_the_batch(spark, scratch):
     rows = spark.createDataFrame(
         # made-up lake rows, with an apostrophe, non-ASCII text and nulls
-        [("v'1", "lumo-escooter", 47.3, 8.5, False, None, dt.datetime(2024, 1, 1, 10), "Zürich's", 1),
+        [("v'1", "lumo-escooter", 47.3, 8.5, False, None, dt.datetime(2024, 1, 1, 10), "Bärn's", 1),
          (None, "vantra", None, 8.5, True, True, None, "B", None)],
         schemas.struct_type(schemas.LAKE_FREE_FLOAT_LOC),
     )
@@ -118,3 +118,17 @@ def test_provider_and_station_snapshots_join_by_time(spark, scratch):
     )
     rows = jobs.lake_station_status(spark, folder).collect()
     assert [r.last_updated for r in rows] == [dt.datetime(2024, 1, 15, 11)]
+
+
+def test_replayed_micro_batch_replaces_its_first_write(spark, scratch):
+    table = os.path.join(scratch, "lake")
+    ddl = "vehicle_id STRING, qnr INT"
+    first = spark.createDataFrame([("a", 1), ("b", 2)], ddl)
+    committed.append_batch(first, table, ddl, key="batch-000000000007")
+    # the same micro-batch runs again after a failure, this time with its complete output
+    committed.append_batch(first.union(spark.createDataFrame([("c", 3)], ddl)), table, ddl, key="batch-000000000007")
+    committed.append_batch(spark.createDataFrame([("d", 4)], ddl), table, ddl, key="batch-000000000008")
+    rows = sorted(tuple(r) for r in committed.read_batches(spark, table, ddl).collect())
+    assert rows == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
+    before = committed.read_batches(spark, table, ddl, before_key="batch-000000000008").count()
+    assert before == 3
