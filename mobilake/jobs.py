@@ -392,16 +392,26 @@ def station_status_without_location(spark: SparkSession, data_dir: str) -> DataF
     return audits.station_status_without_location(landed.station_status_docs, landed.station_info)
 
 
-def vehicle_feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of vehicle records per validation outcome."""
+def vehicle_feed_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None) -> DataFrame:
+    """Counts of vehicle records per validation outcome; failing records go to a quarantine table."""
     landed = Landed(spark, data_dir)
-    return quality.reason_counts(quality.tag_vehicle_records(landed.vehicle_status, landed.provider_docs))
+    tagged = quality.tag_vehicle_records(landed.vehicle_status, landed.provider_docs)
+    quality.quarantine(tagged, quarantine_table or new_run_dir(spark, "quarantine_vehicle_status"), schemas.VEHICLE_STATUS)
+    return quality.reason_counts(tagged)
 
 
-def station_status_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of station status records per validation outcome."""
+STATION_RECORD = (
+    "doc_id BIGINT, last_updated BIGINT, received_at TIMESTAMP, station_id STRING, is_installed BOOLEAN, "
+    "is_renting BOOLEAN, is_returning BOOLEAN, num_bikes_available INT, provider_id STRING, num_docks_available INT"
+)
+
+
+def station_status_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None) -> DataFrame:
+    """Counts of station status records per validation outcome; failing records go to a quarantine table."""
     landed = Landed(spark, data_dir)
-    return quality.reason_counts(quality.tag_station_records(landed.station_status_docs, landed.station_info))
+    tagged = quality.tag_station_records(landed.station_status_docs, landed.station_info)
+    quality.quarantine(tagged, quarantine_table or new_run_dir(spark, "quarantine_station_status"), STATION_RECORD)
+    return quality.reason_counts(tagged)
 
 
 def stale_vehicle_records(spark: SparkSession, data_dir: str, max_lag_seconds: float = 3600) -> DataFrame:

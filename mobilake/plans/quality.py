@@ -14,7 +14,7 @@ from mobilake.config import BoundingBox
 from mobilake.functions.geo import within_box
 from mobilake.operators.asof import join_in_force_per_key
 from mobilake.operators.relational import maybe_broadcast
-from mobilake.sources import feeds
+from mobilake.sources import committed, feeds
 
 VALID = "valid"
 
@@ -81,3 +81,8 @@ def valid_rows(tagged: DataFrame) -> DataFrame:
 
 def quarantined_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason") != VALID)
+
+
+def quarantine(tagged: DataFrame, table: str, ddl: str) -> str:
+    """Appends the failing rows, with their reason, to a committed quarantine table."""
+    return committed.append_batch(quarantined_rows(tagged), table, ddl + ", reason STRING", note="quarantine")
