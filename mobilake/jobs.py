@@ -152,35 +152,65 @@ def read_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- lake ingest -------------------------------------------------------------------------
+# Each ingest job writes its rows to the lake table (created on first write, all rows or none)
+# and returns the rows it stored. ``lake_dir`` defaults to a fresh folder under the session's
+# checkpoint location.
 
-def lake_free_float_loc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow-listed free-floating vehicles in the box, tagged with their quarter."""
-    return Lake(spark, data_dir).free_float_loc()
+def _lake_table(spark: SparkSession, lake_dir: str | None, table: str) -> str:
+    return f"{lake_dir or new_run_dir(spark, 'lake')}/{table}"
 
 
-def lake_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statuses of bike stations in the box."""
-    return Lake(spark, data_dir).station_status()
+def _append(rows: DataFrame, table: str, ddl: str) -> DataFrame:
+    version = committed.append_batch(rows, table, ddl, note="append")
+    return committed.read_batches(rows.sparkSession, table, ddl, [version])
 
 
-def lake_station_loc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relevant stations of the latest snapshot, tagged with their quarter."""
-    return Lake(spark, data_dir).station_loc()
+def _replace(rows: DataFrame, table: str, ddl: str) -> DataFrame:
+    """Writes ``rows`` as the whole table in one commit; a rerun replaces the earlier load."""
+    version = committed.append_batch(rows, table, ddl, note="load", key="current")
+    return committed.read_batches(rows.sparkSession, table, ddl, [version])
 
 
-def lake_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every provider record of every provider document."""
-    return Lake(spark, data_dir).providers()
+def lake_free_float_loc(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Allow-listed free-floating vehicles in the box, tagged with their quarter, appended to the lake."""
+    rows = Lake(spark, data_dir).free_float_loc()
+    return _append(rows, _lake_table(spark, lake_dir, "free_floating_systems_loc"), schemas.LAKE_FREE_FLOAT_LOC)
+
+
+def lake_station_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Statuses of bike stations in the box, appended to the lake."""
+    rows = Lake(spark, data_dir).station_status()
+    return _append(rows, _lake_table(spark, lake_dir, "station_status"), schemas.LAKE_STATION_STATUS)
 
 
-def lake_weather(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
-    """One keyed reading per weather document."""
-    return lake.lake_weather(Landed(spark, data_dir).weather_docs, start=start)
+def lake_station_loc(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Relevant stations of the latest snapshot, tagged with their quarter, written as the lake station table."""
+    rows = Lake(spark, data_dir).station_loc()
+    return _replace(rows, _lake_table(spark, lake_dir, "station_loc"), schemas.LAKE_STATION_LOC)
 
 
-def lake_weather_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Primary condition rows of the weather documents."""
-    return Lake(spark, data_dir).weather_info()
+def lake_providers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Every provider record of every provider document, appended to the lake."""
+    rows = Lake(spark, data_dir).providers()
+    return _append(rows, _lake_table(spark, lake_dir, "providers"), schemas.LAKE_PROVIDERS)
+
+
+def lake_weather(spark: SparkSession, data_dir: str, start: int | None = None, lake_dir: str | None = None) -> DataFrame:
+    """One keyed reading per weather document, appended to the lake.
+
+    Ids continue after the largest id already stored in the lake table (or after ``start``).
+    """
+    table = _lake_table(spark, lake_dir, "weather")
+    if start is None:
+        start = committed.read_batches(spark, table, schemas.LAKE_WEATHER).agg(F.max("id")).first()[0] or 0
+    rows = lake.lake_weather(Landed(spark, data_dir).weather_docs, start=start)
+    return _append(rows, table, schemas.LAKE_WEATHER)
+
+
+def lake_weather_info(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Primary condition rows of the weather documents, appended to the lake."""
+    rows = Lake(spark, data_dir).weather_info()
+    return _append(rows, _lake_table(spark, lake_dir, "weather_info"), schemas.LAKE_WEATHER_INFO)
 
 
 def weather_serial_ids(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
@@ -188,16 +218,18 @@ def weather_serial_ids(spark: SparkSession, data_dir: str, start: int = 0) -> Da
     return lake.weather_serial_ids(Landed(spark, data_dir).weather_docs, start=start)
 
 
-def lake_free_float_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The superseded vehicle ingest without quarters."""
+def lake_free_float_legacy(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The superseded vehicle ingest without quarters, appended to the legacy table."""
     landed = Landed(spark, data_dir)
-    return lake.lake_free_float_legacy(landed.vehicle_status, landed.provider_docs)
+    rows = lake.lake_free_float_legacy(landed.vehicle_status, landed.provider_docs)
+    return _append(rows, _lake_table(spark, lake_dir, "free_floating_systems"), schemas.LAKE_FREE_FLOAT_LEGACY)
 
 
-def lake_ebike_pilot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """E-bikes of any known provider in the box."""
+def lake_ebike_pilot(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """E-bikes of any known provider in the box, appended to the pilot table."""
     landed = Landed(spark, data_dir)
-    return lake.lake_ebike_pilot(landed.vehicle_status, landed.provider_docs)
+    rows = lake.lake_ebike_pilot(landed.vehicle_status, landed.provider_docs)
+    return _append(rows, _lake_table(spark, lake_dir, "free_float"), schemas.PILOT_FREE_FLOAT)
 
 
 def map_layer_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,14 +340,18 @@ def dim_time(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
     return warehouse.dim_time(lk.weather(), lk.weather_info(), d)
 
 
-def dim_provider(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider dimension."""
-    return warehouse.dim_provider(Lake(spark, data_dir).providers())
+def dim_provider(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Provider dimension, written as the warehouse provider table."""
+    rows = warehouse.dim_provider(Lake(spark, data_dir).providers())
+    wh = warehouse_dir or new_run_dir(spark, "warehouse")
+    return _replace(rows, f"{wh}/provider", schemas.DIM_PROVIDER)
 
 
-def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Location dimension."""
-    return warehouse.dim_location(Landed(spark, data_dir).zone_features)
+def dim_location(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Location dimension, written as the warehouse location table in one commit."""
+    rows = warehouse.dim_location(Landed(spark, data_dir).zone_features)
+    wh = warehouse_dir or new_run_dir(spark, "warehouse")
+    return _replace(rows, f"{wh}/location", schemas.DIM_LOCATION)
 
 
 def condition_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,3 +132,19 @@ def test_replayed_micro_batch_replaces_its_first_write(spark, scratch):
     assert rows == [("a", 1), ("b", 2), ("c", 3), ("d", 4)]
     before = committed.read_batches(spark, table, ddl, before_key="batch-000000000008").count()
     assert before == 3
+
+
+def test_weather_ids_continue_after_the_stored_maximum(spark, sample, scratch):
+    first = jobs.lake_weather(spark, sample, lake_dir=scratch)
+    n = first.count()
+    second = jobs.lake_weather(spark, sample, lake_dir=scratch)
+    assert sorted(r.id for r in second.select("id").collect()) == list(range(n + 1, 2 * n + 1))
+    stored = committed.read_batches(spark, os.path.join(scratch, "weather"), schemas.LAKE_WEATHER)
+    assert stored.select("id").distinct().count() == 2 * n
+
+
+def test_lake_station_table_reload_replaces_it(spark, sf001, scratch):
+    once = _bag(jobs.lake_station_loc(spark, sf001, lake_dir=scratch))
+    jobs.lake_station_loc(spark, sf001, lake_dir=scratch)
+    stored = committed.read_batches(spark, os.path.join(scratch, "station_loc"), schemas.LAKE_STATION_LOC)
+    assert _bag(stored) == once
