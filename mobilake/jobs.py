@@ -591,13 +591,21 @@ def append_lake_rows(spark: SparkSession, data_dir: str, hour=None, lake_table:
     return loads.append_lake_rows(rows, table)
 
 
-def station_loc_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake station table after upserting every station information snapshot."""
+STATION_TABLE = schemas.LAKE_STATION_LOC + ", removed BOOLEAN"
+
+
+def station_loc_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The lake station table after upserting every station information snapshot by station_id.
+
+    All snapshots are merged in one pass (equal to merging them one by one in time order,
+    see :func:`mobilake.plans.loads.merge_station_snapshot`); the table is stored in one commit.
+    """
     landed = Landed(spark, data_dir)
     info = landed.station_info
     latest = info.agg(F.max("last_updated").alias("t")).first()["t"]
     state = loads.station_state(info, landed.provider_docs, landed.zone_features)
-    return loads.station_table(state, latest if latest is not None else 0)
+    rows = loads.station_table(state, latest if latest is not None else 0)
+    return _replace(rows, _lake_table(spark, lake_dir, "station_loc_current"), STATION_TABLE)
 
 
 # ---- streams ------------------------------------------------------------------------------
