@@ -35,7 +35,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, data_dir: str, day: dt.date | None = None,
                  offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None,
-                 shared: "Lake | None" = None):
+                 shared: "Lake | None" = None, since_local_epoch: int | None = None):
         self.landed = shared.landed if shared is not None else Landed(spark, data_dir)
         self.lookups = shared.lookups if shared is not None else lake.Lookups(
             self.landed.provider_docs, self.landed.station_info, self.landed.zone_features
@@ -43,8 +43,11 @@ class Lake:
         self.day = day
         self.last_day = last_day or day
         self.offset_hours = offset_hours
+        self.since_local_epoch = since_local_epoch
 
     def _epoch_filter(self, df: DataFrame, col: str) -> DataFrame:
+        if self.since_local_epoch is not None:
+            df = df.where(F.col(col) >= F.lit(self.since_local_epoch - self.offset_hours * 3600))
         if self.day is None:
             return df
         lo, _ = day_epoch_range(self.day, self.offset_hours)
@@ -645,7 +648,8 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str =
     stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "vehicle_status"), schemas.VEHICLE_STATUS)
     rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
     out, ckpt = _stream_dirs(spark, "stream_hourly_availability")
-    return hourly.run_windows(spark, rows, lambda: Lake(spark, data_dir).free_float_loc(), hourly.free_float_counts,
+    return hourly.run_windows(spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).free_float_loc(),
+                              hourly.free_float_counts,
                               hourly.FREE_FLOAT_COUNTS, out, ckpt, delay)
 
 
@@ -656,5 +660,6 @@ def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "
                                   schemas.STATION_STATUS_DOCS)
     rows = lake.lake_station_status(stream, landed.provider_docs, landed.station_info)
     out, ckpt = _stream_dirs(spark, "stream_station_hourly_sum")
-    return hourly.run_windows(spark, rows, lambda: Lake(spark, data_dir).station_status(), hourly.station_sums,
+    return hourly.run_windows(spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).station_status(),
+                              hourly.station_sums,
                               hourly.STATION_SUMS, out, ckpt, delay)

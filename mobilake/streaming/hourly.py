@@ -73,7 +73,7 @@ def station_sums(rows: DataFrame, delay: str | None) -> DataFrame:
 def run_windows(
     spark: SparkSession,
     stream_rows: DataFrame,
-    batch_rows: Callable[[], DataFrame],
+    batch_rows: Callable[[int], DataFrame],
     aggregate: Callable[[DataFrame, str | None], DataFrame],
     ddl: str,
     out_dir: str,
@@ -83,8 +83,10 @@ def run_windows(
 ) -> DataFrame:
     """Runs a watermarked hourly aggregation to ``out_dir`` and returns its windows.
 
-    ``stream_rows`` is the streaming input, ``batch_rows()`` the same rows as a batch
-    DataFrame (used only by the final drain).
+    ``stream_rows`` is the streaming input; ``batch_rows(since)`` returns the same rows as a
+    batch DataFrame, restricted to local event times at or after ``since`` (epoch seconds of
+    the local wall clock), and is used only by the final drain: the open windows end after
+    the final watermark, so their rows are no older than the watermark minus one hour.
     """
     emitted = os.path.join(out_dir, "closed")
     query = (
@@ -106,7 +108,8 @@ def run_windows(
     mark = (progress.get("eventTime") or {}).get("watermark")
     used = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")) if mark else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     drain_table = os.path.join(out_dir, "open")
-    tail = aggregate(batch_rows(), None).where(F.col("_window_end") > F.lit(used)).select(*names)
+    since = int(used.timestamp()) - 3600
+    tail = aggregate(batch_rows(since), None).where(F.col("_window_end") > F.lit(used)).select(*names)
     committed.append_batch(tail, drain_table, ddl, note="drain", key="open")
     return closed.unionByName(committed.read_batches(spark, drain_table, ddl))
 

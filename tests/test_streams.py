@@ -66,7 +66,8 @@ def test_hourly_stream_counts_lie_between_on_time_and_all_rows(spark, sample, sc
                                   "vehicle_type_id STRING, current_range_meters INT, rental_uri STRING",
                                   max_files_per_trigger=1)
     rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
-    got = hourly.run_windows(spark, rows, lambda: jobs.Lake(spark, sample).free_float_loc(), hourly.free_float_counts,
+    got = hourly.run_windows(spark, rows, lambda since: jobs.Lake(spark, sample, since_local_epoch=since).free_float_loc(),
+                             hourly.free_float_counts,
                              hourly.FREE_FLOAT_COUNTS, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
                              delay="2 hours")
     exact = warehouse.free_float_hourly_count(jobs.Lake(spark, sample).free_float_loc(), None)
