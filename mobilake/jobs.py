@@ -501,6 +501,11 @@ def provider_hourly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.provider_hourly_churn(Lake(spark, data_dir).free_float_loc())
 
 
+def weather_hour_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading closest to each rounded hour, with the hour's reading count."""
+    return audits.weather_hour_reading(Lake(spark, data_dir).readings())
+
+
 def late_rows_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle records per day that landed after the day's load."""
     return audits.late_rows_after_load(Landed(spark, data_dir).vehicle_status)

@@ -295,3 +295,26 @@ def provider_hourly_churn(lake_free_float: DataFrame) -> DataFrame:
         F.sum("_a").cast("long").alias("arrivals"),
         F.sum("_d").cast("long").alias("departures"),
     )
+
+
+def weather_hour_reading(readings: DataFrame) -> DataFrame:
+    """The reading closest to each rounded hour, and how many readings that hour has.
+
+    ``readings`` carries ``weather_id``, ``dt`` and ``time_request``. The chosen reading has
+    the smallest distance between its local time and the hour (the smaller id on a tie);
+    ``n_readings`` above one marks the hours whose facts the warehouse would repeat.
+    """
+    hour = nearest_hour("time_request")
+    dist = F.abs(F.expr("timestampdiff(SECOND, nearest_hour, time_request)"))
+    rows = readings.select("weather_id", "dt", "time_request", hour.alias("nearest_hour")).withColumn("_dist", dist)
+    per = rows.groupBy("nearest_hour").agg(
+        F.min_by(F.struct("weather_id", "dt", "_dist"), F.struct("_dist", "weather_id")).alias("_c"),
+        F.count(F.lit(1)).alias("n_readings"),
+    )
+    return per.select(
+        "nearest_hour",
+        F.col("_c.weather_id").alias("weather_id"),
+        F.col("_c.dt").alias("dt"),
+        F.col("_c._dist").cast("long").alias("seconds_from_hour"),
+        "n_readings",
+    )

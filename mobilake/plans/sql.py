@@ -703,3 +703,19 @@ FROM p2 p LEFT JOIN arr a ON a.provider_id = p.provider_id AND a.t = p.t
 LEFT JOIN dep d ON d.provider_id = p.provider_id AND d.t = p.t
 GROUP BY ALL
 """
+
+WEATHER_HOUR_READING_SQL = f"""
+WITH {WEATHER_CTE},
+r AS (
+  SELECT w.id AS weather_id, d.dt, {nearest('w.time_request')} AS nearest_hour,
+         abs(epoch(w.time_request) - epoch({nearest('w.time_request')})) AS dist
+  FROM lw w JOIN wdocs d ON d.id = w.id
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY nearest_hour ORDER BY dist, weather_id) AS rn,
+         count(*) OVER (PARTITION BY nearest_hour) AS n_readings
+  FROM r
+)
+SELECT nearest_hour, weather_id, dt, CAST(dist AS BIGINT) AS seconds_from_hour, n_readings
+FROM ranked WHERE rn = 1
+"""
