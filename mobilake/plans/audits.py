@@ -152,11 +152,17 @@ def stale_vehicle_records(vehicles: DataFrame, max_lag_seconds: float = 3600) ->
 
 
 def duplicate_vehicle_rows(vehicles: DataFrame) -> DataFrame:
-    """Vehicles listed more than once in one snapshot, with the number of distinct positions."""
+    """Vehicles listed more than once in one snapshot, with the number of distinct positions.
+
+    Two plain aggregations: rows per (vehicle, snapshot, position), combined map-side, then
+    positions and rows per (vehicle, snapshot). Null coordinates group as one value.
+    """
     keyed = vehicles.where(F.col("bike_id").isNotNull())
-    groups = keyed.groupBy("bike_id", "provider_id", "last_updated").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(F.struct("lat", "lon")).alias("n_positions"),
+    keys = ["bike_id", "provider_id", "last_updated"]
+    per_position = keyed.groupBy(*keys, "lat", "lon").agg(F.count(F.lit(1)).alias("_n"))
+    groups = per_position.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_positions"),
     )
     return groups.where(F.col("n_rows") > 1)
 
