@@ -32,7 +32,10 @@ def on_day(ts_col: str, day: dt.date | None) -> F.Column:
     if day is None:
         return F.lit(True)
     lo, hi = day_local_range(day)
-    return (F.col(ts_col) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts_col) < F.lit(hi).cast("timestamp_ntz"))
+    # zone-less literals: a Python datetime literal would be read in the session time zone
+    lo_ntz = F.expr(f"TIMESTAMP_NTZ'{lo:%Y-%m-%d %H:%M:%S}'")
+    hi_ntz = F.expr(f"TIMESTAMP_NTZ'{hi:%Y-%m-%d %H:%M:%S}'")
+    return (F.col(ts_col) >= lo_ntz) & (F.col(ts_col) < hi_ntz)
 
 
 def free_float_hourly_count(lake_free_float: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:

@@ -93,3 +93,16 @@ def test_empty_condition_list_gives_null_code(spark, scratch):
     assert [(r.weather_id, r.description, r.main) for r in info] == [(None, None, None)]
     dims = jobs.dim_weather(spark, folder, RUN).collect()
     assert [(r.weather_id, r.description) for r in dims] == [(1, None)]
+
+
+def test_day_load_ignores_the_session_time_zone(spark, scratch):
+    folder = _world(spark, scratch)
+    expected = _fact(spark, folder)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _fact(spark, folder) == expected
+        days = {r.nearest_hour.date() for r in jobs.dim_time(spark, folder, RUN).collect()}
+        assert days == {DAY}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
