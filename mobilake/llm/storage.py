@@ -1,0 +1,32 @@
+"""Intermediate tables of one job, kept in the folder that the whole cluster shares.
+
+A written table cuts the lineage: if an executor is lost, later steps read the table again
+instead of repeating the work behind it, and every reader sees the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mobilake.sources.sinks import new_run_dir
+
+
+class Scratch:
+    """Tables written during one call of an operator, in a folder of their own."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, label)
+        self._written: dict[str, str] = {}
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes ``df`` and returns it read back."""
+        path = f"{self.root}/{len(self._written)}-{name}"
+        df.write.parquet(path)
+        self._written[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Deletes a table that this object wrote and that nothing will read again."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._written[name])
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
