@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import exact, language, leaks, mixing, simhash, tokens, urls
+from mobilake.llm import exact, language, leaks, licenses, mixing, repeats, simhash, tokens, urls
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,3 +55,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.train(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses whose notice a document carries."""
+    return licenses.find_licenses(_read(spark, data_dir, "documents"), licenses.notices(spark))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the passages of 200 bytes or more that stand elsewhere, too."""
+    found = repeats.remove_repeats(_read(spark, data_dir, "documents"), texts=False)
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")

@@ -30,7 +30,7 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_POWERS, _INVERSES = powers(2 * CHUNK_BYTES), powers(2 * CHUNK_BYTES, pow(_BASE, -1, 1 << 64))
+POWERS, INVERSES = powers(2 * CHUNK_BYTES), powers(2 * CHUNK_BYTES, pow(_BASE, -1, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         edge = np.flatnonzero(space[1:] != space[:-1])
         first, end = edge[::2], edge[1::2]
         n = len(data)
-        up, down = (_POWERS, _INVERSES) if n <= len(_POWERS) else (powers(n), powers(n, pow(_BASE, -1, 1 << 64)))
+        up, down = (POWERS, INVERSES) if n <= len(POWERS) else (powers(n), powers(n, pow(_BASE, -1, 1 << 64)))
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(_VALUES[data] * up[:n], out=total[1:])
         hashes.append(mix((total[end] - total[first]) * down[first]))
