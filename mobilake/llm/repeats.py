@@ -182,24 +182,32 @@ def _edge_windows(length: int):
     return run
 
 
-def _spans(places: np.ndarray, length: int) -> list[tuple[int, int]]:
-    """Maximal runs of bytes covered by the windows."""
-    first, n = _ranges(np.sort(places))
-    end = np.maximum.accumulate(first + n - 1 + length)
-    new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]])
-    return [*zip(first[new].tolist(), end[np.r_[new[1:] - 1, len(first) - 1]].tolist())]
+def _spans(length: int):
+    """Joins the windows of each text into maximal runs of bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for places in batch.column(1):
+                first, n = _ranges(np.sort(places.values.to_numpy()))
+                end = np.maximum.accumulate(first + n - 1 + length)
+                new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]])
+                found.append(np.c_[first[new], end[np.r_[new[1:] - 1, len(first) - 1]]].ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["row", "places"])
+
+    return run
 
 
-def _cut(length: int, texts: bool):
+def _cut(texts: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, text, places in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
-                text = text.as_py() or b""
-                spans = _spans(places.values.to_numpy(), length) if places.is_valid else []
-                edges = [0, *(x for s in spans for x in s), len(text)]
+            for doc, text, spans in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2).to_pylist()):
+                text, spans = text.as_py() or b"", spans or []
+                edges = [0, *spans, len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc.as_py(), len(text), len(text) - len(kept), [{"start": a, "end": b} for a, b in spans],
+                rows.append((doc.as_py(), len(text), len(text) - len(kept),
+                             [{"start": a, "end": b} for a, b in zip(spans[::2], spans[1::2])],
                              hashlib.sha256(kept).hexdigest(), kept if texts else None))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), OUT)], schema=OUT)
 
@@ -245,9 +253,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     windows = near.mapInArrow(_edge_windows(length), "window bigint, row bigint, start bigint")
     times = F.count("*").over(Window.partitionBy("window"))
     single = windows.withColumn("times", times).where("times > 1").select("row", (F.col("start") * 65536 + 1).alias("place"))
-    covered = scratch.keep(by_row(matches.where("repeated").select("row", "place").unionAll(single)), "covered")
+    covered = by_row(matches.where("repeated").select("row", "place").unionAll(single))
+    covered = scratch.keep(covered.mapInArrow(_spans(length), "row bigint, places array<bigint>"), "covered")
     return source.join(_sized(covered), "row", "left").select("doc_id", "text", "places").mapInArrow(
-        _cut(length, texts), OUT_DDL)
+        _cut(texts), OUT_DDL)
 
 
 def _sized(lists: DataFrame) -> DataFrame:
