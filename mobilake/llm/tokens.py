@@ -1,142 +1,99 @@
 """Token counts of whole texts for byte-level BPE tokenizers, without building any token ids.
 
 BPE never merges across the pieces into which a tokenizer first cuts a text, so a piece has
-the same number of tokens wherever it stands. Each distinct piece of the corpus is therefore
-tokenized once. Documents only hold how often each piece occurs in them; these frequencies
-travel as postings, one row per piece and block of documents, and meet the piece's token
-count in a join. Summing the products gives the count of each document.
+the same number of tokens wherever it stands. Each task therefore tokenizes a distinct piece
+once, joins these counts to the piece frequencies of its documents and sums the products.
+Documents share most of their pieces with others of the same task; nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import json
+import re
+from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mobilake.llm.storage import Scratch
+#: Distinct pieces whose token counts a task remembers; beyond that it starts afresh.
+REMEMBERED = 400_000
+#: Characters beyond which the pieces of one text are taken one by one, not as a list.
+LONG = 1 << 20
 
-#: Bytes of text whose piece frequencies share postings.
-BLOCK_BYTES = 8 << 20
-POSTING = np.dtype([("doc", "<u4"), ("n", "<u4")])
+# Letters, digits and white space up to U+024F, for the usual split pattern of byte-level BPE.
+LETTER, DIGIT, SPACE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\\t-\\r \x85\xa0"
+PIECE = re.compile(
+    f"'(?:[stmd]|re|ve|ll)| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^{SPACE}{LETTER}{DIGIT}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+BEYOND = re.compile("[^\x00-ɏ]")
 
 
-class PieceCounter:
-    """Cuts texts into pieces and counts a piece's tokens, as the tokenizer's own encoder does."""
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte: itself if printable, else the next from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class TokenCounter:
+    """Counts the tokens of texts as the tokenizer's own encoder would, piece by piece."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        if self.tokenizer.pre_tokenizer is None:
-            raise ValueError("this tokenizer does not cut texts into pieces")
+        cut = json.loads(spec).get("pre_tokenizer") or {}
         added = self.tokenizer.get_added_tokens_decoder().values()
-        if any(t.single_word or t.lstrip or t.rstrip for t in added):
-            raise ValueError("added tokens that depend on their surroundings are not supported")
-        self.added = sorted((t.content for t in added), key=len, reverse=True)
-
-    def frequencies(self, text: str) -> tuple[Counter, int]:
-        """How often each piece occurs, and how many added tokens stand in the text."""
-        parts, found = [text], 0
-        for token in self.added:
-            if token in text:
-                cut = [p.split(token) for p in parts]
-                found += sum(len(x) - 1 for x in cut)
-                parts = [p for x in cut for p in x]
-        cut, clean = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.normalizer
-        pieces: Counter = Counter()
-        for part in parts:
-            if part:
-                pieces.update([p for p, _ in cut(clean.normalize_str(part) if clean else part)])
-        return pieces, found
+        if cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True) or (
+                self.tokenizer.normalizer is not None or any(t.single_word or t.lstrip or t.rstrip for t in added)):
+            raise ValueError("only byte-level BPE without normalisation is supported")
+        self.added = re.compile("|".join(re.escape(t.content) for t in sorted(added, key=lambda t: -len(t.content)))
+                                or r"(?!)")
+        self.letters, self.known = _byte_letters(), {}
+
+    def pieces(self, text: str) -> Counter:
+        """How often each piece occurs."""
+        if BEYOND.search(text):  # other scripts: the library's own tables
+            spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+            return Counter(text[a:b] for _, (a, b) in spelled)
+        return Counter(PIECE.findall(text) if len(text) < LONG else (m[0] for m in PIECE.finditer(text)))
 
     def tokens(self, piece: str) -> int:
-        return len(self.tokenizer.model.tokenize(piece))
-
-
-def _postings(spec: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, number = PieceCounter(spec), 0
-        task = TaskContext.get().partitionId() << 32
-
-        def block(ids, sizes, added, found) -> pa.RecordBatch:
-            nonlocal number
-            number += 1
-            rows = list(found.items())
-            return pa.RecordBatch.from_arrays([
-                pa.array([task + number] * (len(rows) + 1), pa.int64()),
-                pa.array([None, *(p for p, _ in rows)], pa.string()),
-                pa.array([None, *(np.array(x, POSTING).tobytes() for _, x in rows)], pa.binary()),
-                pa.array([[*zip(ids, sizes, added)], *[None] * len(rows)], DOCS),
-            ], ["block", "piece", "postings", "docs"])
+        spelled = piece.encode().decode("latin-1").translate(self.letters)
+        return len(self.tokenizer.model.tokenize(spelled))
 
-        for batch in batches:
-            ids, sizes, added, found, held = [], [], [], defaultdict(list), 0
-            for key, text in zip(batch.column(0), batch.column(1)):
-                text = text.as_py() or ""
-                pieces, n = counter.frequencies(text)
-                for piece, times in pieces.items():
-                    found[piece].append((len(ids), times))
-                ids.append(key.as_py())
-                sizes.append(len(text.encode()))
-                added.append(n)
-                held += sizes[-1]
-                if held >= BLOCK_BYTES:
-                    yield block(ids, sizes, added, found)
-                    ids, sizes, added, found, held = [], [], [], defaultdict(list), 0
-            if ids:
-                yield block(ids, sizes, added, found)
-
-    return run
-
-
-DOCS = pa.list_(pa.struct([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("added", pa.int64())]))
-DOCS_DDL = "array<struct<doc_id: bigint, n_bytes: bigint, added: bigint>>"
-
-
-def _count_pieces(spec: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PieceCounter(spec)
-        for batch in batches:
-            pieces = batch.column(0)
-            yield pa.RecordBatch.from_arrays(
-                [pieces, pa.array([counter.tokens(p) for p in pieces.to_pylist()], pa.int64())], ["piece", "tokens"])
-
-    return run
-
-
-def _sum_block(rows: pa.Table) -> pa.Table:
-    """Token counts of a block's documents: frequency times tokens, over all its pieces."""
-    docs = next(x for x in rows.column("docs").to_pylist() if x is not None)
-    totals = np.array([d["added"] for d in docs], np.int64)
-    for postings, tokens in zip(rows.column("postings"), rows.column("tokens")):
-        if (raw := postings.as_py()) is not None:
-            found = np.frombuffer(raw, POSTING)
-            totals[found["doc"]] += found["n"].astype(np.int64) * tokens.as_py()
-    return pa.table({"doc_id": pa.array([d["doc_id"] for d in docs], pa.int64()),
-                     "n_bytes": pa.array([d["n_bytes"] for d in docs], pa.int64()), "n_tokens": pa.array(totals)})
+    def count(self, text: str) -> int:
+        parts = self.added.split(text)
+        total = len(parts) - 1  # an added token's string counts as one token
+        for part in parts:
+            found = self.pieces(part)
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            for piece in found.keys() - self.known.keys():
+                self.known[piece] = self.tokens(piece)
+            total += sum(n * self.known[piece] for piece, n in found.items())
+        return total
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, n_bytes (UTF-8) and n_tokens of the whole text.
 
-    ``tokenizer_file`` is a tokenizer in the JSON format of the ``tokenizers`` library, read
-    on the driver. Counts equal those of encoding without begin, end or other extra tokens;
-    an added token's string inside a text counts as that one token. Null texts count as
-    empty. Repeated rows and null ids each keep a row of their own.
+    ``tokenizer_file`` is a byte-level BPE tokenizer in the JSON format of the ``tokenizers``
+    library, read on the driver. Counts equal those of encoding without begin, end or other
+    extra tokens; an added token's string inside a text counts as that one token. Null texts
+    count as empty. Repeated rows and null ids each keep a row of their own.
     """
-    spec = Path(tokenizer_file).read_text(encoding="utf-8")
-    scratch = Scratch(docs.sparkSession, "token-counts")
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    blocks = scratch.keep(
-        source.mapInArrow(_postings(spec), f"block bigint, piece string, postings binary, docs {DOCS_DDL}"), "postings")
-    counts = blocks.select("piece").where("piece is not null").distinct().mapInArrow(
-        _count_pieces(spec), "piece string, tokens bigint")
-    found = blocks.where("piece is not null").join(counts, "piece").select("block", "postings", "tokens", "docs")
-    heads = blocks.where("piece is null").select("block", "postings", F.lit(None).cast("long").alias("tokens"), "docs")
-    return found.unionAll(heads).groupBy("block").applyInArrow(_sum_block, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    spec = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = TokenCounter(spec.value)
+        for batch in batches:
+            counts = [counter.count(t.as_py() or "") for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                         F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
+    return source.mapInArrow(run, "doc_id bigint, n_bytes bigint, n_tokens bigint")
