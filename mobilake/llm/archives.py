@@ -54,13 +54,15 @@ def arc_records(content: bytes) -> Iterator[tuple]:
             return
         if not line.strip():
             continue
-        # a URL may hold blanks: the other fields are counted from the end
-        parts = line.rstrip(b"\r\n").rsplit(b" ", (fields or 5) - 1)
-        block = archive.read(int(parts[-1]))
-        if len(block) < int(parts[-1]):
+        line = line.rstrip(b"\r\n")
+        size = int(line.rsplit(b" ", 1)[-1])
+        block = archive.read(size)
+        if len(block) < size:
             raise ValueError(f"the record at byte {offset} is cut off")
-        if fields is None:
+        if fields is None:  # the first record names the version, which holds for its own line, too
             fields = FIELDS[block.split(b" ", 1)[0]]
+        # a URL may hold blanks: the other fields are counted from the end
+        parts = line.rsplit(b" ", fields - 1)
         yield offset, *(p.decode("utf-8", "replace") for p in parts[:4]), block
 
 
