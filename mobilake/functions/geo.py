@@ -19,23 +19,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def within_box(lat: Column | str, lon: Column | str, box: BoundingBox) -> Column:
-    """Strictly inside the box on all four sides; null or NaN coordinates fail."""
+def box_bounds(lat: Column | str, lon: Column | str, box: BoundingBox) -> Column:
+    """Strictly inside the box, as plain comparisons that reach the Parquet scan; for filters, where
+    null counts as outside. NaN is larger than any bound."""
     la, lo = _col(lat), _col(lon)
-    inside = (
-        (la > F.lit(box.min_lat))
-        & (la < F.lit(box.max_lat))
-        & (lo > F.lit(box.min_lon))
-        & (lo < F.lit(box.max_lon))
-        & ~F.isnan(la)
-        & ~F.isnan(lo)
-    )
-    return F.coalesce(inside, F.lit(False))
+    return (la > box.min_lat) & (la < box.max_lat) & (lo > box.min_lon) & (lo < box.max_lon)
 
 
-def make_point(lon: Column | str, lat: Column | str) -> Column:
-    """A point struct; x is longitude."""
-    return F.struct(_col(lon).alias("x"), _col(lat).alias("y"))
+def within_box(lat: Column | str, lon: Column | str, box: BoundingBox) -> Column:
+    """Strictly inside the box on all four sides; null or NaN coordinates fail."""
+    return F.coalesce(box_bounds(lat, lon, box), F.lit(False))
 
 
 def parse_geometry(geometry_type: Column | str, coordinates: Column | str) -> Column:

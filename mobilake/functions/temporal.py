@@ -26,11 +26,6 @@ def epoch_to_local(seconds: Column | str, offset_hours: int = 0) -> Column:
     return F.timestamp_add("SECOND", s, F.expr(EPOCH_NTZ))
 
 
-def shift_hours(ts: Column | str, hours: int) -> Column:
-    """Adds a fixed number of hours to a timestamp."""
-    return F.timestamp_add("HOUR", F.lit(hours), _col(ts))
-
-
 def instant_to_local(ts: Column | str, offset_hours: int = 0) -> Column:
     """A zoned TIMESTAMP (an instant) as UTC wall clock plus ``offset_hours``, zone-less."""
     micros = F.unix_micros(_col(ts)) + F.lit(offset_hours * SECONDS_PER_HOUR * 1_000_000)
@@ -43,12 +38,6 @@ def nearest_hour(ts: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(u), F.month(u), F.dayofmonth(u), F.hour(u), F.lit(0), F.lit(0))
 
 
-def epoch_nearest_hour_start(seconds: Column | str, offset_hours: int = 0) -> Column:
-    """Epoch second of the local rounded hour, as a number; used for cheap grouping keys."""
-    s = _col(seconds) + F.lit(offset_hours * SECONDS_PER_HOUR + 1800)
-    return s - F.pmod(s, F.lit(SECONDS_PER_HOUR))
-
-
 def bucket_date(ts: Column | str) -> Column:
     """Date of a zone-less timestamp (the load day of a rounded hour)."""
     return F.to_date(_col(ts))

@@ -103,10 +103,18 @@ def default_run_date(spark: SparkSession, data_dir: str, offset_hours: int = con
     weather = Landed(spark, data_dir).table("weather_docs")
     row = weather.agg(F.max(F.to_date(nearest_hour(epoch_to_local("dt", offset_hours)))).alias("d")).first()
     if row is None or row["d"] is None:
-        return dt.date.today()
+        raise ValueError("the weather feed is empty: pass run_date")
     return row["d"]
 
 
+#: Stands for the default run date where null means all days.
+LATEST = "latest"
+
+
+def _day_or_all(spark: SparkSession, data_dir: str, run_date) -> dt.date | None:
+    return default_run_date(spark, data_dir) if run_date == LATEST else as_date(run_date)
+
+
 def _run_date(spark: SparkSession, data_dir: str, run_date) -> dt.date:
     return as_date(run_date) if run_date is not None else default_run_date(spark, data_dir)
 
@@ -284,16 +292,16 @@ def zone_geojson_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- warehouse ----------------------------------------------------------------------------
 
-def free_float_hourly_count(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Enabled vehicle records per provider, rounded hour and quarter of the loaded day."""
-    d = _run_date(spark, data_dir, run_date)
+def free_float_hourly_count(spark: SparkSession, data_dir: str, run_date=LATEST) -> DataFrame:
+    """Enabled vehicle records per provider, rounded hour and quarter of the loaded day; ``run_date=None`` takes all days."""
+    d = _day_or_all(spark, data_dir, run_date)
     lk = Lake(spark, data_dir, warehouse.previous_day(d))
     return warehouse.free_float_hourly_count(lk.free_float_loc(), d)
 
 
-def station_hourly_sum(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Available vehicles per station and rounded hour of the loaded day."""
-    d = _run_date(spark, data_dir, run_date)
+def station_hourly_sum(spark: SparkSession, data_dir: str, run_date=LATEST) -> DataFrame:
+    """Available vehicles per station and rounded hour of the loaded day; ``run_date=None`` takes all days."""
+    d = _day_or_all(spark, data_dir, run_date)
     lk = Lake(spark, data_dir, warehouse.previous_day(d))
     return warehouse.station_hourly_sum(lk.station_status(), d)
 
@@ -304,9 +312,9 @@ def station_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.station_lookup(lk.station_loc(), lk.providers())
 
 
-def station_zone_rollup(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Station sums rolled up to provider, hour and quarter."""
-    d = _run_date(spark, data_dir, run_date)
+def station_zone_rollup(spark: SparkSession, data_dir: str, run_date=LATEST) -> DataFrame:
+    """Station sums rolled up to provider, hour and quarter; ``run_date=None`` takes all days."""
+    d = _day_or_all(spark, data_dir, run_date)
     lk = Lake(spark, data_dir, warehouse.previous_day(d))
     hourly = warehouse.station_hourly_sum(lk.station_status(), d)
     return warehouse.station_zone_rollup(hourly, warehouse.station_lookup(lk.station_loc(), lk.providers()))
@@ -593,7 +601,9 @@ def append_lake_rows(spark: SparkSession, data_dir: str, hour=None, lake_table:
     else:
         h = hour if isinstance(hour, dt.datetime) else dt.datetime.fromisoformat(str(hour))
         start = int(h.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    vehicles = landed.vehicle_status.where(hour_us == F.lit(start))
+    landed_at = F.col("received_at")  # plain bounds reach the Parquet scan
+    vehicles = landed.vehicle_status.where(
+        (landed_at >= F.timestamp_micros(F.lit(start))) & (landed_at < F.timestamp_micros(F.lit(start + 3_600_000_000))))
     rows = lake.lake_free_float_loc(vehicles, landed.provider_docs, landed.zone_features)
     table = lake_table or new_run_dir(spark, "lake_free_floating_systems_loc")
     return loads.append_lake_rows(rows, table)

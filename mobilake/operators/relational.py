@@ -11,9 +11,9 @@ from mobilake.config import BROADCAST_LIMIT_BYTES
 
 
 def is_in(col: str | Column, values: Iterable[str]) -> Column:
-    """Exact, case-sensitive allow-list test; null is not in any list."""
+    """Exact, case-sensitive allow-list test for filters; null is in no list."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.isin(list(values)), F.lit(False))
+    return c.isin(list(values))
 
 
 def is_true(col: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mobilake import config
 from mobilake.config import BoundingBox
-from mobilake.functions.geo import within_box
+from mobilake.functions.geo import box_bounds
 from mobilake.functions.temporal import epoch_to_local, instant_to_local, nearest_hour, weekday_name
 from mobilake.operators.relational import is_true, maybe_broadcast
 from mobilake.operators.spatial import assign_zones, zone_parts
@@ -116,7 +116,7 @@ def provider_variant_audit(provider_docs: DataFrame) -> DataFrame:
 
 def unzoned_points(vehicles: DataFrame, zones: DataFrame, box: BoundingBox = config.CITY_BOX) -> DataFrame:
     """Per provider: records inside the box, those no quarter holds, those whose quarter is unnamed."""
-    inside = vehicles.where(within_box("lat", "lon", box)).select("provider_id", "lat", "lon")
+    inside = vehicles.where(box_bounds("lat", "lon", box)).select("provider_id", "lat", "lon")
     zoned = assign_zones(inside, zone_parts(feeds.read_zone_features(zones)))
     return zoned.groupBy("provider_id").agg(
         F.count(F.lit(1)).alias("n_in_box"),
@@ -244,7 +244,8 @@ def station_occupancy_by_zone(enriched_status: DataFrame, station_quarters: Data
 
     ``enriched_status`` are renting-or-not status records joined to the station snapshot in
     force (with ``station_capacity``); ``station_quarters`` maps ``station_id`` to ``qnr``.
-    Only renting stations count; a null count or capacity adds nothing to its sum.
+    Only renting stations count. Records without both values, or with a count below zero or above
+    the capacity, say nothing about occupancy; ``n_excluded`` counts them.
     """
     rows = enriched_status.where(is_true("is_renting")).select(
         "station_id",
@@ -253,10 +254,12 @@ def station_occupancy_by_zone(enriched_status: DataFrame, station_quarters: Data
         "station_capacity",
     )
     quarters = maybe_broadcast(station_quarters.select("station_id", "qnr").distinct(), 64)
+    valid = F.coalesce(F.col("num_bikes_available").between(0, F.col("station_capacity")), F.lit(False))
     per = rows.join(quarters, "station_id").groupBy("qnr", "nearest_hour").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.sum("num_bikes_available").cast("long").alias("vehicles"),
-        F.sum("station_capacity").cast("long").alias("capacity"),
+        F.count_if(valid).alias("n_records"),
+        F.count_if(~valid).alias("n_excluded"),
+        F.sum(F.when(valid, F.col("num_bikes_available"))).cast("long").alias("vehicles"),
+        F.sum(F.when(valid, F.col("station_capacity"))).cast("long").alias("capacity"),
     )
     return per.withColumn(
         "occupancy", F.when(F.col("capacity") > 0, F.col("vehicles") / F.col("capacity"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mobilake import config
 from mobilake.config import BoundingBox
-from mobilake.functions.geo import within_box
+from mobilake.functions.geo import box_bounds
 from mobilake.functions.temporal import epoch_to_local
 from mobilake.operators.asof import Timeline, build_timeline, join_in_force, latest_version
 from mobilake.operators.relational import is_in, maybe_broadcast
@@ -128,7 +128,7 @@ def lake_free_float_loc(
     Rows whose winning quarter is missing or unnamed are dropped; repeated records stay.
     """
     lk = _lookups(lookups, provider_docs, None, zone_features)
-    kept = vehicles.where(is_in("provider_id", providers) & within_box("lat", "lon", box))
+    kept = vehicles.where(is_in("provider_id", providers) & box_bounds("lat", "lon", box))
     joined = with_providers_in_force(kept, "last_updated", provider_docs, lookups=lk)
     zoned = with_zones(joined, zone_features, lk).where(F.col("qname").isNotNull())
     return zoned.select(
@@ -153,7 +153,7 @@ def lake_free_float_legacy(
     lookups: Lookups | None = None,
 ) -> DataFrame:
     """The superseded vehicle ingest: no quarters, two-hour clock offset."""
-    kept = vehicles.where(is_in("provider_id", providers) & within_box("lat", "lon", box))
+    kept = vehicles.where(is_in("provider_id", providers) & box_bounds("lat", "lon", box))
     joined = with_providers_in_force(kept, "last_updated", provider_docs, lookups=lookups)
     return joined.select(
         F.col("bike_id").alias("vehicle_id"),
@@ -175,7 +175,7 @@ def lake_ebike_pilot(
     lookups: Lookups | None = None,
 ) -> DataFrame:
     """Vehicles of one type from any known provider inside the box."""
-    kept = vehicles.where(within_box("lat", "lon", box))
+    kept = vehicles.where(box_bounds("lat", "lon", box))
     joined = with_providers_in_force(kept, "last_updated", provider_docs, types=[vehicle_type], lookups=lookups)
     return joined.select(
         F.col("bike_id").alias("id"),
@@ -200,7 +200,7 @@ def station_records_enriched(
     lk = _lookups(lookups, provider_docs, station_info)
     records = feeds.station_status_records(pages)
     with_prov = with_providers_in_force(records, "last_updated", provider_docs, types=types, lookups=lk)
-    stations = station_lookup_rows(station_info).where(within_box("station_lat", "station_lon", box))
+    stations = station_lookup_rows(station_info).where(box_bounds("station_lat", "station_lon", box))
     return join_in_force(with_prov, "last_updated", stations, "_stn_time", ["station_id"], timeline=lk.station_timeline)
 
 
@@ -249,7 +249,7 @@ def station_loc_rows(
 ) -> DataFrame:
     """Station rows passing the station-load rules, judged against the latest provider list."""
     providers = latest_providers(provider_docs).where(is_in("vehicle_type", types))
-    kept = stations.where(within_box("lat", "lon", box))
+    kept = stations.where(box_bounds("lat", "lon", box))
     joined = kept.join(maybe_broadcast(providers.select("provider_id"), 64), "provider_id")
     zoned = with_zones(joined, zone_features, lookups).where(F.col("qname").isNotNull())
     return zoned.select(
@@ -323,7 +323,7 @@ def map_layer_stations(
     )
     stations = (
         station_lookup_rows(latest_version(station_info, "last_updated"))
-        .where(within_box("station_lat", "station_lon", box))
+        .where(box_bounds("station_lat", "station_lon", box))
         .select("station_id", "station_lat", "station_lon")
     )
     joined = records.join(maybe_broadcast(providers, 128), "provider_id").join(
@@ -344,7 +344,7 @@ def map_layer_free_float(
     providers = latest_providers(provider_docs).where(is_in("vehicle_type", types)).select(
         "provider_id", "vehicle_type"
     )
-    kept = vehicles.where(within_box("lat", "lon", box)).select("provider_id", "lat", "lon")
+    kept = vehicles.where(box_bounds("lat", "lon", box)).select("provider_id", "lat", "lon")
     return kept.join(maybe_broadcast(providers, 128), "provider_id").select(
         "lat", "lon", "provider_id", "vehicle_type"
     )

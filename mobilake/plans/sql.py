@@ -661,14 +661,18 @@ STREAM_WEATHER_INGEST_SQL = LAKE_WEATHER_SQL
 STATION_OCCUPANCY_BY_ZONE_SQL = f"""
 WITH {PROVIDERS_CTE}, {ZONE_CTE}, {LAKE_STATION_STATUS_CTE}, {LAKE_STATION_LOC_CTE},
 occ AS (
-  SELECT r.station_id, {nearest(local('r.last_updated'))} AS nearest_hour, r.num_bikes_available, si.capacity
+  SELECT r.station_id, {nearest(local('r.last_updated'))} AS nearest_hour, r.num_bikes_available, si.capacity,
+         COALESCE(r.num_bikes_available BETWEEN 0 AND si.capacity, false) AS valid
   FROM recs_s r JOIN station_info si ON si.last_updated = r._snap AND si.station_id = r.station_id
   WHERE {box('si.lat', 'si.lon')} AND r.is_renting = true
 ),
 q AS (SELECT DISTINCT station_id, qnr FROM lsl)
-SELECT q.qnr, o.nearest_hour, count(*) AS n_records, CAST(sum(o.num_bikes_available) AS BIGINT) AS vehicles,
-       CAST(sum(o.capacity) AS BIGINT) AS capacity,
-       CASE WHEN sum(o.capacity) > 0 THEN sum(o.num_bikes_available) / sum(o.capacity) END AS occupancy
+SELECT q.qnr, o.nearest_hour, count(*) FILTER (WHERE o.valid) AS n_records,
+       count(*) FILTER (WHERE NOT o.valid) AS n_excluded,
+       CAST(sum(o.num_bikes_available) FILTER (WHERE o.valid) AS BIGINT) AS vehicles,
+       CAST(sum(o.capacity) FILTER (WHERE o.valid) AS BIGINT) AS capacity,
+       CASE WHEN sum(o.capacity) FILTER (WHERE o.valid) > 0
+            THEN sum(o.num_bikes_available) FILTER (WHERE o.valid) / sum(o.capacity) FILTER (WHERE o.valid) END AS occupancy
 FROM occ o JOIN q ON q.station_id = o.station_id
 GROUP BY q.qnr, o.nearest_hour
 """

@@ -232,8 +232,3 @@ def fact_star_join(fact: DataFrame, providers: DataFrame, weather: DataFrame, ti
             "temperature", "location_id", "qname", "kname", "no_of_vehicles",
         )
     )
-
-
-def load_day_of(ts_col: str) -> F.Column:
-    """The load day of a lake timestamp: the date of its rounded hour."""
-    return bucket_date(nearest_hour(ts_col))

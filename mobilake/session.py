@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
-
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
 
@@ -28,9 +26,3 @@ def recommended_settings(input_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.parquet.filterPushdown": "true",
         "spark.sql.parquet.aggregatePushdown": "true",
     }
-
-
-def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
-    """Applies runtime-modifiable settings to a session."""
-    for key, value in settings.items():
-        spark.conf.set(key, value)

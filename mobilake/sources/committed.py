@@ -15,6 +15,7 @@ import os
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,17 @@ def _conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.struct_type(ddl).fields])
 
 
+def read_if_there(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """The Parquet files under ``path``; no rows if the path does not exist. Any other error fails the read."""
+    schema = schemas.struct_type(ddl)
+    try:
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def commit(spark: SparkSession, table: str, entries: list[tuple[str, str]], note: str = "") -> None:
     """Records (key, version) pairs as the current versions of their keys."""
     seq = time.time_ns() // 1000
@@ -44,11 +56,7 @@ def commit(spark: SparkSession, table: str, entries: list[tuple[str, str]], note
 
 def commits(spark: SparkSession, table: str) -> DataFrame:
     """The commit log; empty when nothing was committed yet."""
-    path = os.path.join(table, COMMITS)
-    try:
-        return spark.read.schema(schemas.struct_type(COMMIT_DDL)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schemas.struct_type(COMMIT_DDL))
+    return read_if_there(spark, os.path.join(table, COMMITS), COMMIT_DDL)
 
 
 def current_versions(spark: SparkSession, table: str) -> DataFrame:
@@ -118,7 +126,4 @@ def committed_days(spark: SparkSession, table: str, note: str | None = None) ->
 
 
 def _read_layout(spark: SparkSession, table: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.struct_type(ddl)).option("basePath", table).parquet(table)
-    except Exception:
-        return spark.createDataFrame([], schemas.struct_type(ddl))
+    return read_if_there(spark, table, ddl)

@@ -38,14 +38,6 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.struct_type(ddl).fields])
 
 
-def ensure_table(spark: SparkSession, path: str, ddl: str) -> None:
-    """Creates the table folder with an empty, schema-only file if nothing is there yet."""
-    try:
-        spark.read.schema(schemas.struct_type(ddl)).parquet(path).limit(1).collect()
-    except Exception:
-        spark.createDataFrame([], schemas.struct_type(ddl)).write.mode("append").parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """A table read with its declared schema, bound by name."""
     return spark.read.schema(schemas.struct_type(ddl)).parquet(path)

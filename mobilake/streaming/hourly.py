@@ -101,7 +101,7 @@ def run_windows(
     )
     query.awaitTermination()
     names = schemas.column_names(ddl)
-    closed = _read_emitted(spark, emitted, ddl)
+    closed = committed.read_if_there(spark, emitted, ddl)
     if not finish:
         return closed
     progress = query.lastProgress or {}
@@ -112,10 +112,3 @@ def run_windows(
     tail = aggregate(batch_rows(since), None).where(F.col("_window_end") > F.lit(used)).select(*names)
     committed.append_batch(tail, drain_table, ddl, note="drain", key="open")
     return closed.unionByName(committed.read_batches(spark, drain_table, ddl))
-
-
-def _read_emitted(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(schemas.struct_type(ddl)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schemas.struct_type(ddl))
