@@ -71,8 +71,9 @@ class TokenCounter:
             found = self.pieces(part)
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            for piece in found.keys() - self.known.keys():
-                self.known[piece] = self.tokens(piece)
+            for piece in found:
+                if piece not in self.known:
+                    self.known[piece] = self.tokens(piece)
             total += sum(n * self.known[piece] for piece, n in found.items())
         return total
 
