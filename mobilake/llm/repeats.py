@@ -10,7 +10,7 @@ ordered by the hash of their first bytes, which puts equal beginnings next to ea
 the order of the text itself would, at eight bytes a suffix.
 
 Documents arrive in batches. A batch's sorted suffixes are merged with those of all existing
-levels, and a scan of the merged order finds equal neighbours. Levels of equal size then
+levels, and a scan of the merged order counts equal neighbours. Levels of equal size then
 become one, so there are only as many levels as the logarithm of the number of batches.
 
 An entry also has a hash of all bytes of the windows that chose its place. If two agree, all
@@ -22,12 +22,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from mobilake.llm.storage import Scratch
 from mobilake.llm.words import INVERSES, POWERS, mix
@@ -122,46 +122,46 @@ def _index(length: int, spread: int):
 
 
 class SuffixLevels:
-    """Levels of sorted suffixes; sizes are counted in batches and all differ."""
+    """Levels of sorted suffixes, one entry for all with the same windows; sizes, in batches, all differ."""
 
     def __init__(self, scratch: Scratch):
         self.scratch, self.levels, self.batches = scratch, [], 0
 
-    def add(self, batch: DataFrame, more: bool = True) -> DataFrame:
-        """Merge-scans a batch against all levels and returns the suffixes with an equal neighbour.
+    def add(self, batch: DataFrame, more: bool = True) -> tuple[DataFrame, DataFrame]:
+        """Merge-scans a batch against all levels.
 
-        ``repeated``: all windows of the suffix stand elsewhere, too. ``edge``: others begin alike,
-        so its windows have to be compared. Without ``more`` batches to come, nothing is stored.
+        Returns the (row, place) of suffixes all of whose windows stand elsewhere, too, and of those
+        that begin like others but go on differently, so that their windows have to be compared.
+        Suffixes are counted where they are read, and only the counts meet: a passage that stands in
+        a large part of all documents is one entry. Without ``more`` batches to come, no level is stored.
         """
-        merged = batch.withColumns({"times": F.lit(1), "level": F.lit(0)})
-        for n, (_, level) in enumerate(self.levels, 1):
-            merged = merged.unionByName(level.withColumn("level", F.lit(n)))
-        alike, same = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
-        scanned = merged.withColumns({
-            "same": F.sum("times").over(same), "nth": F.row_number().over(same.orderBy("row", "place")),
-        }).withColumn("alike", F.sum("times").over(alike))
-        found = F.col("alike") > 1
         self.batches += 1
-        scanned = self.scratch.keep(scanned if more else scanned.where(found), f"scan{self.batches}")
+        batch = self.scratch.keep(batch, f"suffixes{self.batches}").withColumn("times", F.lit(1).cast("long"))
+        merged = reduce(DataFrame.unionByName, [level for _, level in self.levels], batch)
+        entries = self.scratch.keep(self._sorted(merged), f"scan{self.batches}")
+        often = maybe_broadcast(entries.where("times > 1").select("lead", "whole"), 48)
+        repeated = merged.join(often, ["lead", "whole"], "left_semi").select("row", "place")
+        forks = self.scratch.keep(entries.groupBy("lead").count().where("count > 1").select("lead"), f"forks{self.batches}")
+        edges = entries.join(maybe_broadcast(forks, 32), "lead", "left_semi").select("row", "place")
         if more:
-            self._store(scanned)
-        return scanned.where(found).select(
-            "row", "place", (F.col("same") > 1).alias("repeated"),
-            ((F.col("alike") > F.col("same")) & ((F.col("same") == 1) | (F.col("nth") == 1))).alias("edge"))
+            self._store(batch, entries)
+        return repeated, edges
 
-    def _store(self, scanned: DataFrame) -> None:
+    def _sorted(self, suffixes: DataFrame) -> DataFrame:
+        """One entry, the first, for all suffixes with the same windows, in sorted order."""
+        entries = suffixes.groupBy("lead", "whole").agg(
+            F.min(F.struct("row", "place")).alias("first"), F.sum("times").alias("times"))
+        return entries.select("lead", "whole", "first.row", "first.place", "times")
+
+    def _store(self, batch: DataFrame, entries: DataFrame) -> None:
         """Keeps the batch as a level and merges levels while the two newest have equal size."""
-        size, taken = 1, [0]
+        size, taken, all_levels = 1, [batch], len(self.levels)
         while self.levels and self.levels[-1][0] == size:
-            taken.append(len(self.levels))
-            self.levels.pop()
+            taken.append(self.levels.pop()[1])
             size *= 2
-        # one entry stands for all with the same windows: the others are known to be repeated
-        entries = scanned.where(F.col("level").isin(taken)).groupBy("lead", "whole").agg(
-            F.min(F.struct("row", "place")).alias("first"), F.sum("times").alias("times"))
-        self.levels.append((size, entries.select("lead", "whole", "first.row", "first.place", "times")
-                            if len(taken) > 1 or self.levels else scanned.where("nth = 1").select(
-                                "lead", "whole", "row", "place", F.col("same").alias("times"))))
+        if len(taken) <= all_levels:  # else the scan has merged just these
+            entries = self.scratch.keep(self._sorted(reduce(DataFrame.unionByName, taken)), f"level{self.batches}")
+        self.levels.append((size, entries))
 
 
 def _ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,18 +242,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         part = source.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == n).select("row", "text")
         entries = part.mapInArrow(_index(length, spread), "lead bigint, whole bigint, row bigint, place bigint")
         found.append(levels.add(entries, more=n + 1 < batches))
-    matches = found[0]
-    for more in found[1:]:
-        matches = matches.unionAll(more)
+    repeated, forks = (reduce(DataFrame.unionAll, part) for part in zip(*found))
 
     # the longest list belongs to the longest text: one place for several windows
     by_row = lambda df: df.groupBy("row").agg(F.collect_list("place").alias("places"))
-    edges = scratch.keep(by_row(matches.where("edge")), "edges")
+    edges = scratch.keep(by_row(forks), "edges")
     near = source.select("row", "text").join(_sized(edges), "row")
-    windows = near.mapInArrow(_edge_windows(length), "window bigint, row bigint, start bigint")
-    times = F.count("*").over(Window.partitionBy("window"))
-    single = windows.withColumn("times", times).where("times > 1").select("row", (F.col("start") * 65536 + 1).alias("place"))
-    covered = by_row(matches.where("repeated").select("row", "place").unionAll(single))
+    windows = scratch.keep(near.mapInArrow(_edge_windows(length), "window bigint, row bigint, start bigint"), "windows")
+    often = scratch.keep(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    single = windows.join(maybe_broadcast(often, 32), "window", "left_semi").select(
+        "row", (F.col("start") * 65536 + 1).alias("place"))
+    covered = by_row(repeated.unionAll(single))
     covered = scratch.keep(covered.mapInArrow(_spans(length), "row bigint, places array<bigint>"), "covered")
     return source.join(_sized(covered), "row", "left").select("doc_id", "text", "places").mapInArrow(
         _cut(texts), OUT_DDL)
