@@ -122,7 +122,7 @@ def _index(length: int, spread: int):
 
 
 class SuffixLevels:
-    """Levels of sorted suffixes, one entry for all with the same windows; sizes, in batches, all differ."""
+    """Levels of sorted suffixes; sizes are counted in batches and all differ."""
 
     def __init__(self, scratch: Scratch):
         self.scratch, self.levels, self.batches = scratch, [], 0
@@ -132,36 +132,42 @@ class SuffixLevels:
 
         Returns the (row, place) of suffixes all of whose windows stand elsewhere, too, and of those
         that begin like others but go on differently, so that their windows have to be compared.
-        Suffixes are counted where they are read, and only the counts meet: a passage that stands in
-        a large part of all documents is one entry. Without ``more`` batches to come, no level is stored.
+        Suffixes are counted where they are read and only the counts meet, so a passage that stands
+        in a large part of all documents burdens no task. Without ``more`` batches, the levels go.
         """
         self.batches += 1
-        batch = self.scratch.keep(batch, f"suffixes{self.batches}").withColumn("times", F.lit(1).cast("long"))
-        merged = reduce(DataFrame.unionByName, [level for _, level in self.levels], batch)
-        entries = self.scratch.keep(self._sorted(merged), f"scan{self.batches}")
-        often = maybe_broadcast(entries.where("times > 1").select("lead", "whole"), 48)
-        repeated = merged.join(often, ["lead", "whole"], "left_semi").select("row", "place")
-        forks = self.scratch.keep(entries.groupBy("lead").count().where("count > 1").select("lead"), f"forks{self.batches}")
-        edges = entries.join(maybe_broadcast(forks, 32), "lead", "left_semi").select("row", "place")
-        if more:
-            self._store(batch, entries)
+        n, keep = self.batches, self.scratch.keep
+        newest = (1, f"suffixes{n}", keep(batch.sortWithinPartitions("lead"), f"suffixes{n}"))
+        merged = newest[2].withColumn("new", F.lit(True))
+        for _, _, level in self.levels:
+            merged = merged.unionByName(level.withColumn("new", F.lit(False)))
+        begun = keep(merged.groupBy("lead").count().where("count > 1").select("lead"), f"begun{n}")
+        alike = keep(merged.join(maybe_broadcast(begun, 32), "lead", "left_semi"), f"alike{n}")
+        self.levels.append(newest)
+        self._merge_levels() if more else self._drop(self.levels)
+
+        same = keep(alike.groupBy("lead", "whole").agg(
+            F.count("*").alias("times"), F.count_if(~F.col("new")).alias("known"),
+            F.min(F.struct("row", "place")).alias("first")), f"same{n}")
+        often = maybe_broadcast(same.where("times > 1").select("lead", "whole", "known"), 64)
+        # several in the levels: they were found when the last of them came
+        repeated = alike.join(often, ["lead", "whole"]).where("new or known = 1").select("row", "place")
+        forks = keep(same.groupBy("lead").count().where("count > 1").select("lead"), f"forks{n}")
+        edges = same.join(maybe_broadcast(forks, 32), "lead", "left_semi").select("first.row", "first.place")
         return repeated, edges
 
-    def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        """One entry, the first, for all suffixes with the same windows, in sorted order."""
-        entries = suffixes.groupBy("lead", "whole").agg(
-            F.min(F.struct("row", "place")).alias("first"), F.sum("times").alias("times"))
-        return entries.select("lead", "whole", "first.row", "first.place", "times")
-
-    def _store(self, batch: DataFrame, entries: DataFrame) -> None:
-        """Keeps the batch as a level and merges levels while the two newest have equal size."""
-        size, taken, all_levels = 1, [batch], len(self.levels)
-        while self.levels and self.levels[-1][0] == size:
-            taken.append(self.levels.pop()[1])
-            size *= 2
-        if len(taken) <= all_levels:  # else the scan has merged just these
-            entries = self.scratch.keep(self._sorted(reduce(DataFrame.unionByName, taken)), f"level{self.batches}")
-        self.levels.append((size, entries))
+    def _merge_levels(self) -> None:
+        """Makes one level of the two newest while they have equal size."""
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (size, _, a), (_, _, b) = pair = self.levels[-2:]
+            name = f"level{self.batches}-{2 * size}"
+            merged = self.scratch.keep(a.unionByName(b).repartitionByRange("lead", "row").sortWithinPartitions("lead"), name)
+            self._drop(pair)
+            self.levels[-2:] = [(2 * size, name, merged)]
+
+    def _drop(self, levels: list[tuple[int, str, DataFrame]]) -> None:
+        for _, name, _ in levels:
+            self.scratch.drop(name)
 
 
 def _ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
