@@ -10,24 +10,27 @@ ordered by the hash of their first bytes, which puts equal beginnings next to ea
 the order of the text itself would, at eight bytes a suffix.
 
 Documents arrive in batches. A batch's sorted suffixes are merged with those of all existing
-levels, and a scan of the merged order counts equal neighbours. Levels of equal size then
+levels, and a scan of the merged order finds equal neighbours. Levels of equal size then
 become one, so there are only as many levels as the logarithm of the number of batches.
 
 An entry also has a hash of all bytes of the windows that chose its place. If two agree, all
 these windows are repeated. Where only the beginnings agree, at the edges of repeated
 passages, the single windows are compared in a second step.
+
+Before anything is shuffled, each task settles what repeats among its own texts and sends only one
+entry for it, so a passage that stands in a large part of all documents burdens no task.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mobilake.llm.storage import Scratch
 from mobilake.llm.words import INVERSES, POWERS, mix
@@ -39,6 +42,10 @@ SPREAD = 80
 BATCHES = 2
 #: Bytes of text hashed at once.
 PART = 1 << 19
+#: Entries among which a task looks for repeats before the shuffle.
+HELD = 1 << 20
+#: What a task can tell of an entry by itself: its windows stand elsewhere, or have to be compared.
+REPEATED, EDGE = 1, 2
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -109,14 +116,56 @@ def window_hashes(text: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def settle(lead: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(times, known) of each entry: how many it stands for, and what is known of those that no one has to meet.
+
+    Of equal entries the first stands for all; the others are repeated. Of entries that only begin
+    alike, two are enough to show all others with that beginning that their windows must be compared.
+    """
+    order = np.lexsort((whole, lead))
+    a, b = lead[order], whole[order]
+    new_lead = np.r_[True, a[1:] != a[:-1]]
+    first = new_lead | np.r_[True, b[1:] != b[:-1]]
+    starts, group = np.flatnonzero(first), np.cumsum(first) - 1
+    count = np.diff(np.r_[starts, len(a)])[group]
+    leads = np.flatnonzero(new_lead[starts])
+    nth = np.arange(len(starts)) - leads[np.cumsum(new_lead[starts]) - 1]  # among those that begin alike
+    sent = first & (nth[group] < 2)
+    times, known = np.empty(len(a), np.int64), np.empty(len(a), np.int8)
+    times[order] = np.where(sent, count, 0)
+    known[order] = np.where(sent, 0, REPEATED * (count > 1) + EDGE * first)
+    return times, known
+
+
+def scattered(keys: np.ndarray, times: np.ndarray, row: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The keys to shuffle by; settled entries, which count nothing there, are spread evenly."""
+    return np.where(times > 0, keys, mix(mix(row.astype(np.uint64)) + place.astype(np.uint64)))
+
+
+def _held(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """Joins arrays until there are ``HELD`` entries."""
+    held, size = [], 0
+    for arrays in found:
+        held.append(arrays)
+        size += len(arrays[0])
+        if size >= HELD:
+            yield [np.concatenate(c) for c in zip(*held)]
+            held, size = [], 0
+    if held:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
 def _index(length: int, spread: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, texts = batch.column(0), batch.column(1).cast(pa.binary()).to_pylist()
-            for doc, first, windows, lead, whole in suffixes([t or b"" for t in texts], length, spread):
+            rows, texts = batch.column(0).to_numpy(), batch.column(1).cast(pa.binary()).to_pylist()
+            for doc, first, windows, lead, whole in _held(suffixes([t or b"" for t in texts], length, spread)):
+                row, place = rows[doc], first * 65536 + windows
+                times, known = settle(lead, whole)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(lead.view(np.int64)), pa.array(whole.view(np.int64)), rows.take(pa.array(doc)),
-                     pa.array(first * 65536 + windows)], ["lead", "whole", "row", "place"])
+                    [pa.array(scattered(lead, times, row, place).view(np.int64)), pa.array(whole.view(np.int64)),
+                     pa.array(row), pa.array(place), pa.array(times), pa.array(known)],
+                    ["lead", "whole", "row", "place", "times", "known"])
 
     return run
 
@@ -127,47 +176,44 @@ class SuffixLevels:
     def __init__(self, scratch: Scratch):
         self.scratch, self.levels, self.batches = scratch, [], 0
 
-    def add(self, batch: DataFrame, more: bool = True) -> tuple[DataFrame, DataFrame]:
-        """Merge-scans a batch against all levels.
+    def add(self, batch: DataFrame, more: bool = True) -> DataFrame:
+        """Merge-scans a batch against all levels and returns the suffixes with an equal neighbour.
 
-        Returns the (row, place) of suffixes all of whose windows stand elsewhere, too, and of those
-        that begin like others but go on differently, so that their windows have to be compared.
-        Suffixes are counted where they are read and only the counts meet, so a passage that stands
-        in a large part of all documents burdens no task. Without ``more`` batches, the levels go.
+        ``repeated``: all windows of the suffix stand elsewhere, too. ``edge``: others begin alike,
+        so its windows have to be compared. Without ``more`` batches to come, nothing is stored.
         """
+        merged = batch.withColumn("level", F.lit(0))
+        for n, (_, level) in enumerate(self.levels, 1):
+            merged = merged.unionByName(level.withColumns({"level": F.lit(n), "known": F.lit(0).cast("byte")}))
+        alike, same = Window.partitionBy("lead"), Window.partitionBy("lead", "whole")
+        scanned = merged.withColumns({
+            "same": F.sum("times").over(same), "nth": F.row_number().over(same.orderBy("row", "place")),
+        }).withColumn("alike", F.sum("times").over(alike))
+        found = (F.col("alike") > 1) | (F.col("known") > 0)
         self.batches += 1
-        n, keep = self.batches, self.scratch.keep
-        newest = (1, f"suffixes{n}", keep(batch.sortWithinPartitions("lead"), f"suffixes{n}"))
-        merged = newest[2].withColumn("new", F.lit(True))
-        for _, _, level in self.levels:
-            merged = merged.unionByName(level.withColumn("new", F.lit(False)))
-        begun = keep(merged.groupBy("lead").count().where("count > 1").select("lead"), f"begun{n}")
-        alike = keep(merged.join(maybe_broadcast(begun, 32), "lead", "left_semi"), f"alike{n}")
-        self.levels.append(newest)
-        self._merge_levels() if more else self._drop(self.levels)
-
-        same = keep(alike.groupBy("lead", "whole").agg(
-            F.count("*").alias("times"), F.count_if(~F.col("new")).alias("known"),
-            F.min(F.struct("row", "place")).alias("first")), f"same{n}")
-        often = maybe_broadcast(same.where("times > 1").select("lead", "whole", "known"), 64)
-        # several in the levels: they were found when the last of them came
-        repeated = alike.join(often, ["lead", "whole"]).where("new or known = 1").select("row", "place")
-        forks = keep(same.groupBy("lead").count().where("count > 1").select("lead"), f"forks{n}")
-        edges = same.join(maybe_broadcast(forks, 32), "lead", "left_semi").select("first.row", "first.place")
-        return repeated, edges
-
-    def _merge_levels(self) -> None:
-        """Makes one level of the two newest while they have equal size."""
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (size, _, a), (_, _, b) = pair = self.levels[-2:]
-            name = f"level{self.batches}-{2 * size}"
-            merged = self.scratch.keep(a.unionByName(b).repartitionByRange("lead", "row").sortWithinPartitions("lead"), name)
-            self._drop(pair)
-            self.levels[-2:] = [(2 * size, name, merged)]
-
-    def _drop(self, levels: list[tuple[int, str, DataFrame]]) -> None:
-        for _, name, _ in levels:
-            self.scratch.drop(name)
+        scanned = self.scratch.keep(scanned if more else scanned.where(found), f"scan{self.batches}")
+        if more:
+            self._store(scanned)
+        open_edge = (F.col("alike") > F.col("same")) & ((F.col("same") == 1) | (F.col("nth") == 1))
+        settled = lambda what: F.col("known").bitwiseAND(F.lit(what).cast("byte")) > 0
+        return scanned.where(found).select(
+            "row", "place", F.when(F.col("known") > 0, settled(REPEATED)).otherwise(F.col("same") > 1).alias("repeated"),
+            F.when(F.col("known") > 0, settled(EDGE)).otherwise(open_edge).alias("edge"))
+
+    def _store(self, scanned: DataFrame) -> None:
+        """Keeps the batch as a level and merges levels while the two newest have equal size."""
+        scanned = scanned.where("known = 0")
+        size, taken = 1, [0]
+        while self.levels and self.levels[-1][0] == size:
+            taken.append(len(self.levels))
+            self.levels.pop()
+            size *= 2
+        # one entry stands for all with the same windows: the others are known to be repeated
+        entries = scanned.where(F.col("level").isin(taken)).groupBy("lead", "whole").agg(
+            F.min(F.struct("row", "place")).alias("first"), F.sum("times").alias("times"))
+        self.levels.append((size, entries.select("lead", "whole", "first.row", "first.place", "times")
+                            if len(taken) > 1 or self.levels else scanned.where("nth = 1").select(
+                                "lead", "whole", "row", "place", F.col("same").alias("times"))))
 
 
 def _ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -175,15 +221,21 @@ def _ranges(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _edge_windows(length: int):
+    """The windows of each text at its places; of equal ones in a task, one stands for all (``times``)."""
+
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        for row, text, places in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
+            first, n = _ranges(np.unique(places.values.to_numpy()))
+            starts = np.unique(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
+            yield window_hashes(text.as_py(), starts, length), np.full(len(starts), row.as_py(), np.int64), starts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, text, places in zip(batch.column(0), batch.column(1).cast(pa.binary()), batch.column(2)):
-                first, n = _ranges(np.unique(places.values.to_numpy()))
-                starts = np.unique(np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum()))
-                found = window_hashes(text.as_py(), starts, length)
+            for window, row, start in _held(found(batch)):
+                times, _ = settle(window, np.zeros(len(window), np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array([row.as_py()] * len(found), pa.int64()), pa.array(starts)],
-                    ["window", "row", "start"])
+                    [pa.array(scattered(window, times, row, start).view(np.int64)), pa.array(row), pa.array(start),
+                     pa.array(times)], ["window", "row", "start", "times"])
 
     return run
 
@@ -246,19 +298,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     levels, found = SuffixLevels(scratch), []
     for n in range(batches):
         part = source.where(F.pmod(F.xxhash64("row"), F.lit(batches)) == n).select("row", "text")
-        entries = part.mapInArrow(_index(length, spread), "lead bigint, whole bigint, row bigint, place bigint")
+        entries = part.mapInArrow(_index(length, spread), "lead bigint, whole bigint, row bigint, place bigint, times bigint, known tinyint")
         found.append(levels.add(entries, more=n + 1 < batches))
-    repeated, forks = (reduce(DataFrame.unionAll, part) for part in zip(*found))
+    matches = found[0]
+    for more in found[1:]:
+        matches = matches.unionAll(more)
 
     # the longest list belongs to the longest text: one place for several windows
     by_row = lambda df: df.groupBy("row").agg(F.collect_list("place").alias("places"))
-    edges = scratch.keep(by_row(forks), "edges")
+    edges = scratch.keep(by_row(matches.where("edge")), "edges")
     near = source.select("row", "text").join(_sized(edges), "row")
-    windows = scratch.keep(near.mapInArrow(_edge_windows(length), "window bigint, row bigint, start bigint"), "windows")
-    often = scratch.keep(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
-    single = windows.join(maybe_broadcast(often, 32), "window", "left_semi").select(
+    windows = near.mapInArrow(_edge_windows(length), "window bigint, row bigint, start bigint, times bigint")
+    together = F.sum("times").over(Window.partitionBy("window"))
+    single = windows.withColumn("together", together).where("times = 0 or together > 1").select(
         "row", (F.col("start") * 65536 + 1).alias("place"))
-    covered = by_row(repeated.unionAll(single))
+    covered = by_row(matches.where("repeated").select("row", "place").unionAll(single))
     covered = scratch.keep(covered.mapInArrow(_spans(length), "row bigint, places array<bigint>"), "covered")
     return source.join(_sized(covered), "row", "left").select("doc_id", "text", "places").mapInArrow(
         _cut(texts), OUT_DDL)

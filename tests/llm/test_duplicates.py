@@ -101,6 +101,15 @@ def test_repeated_passages(spark, batches):
         assert len(row["spans"]) == int((np.diff(np.r_[0, gone.astype(int)]) == 1).sum())
 
 
+def test_a_task_sends_few_entries_for_a_frequent_passage():
+    lead = np.array([7] * 1000 + [8] * 1000 + [9], np.uint64)
+    whole = np.r_[np.zeros(1000), np.arange(1000), 5].astype(np.uint64)
+    times, known = repeats.settle(lead, whole)
+    assert times.sum() == 1003 and [int((times[lead == x] > 0).sum()) for x in (7, 8, 9)] == [1, 2, 1]
+    assert Counter(known[lead == 7]) == {0: 1, repeats.REPEATED: 999}
+    assert Counter(known[lead == 8]) == {0: 2, repeats.EDGE: 998}
+
+
 def test_long_texts_are_cut_into_overlapping_parts(monkeypatch):
     text = prose(5, 900).encode()
     whole = {(int(a), int(n)) for _, first, count, *_ in repeats.suffixes([text], 60, 20) for a, n in zip(first, count)}
