@@ -190,8 +190,9 @@ def assign_zones(
     """
     index = index or build_zone_index(parts, cell)
     tagged = _with_cell(points, lat, lon, index.cell).join(index.index, ["_cx", "_cy"], "left")
-    winner = F.get(_holding(_quoted(lon), _quoted(lat)), 0)
-    return tagged.withColumn("_win", winner).select(
+    # a generator of one row: later filters on the zone cannot pass it and repeat the test
+    winner = F.explode_outer(F.slice(_holding(_quoted(lon), _quoted(lat)), 1, 1))
+    return tagged.select(*[F.col(c) for c in points.columns], winner.alias("_win")).select(
         *[F.col(c) for c in points.columns],
         F.col("_win.feature_no").alias("feature_no"),
         F.col("_win.qnr").alias("qnr"),

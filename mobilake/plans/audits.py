@@ -273,30 +273,27 @@ def provider_hourly_churn(lake_free_float: DataFrame) -> DataFrame:
     arrives at a snapshot if it is listed there but not in the provider's previous snapshot,
     and departs at a snapshot if it was listed in the previous one but not there. Both are
     counted per provider and rounded hour of the later snapshot; a provider's first snapshot
-    has no previous one and gives no row. The snapshot order is windowed per provider over
-    the snapshot list only; the vehicle rows meet through anti-joins on (provider, snapshot,
-    vehicle), which shuffle on keys that no provider can dominate.
+    has no previous one and gives no row. Snapshots are numbered per provider; a vehicle's
+    neighbouring numbers then show where it came and went, so the vehicle rows are shuffled once,
+    by (provider, vehicle), which no provider can dominate.
     """
-    v = lake_free_float.where(F.col("vehicle_id").isNotNull()).select("provider_id", "last_updated", "vehicle_id").distinct()
-    snaps = v.select("provider_id", "last_updated").distinct()
-    order = Window.partitionBy("provider_id").orderBy("last_updated")
-    pairs = snaps.select(
-        "provider_id", F.col("last_updated").alias("_t"), F.lag("last_updated").over(order).alias("_prev")
-    ).where(F.col("_prev").isNotNull())
-    pairs = maybe_broadcast(pairs, 64)
-    later = v.join(pairs.withColumnRenamed("_t", "last_updated"), ["provider_id", "last_updated"])
-    earlier = v.withColumnRenamed("last_updated", "_prev").join(pairs, ["provider_id", "_prev"])
-    arrivals = later.join(
-        v.withColumnRenamed("last_updated", "_prev"), ["provider_id", "_prev", "vehicle_id"], "left_anti"
-    ).select("provider_id", F.col("last_updated").alias("_t"), F.lit(1).alias("_a"), F.lit(0).alias("_d"))
-    departures = earlier.join(
-        v.withColumnRenamed("last_updated", "_t"), ["provider_id", "_t", "vehicle_id"], "left_anti"
-    ).select("provider_id", "_t", F.lit(0).alias("_a"), F.lit(1).alias("_d"))
-    moves = arrivals.unionByName(departures).groupBy("provider_id", "_t").agg(
-        F.sum("_a").alias("_a"), F.sum("_d").alias("_d")
-    )
-    per_snapshot = pairs.join(moves, ["provider_id", "_t"], "left").select(
-        "provider_id", nearest_hour("_t").alias("nearest_hour"),
+    v = lake_free_float.where(F.col("vehicle_id").isNotNull()).select("provider_id", "last_updated", "vehicle_id")
+    provider = Window.partitionBy("provider_id")
+    order = provider.orderBy("last_updated")
+    snaps = v.select("provider_id", "last_updated").distinct().select(
+        "provider_id", "last_updated", F.row_number().over(order).alias("_n"), F.count(F.lit(1)).over(provider).alias("_last"))
+    vehicle = Window.partitionBy("provider_id", "vehicle_id").orderBy("_n")
+    seen = v.join(maybe_broadcast(snaps, 64), ["provider_id", "last_updated"]).select(
+        "provider_id", "_n", "_last", F.lag("_n", 1, -1).over(vehicle).alias("_before"),
+        F.lead("_n").over(vehicle).alias("_after"))
+    came = (F.col("_n") > 1) & (F.col("_before") < F.col("_n") - 1)
+    left = (F.col("_n") < F.col("_last")) & (F.col("_after").isNull() | (F.col("_after") > F.col("_n") + 1))
+    move = lambda n, a, d: F.struct(n.alias("_n"), F.lit(a).alias("_a"), F.lit(d).alias("_d"))
+    moves = seen.select("provider_id", F.inline(F.array_compact(F.array(
+        F.when(came, move(F.col("_n"), 1, 0)), F.when(left, move(F.col("_n") + 1, 0, 1)))))
+    ).groupBy("provider_id", "_n").agg(F.sum("_a").alias("_a"), F.sum("_d").alias("_d"))
+    per_snapshot = snaps.where("_n > 1").join(moves, ["provider_id", "_n"], "left").select(
+        "provider_id", nearest_hour("last_updated").alias("nearest_hour"),
         F.coalesce("_a", F.lit(0)).alias("_a"), F.coalesce("_d", F.lit(0)).alias("_d"),
     )
     return per_snapshot.groupBy("provider_id", "nearest_hour").agg(
