@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mobilake import config, schemas
 from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, nearest_hour
 from mobilake.functions.geo import geometry_to_geojson
-from mobilake.operators.relational import preview
+from mobilake.operators.relational import is_false, is_true, preview
 from mobilake.operators.serial import landing_positions
 from mobilake.operators.spatial import match_all_zones, zone_parts
 from mobilake.plans import audits, lake, loads, quality, warehouse
@@ -663,9 +663,12 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str =
     stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "vehicle_status"), schemas.VEHICLE_STATUS)
     rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
     out, ckpt = _stream_dirs(spark, "stream_hourly_availability")
-    return hourly.run_windows(spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).free_float_loc(),
-                              hourly.free_float_counts,
-                              hourly.FREE_FLOAT_COUNTS, out, ckpt, delay)
+    windows = hourly.run_windows(
+        spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).free_float_loc(),
+        hourly.free_float_counts, hourly.FREE_FLOAT_COUNTS, out, ckpt, delay)
+    received = lake.lake_free_float_loc(landed.vehicle_status, landed.provider_docs, landed.zone_features,
+                                        keep=["received_at"]).where(is_false("is_disabled"))
+    return hourly.with_on_time_row(windows, hourly.on_time_groups(received, ["provider_id", "qnr"], delay))
 
 
 def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
@@ -675,6 +678,9 @@ def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "
                                   schemas.STATION_STATUS_DOCS)
     rows = lake.lake_station_status(stream, landed.provider_docs, landed.station_info)
     out, ckpt = _stream_dirs(spark, "stream_station_hourly_sum")
-    return hourly.run_windows(spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).station_status(),
-                              hourly.station_sums,
-                              hourly.STATION_SUMS, out, ckpt, delay)
+    windows = hourly.run_windows(
+        spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).station_status(),
+        hourly.station_sums, hourly.STATION_SUMS, out, ckpt, delay)
+    received = lake.lake_station_status(landed.station_status_docs, landed.provider_docs, landed.station_info,
+                                        keep=["received_at"]).where(is_true("is_renting"))
+    return hourly.with_on_time_row(windows, hourly.on_time_groups(received, ["station_id"], delay))

@@ -122,10 +122,12 @@ def lake_free_float_loc(
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LOCAL_OFFSET_HOURS,
     lookups: Lookups | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Allow-listed free-floating vehicles inside the box, tagged with their quarter.
 
     Rows whose winning quarter is missing or unnamed are dropped; repeated records stay.
+    ``keep`` names further columns of the feed to carry.
     """
     lk = _lookups(lookups, provider_docs, None, zone_features)
     kept = vehicles.where(is_in("provider_id", providers) & box_bounds("lat", "lon", box))
@@ -141,6 +143,7 @@ def lake_free_float_loc(
         epoch_to_local("last_updated", offset_hours).alias("last_updated"),
         "qname",
         "qnr",
+        *keep,
     )
 
 
@@ -212,8 +215,9 @@ def lake_station_status(
     box: BoundingBox = config.CITY_BOX,
     offset_hours: int = config.LOCAL_OFFSET_HOURS,
     lookups: Lookups | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Statuses of docked stations of the given types inside the box."""
+    """Statuses of docked stations of the given types inside the box; ``keep`` names further page columns to carry."""
     joined = station_records_enriched(pages, provider_docs, station_info, types, box, lookups)
     return joined.select(
         "station_id",
@@ -222,6 +226,7 @@ def lake_station_status(
         "is_returning",
         F.col("num_bikes_available").alias("number_vehicles_available"),
         epoch_to_local("last_updated", offset_hours).alias("last_updated"),
+        *keep,
     )
 
 

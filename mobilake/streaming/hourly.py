@@ -12,7 +12,8 @@ every window boundary on the local hour whatever the session time zone.
 
 A bounded run (``finish=True``) ends with a drain: the windows still open when the input is
 exhausted are aggregated from the same input in batch and stored next to the emitted ones,
-so the result holds every window exactly once.
+so the result holds every window exactly once. How late a record is depends on when it was
+received, not on its micro-batch: windows that only late records fall into are left out.
 """
 
 from __future__ import annotations
@@ -20,9 +21,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mobilake import schemas
 from mobilake.functions.temporal import EPOCH_NTZ
@@ -70,6 +73,34 @@ def station_sums(rows: DataFrame, delay: str | None) -> DataFrame:
                       F.col("_w.end").alias("_window_end"))
 
 
+def on_time_groups(rows: DataFrame, keys: list[str], delay: str) -> DataFrame:
+    """Distinct (nearest_hour, *keys) that have an on-time row.
+
+    A row is on time if its event is at most ``delay`` older than the latest event received
+    strictly before it (``received_at``), however the input is split into files or micro-batches.
+    The running maximum is taken within each hour of receipt and carried on from hour to hour,
+    so only one row per hour meets in one task.
+    """
+    rows = rows.withColumn("_event", event_time("last_updated"))
+    groups = rows.groupBy(*keys, hourly_window().alias("_w"), "received_at").agg(F.max("_event").alias("_event"))
+    received = groups.groupBy("received_at").agg(F.max("_event").alias("_high")).withColumn(
+        "_hour", F.date_trunc("hour", "received_at"))
+    earlier = lambda window: F.max("_high").over(window.rowsBetween(Window.unboundedPreceding, -1))
+    hours = received.groupBy("_hour").agg(F.max("_high").alias("_high")).select(
+        "_hour", earlier(Window.orderBy("_hour")).alias("_carried"))
+    marks = received.withColumn("_inside", earlier(Window.partitionBy("_hour").orderBy("received_at"))).join(
+        hours, "_hour").select("received_at", F.greatest("_carried", "_inside").alias("_mark"))
+    on_time = F.col("_mark").isNull() | (F.col("_event") >= F.col("_mark") - F.expr(f"INTERVAL '{delay}'"))
+    return groups.join(marks, "received_at", "left").where(on_time).select(
+        window_label(F.col("_w.start")).alias("nearest_hour"), *keys).distinct()
+
+
+def with_on_time_row(windows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The windows found among ``groups``; null keys are equal."""
+    same = [windows[c].eqNullSafe(groups[c]) for c in groups.columns]
+    return windows.join(groups, reduce(Column.__and__, same), "left_semi")
+
+
 def run_windows(
     spark: SparkSession,
     stream_rows: DataFrame,

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import compare
@@ -79,3 +81,34 @@ def test_hourly_stream_counts_lie_between_on_time_and_all_rows(spark, sample, sc
     # late rows are few: nearly every group survives
     assert len(got_map) >= 0.9 * len(exact_map)
     assert got.where(F.col("count").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("vehicles", [True, False])
+def test_windowed_streams_return_the_groups_with_an_on_time_row(spark, sample, vehicles):
+    """The input arrives as one micro-batch, so lateness can only follow the time of receipt."""
+    landed = Landed(spark, sample)
+    if vehicles:
+        rows = lake.lake_free_float_loc(landed.vehicle_status, landed.provider_docs, landed.zone_features, keep=["received_at"])
+        rows = rows.where("not is_disabled").selectExpr("received_at", "last_updated", "provider_id", "qnr", "1 as n")
+        got = jobs.stream_hourly_availability(spark, sample).select("provider_id", "qnr", "nearest_hour", "count")
+    else:
+        rows = lake.lake_station_status(landed.station_status_docs, landed.provider_docs, landed.station_info, keep=["received_at"])
+        rows = rows.where("is_renting").selectExpr(
+            "received_at", "last_updated", "station_id", "coalesce(number_vehicles_available, 0) as n")
+        got = jobs.stream_station_hourly_sum(spark, sample).select("station_id", "nearest_hour", "sum")
+    records = sorted((tuple(r) for r in rows.collect()), key=lambda r: r[0])
+    every, on_time, high, pending = {}, {}, dt.datetime.min, dt.datetime.min
+    for i, (received, event, *key, n) in enumerate(records):
+        if i and received > records[i - 1][0]:
+            high = pending
+        pending = max(pending, event)
+        half = event + dt.timedelta(minutes=30)
+        key = (*key, half.replace(minute=0, second=0, microsecond=0))
+        every.setdefault(key, []).append(n)
+        if high == dt.datetime.min or event >= high - dt.timedelta(hours=2):
+            on_time.setdefault(key, []).append(n)
+    found = {tuple(r)[:-1]: r[-1] or 0 for r in got.collect()}
+    assert set(found) == set(on_time)
+    for key, value in found.items():
+        bounds = sorted([sum(on_time[key]), sum(every[key])])
+        assert bounds[0] <= value <= bounds[1]
