@@ -39,3 +39,9 @@ def test_vehicle_table_is_not_shuffled_before_aggregation(spark, sample):
     # the only exchange on the vehicle path is the partial-aggregate shuffle of the hourly counts
     assert "BroadcastHashJoin" in plan
     assert plan.count("HashAggregate") >= 2
+
+
+def test_each_point_is_tested_against_its_zones_once(spark, sample):
+    """A filter on the zone found must not repeat the test below it."""
+    plan = _plan(jobs.Lake(spark, sample).free_float_loc())
+    assert plan.count("filter(_cands") == 1
