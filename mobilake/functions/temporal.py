@@ -94,3 +94,9 @@ def as_date(value: dt.date | str | None) -> dt.date | None:
     if value is None or isinstance(value, dt.date):
         return value
     return dt.date.fromisoformat(value)
+
+
+def minutes_of_day(clock: str) -> int:
+    """Minutes after midnight of a time written as HH:MM."""
+    t = dt.time.fromisoformat(clock)
+    return t.hour * 60 + t.minute

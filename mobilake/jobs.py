@@ -9,18 +9,20 @@ feed, so a job loads the last complete day before it, as the daily load does eac
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilake import config, schemas
-from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, nearest_hour
+from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, minutes_of_day, nearest_hour
 from mobilake.functions.geo import geometry_to_geojson
 from mobilake.operators.relational import is_false, is_true, preview
 from mobilake.operators.serial import landing_positions
 from mobilake.operators.spatial import match_all_zones, zone_parts
-from mobilake.plans import audits, lake, loads, quality, warehouse
+from mobilake.plans import audits, forecast, histories, lake, loads, nearby, quality, warehouse
 from mobilake.sources import committed, feeds
+from mobilake.sources.scratch import Scratch
 from mobilake.sources.sinks import new_run_dir
 from mobilake.sources.tables import Landed
 from mobilake.streaming import hourly, ingest
@@ -62,16 +64,16 @@ class Lake:
     def pages(self) -> DataFrame:
         return self._epoch_filter(self.landed.station_status_docs, "last_updated")
 
-    def free_float_loc(self) -> DataFrame:
+    def free_float_loc(self, **options) -> DataFrame:
         return lake.lake_free_float_loc(
             self.vehicles, self.landed.provider_docs, self.landed.zone_features, offset_hours=self.offset_hours,
-            lookups=self.lookups,
+            lookups=self.lookups, **options,
         )
 
-    def station_status(self) -> DataFrame:
+    def station_status(self, **options) -> DataFrame:
         return lake.lake_station_status(
             self.pages, self.landed.provider_docs, self.landed.station_info, offset_hours=self.offset_hours,
-            lookups=self.lookups,
+            lookups=self.lookups, **options,
         )
 
     def station_loc(self) -> DataFrame:
@@ -182,15 +184,18 @@ def _replace(rows: DataFrame, table: str, ddl: str) -> DataFrame:
     return committed.read_batches(rows.sparkSession, table, ddl, [version])
 
 
-def lake_free_float_loc(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Allow-listed free-floating vehicles in the box, tagged with their quarter, appended to the lake."""
-    rows = Lake(spark, data_dir).free_float_loc()
+def lake_free_float_loc(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
+                        providers: Sequence[str] = config.FREE_FLOAT_PROVIDERS,
+                        offset_hours: int = config.LOCAL_OFFSET_HOURS) -> DataFrame:
+    """Vehicles of the listed free-floating providers in the box, tagged with their quarter, appended to the lake."""
+    rows = Lake(spark, data_dir, offset_hours=offset_hours).free_float_loc(providers=providers)
     return _append(rows, _lake_table(spark, lake_dir, "free_floating_systems_loc"), schemas.LAKE_FREE_FLOAT_LOC)
 
 
-def lake_station_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def lake_station_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None,
+                        offset_hours: int = config.LOCAL_OFFSET_HOURS) -> DataFrame:
     """Statuses of bike stations in the box, appended to the lake."""
-    rows = Lake(spark, data_dir).station_status()
+    rows = Lake(spark, data_dir, offset_hours=offset_hours).station_status()
     return _append(rows, _lake_table(spark, lake_dir, "station_status"), schemas.LAKE_STATION_STATUS)
 
 
@@ -206,7 +211,8 @@ def lake_providers(spark: SparkSession, data_dir: str, lake_dir: str | None = No
     return _append(rows, _lake_table(spark, lake_dir, "providers"), schemas.LAKE_PROVIDERS)
 
 
-def lake_weather(spark: SparkSession, data_dir: str, start: int | None = None, lake_dir: str | None = None) -> DataFrame:
+def lake_weather(spark: SparkSession, data_dir: str, start: int | None = None, lake_dir: str | None = None,
+                 offset_hours: int = config.LOCAL_OFFSET_HOURS) -> DataFrame:
     """One keyed reading per weather document, appended to the lake.
 
     Ids continue after the largest id already stored in the lake table (or after ``start``).
@@ -214,7 +220,7 @@ def lake_weather(spark: SparkSession, data_dir: str, start: int | None = None, l
     table = _lake_table(spark, lake_dir, "weather")
     if start is None:
         start = committed.read_batches(spark, table, schemas.LAKE_WEATHER).agg(F.max("id")).first()[0] or 0
-    rows = lake.lake_weather(Landed(spark, data_dir).weather_docs, start=start)
+    rows = lake.lake_weather(Landed(spark, data_dir).weather_docs, start=start, offset_hours=offset_hours)
     return _append(rows, table, schemas.LAKE_WEATHER)
 
 
@@ -514,14 +520,54 @@ def weather_hour_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.weather_hour_reading(Lake(spark, data_dir).readings())
 
 
-def late_rows_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicle records per day that landed after the day's load."""
-    return audits.late_rows_after_load(Landed(spark, data_dir).vehicle_status)
+def late_rows_after_load(spark: SparkSession, data_dir: str, offset_hours: int = config.LOCAL_OFFSET_HOURS,
+                         load_time: str = "01:00") -> DataFrame:
+    """Vehicle records per day that landed after the day's load, which runs the next day at ``load_time``."""
+    return audits.late_rows_after_load(Landed(spark, data_dir).vehicle_status, offset_hours, minutes_of_day(load_time))
 
 
-def local_hour_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_hour_buckets(spark: SparkSession, data_dir: str, offset_hours: int = config.LOCAL_OFFSET_HOURS) -> DataFrame:
     """Snapshot epochs with local time, rounded hour and load day."""
-    return audits.local_hour_buckets(Landed(spark, data_dir).vehicle_status)
+    return audits.local_hour_buckets(Landed(spark, data_dir).vehicle_status, offset_hours)
+
+
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station dimension with validity periods: each station's values and from when to when they held."""
+    landed = Landed(spark, data_dir)
+    return histories.station_history(landed.station_info, landed.zone_features)
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a station had no vehicle to rent."""
+    return histories.station_outages(Lake(spark, data_dir).station_status())
+
+
+def quarter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily flows of free-floating vehicles between quarters."""
+    return histories.quarter_flows(Lake(spark, data_dir).free_float_loc())
+
+
+def vehicles_near_stations(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
+    """What a person at a station can rent each hour: docked vehicles and free-floating ones within reach."""
+    lk = Lake(spark, data_dir)
+    sums = warehouse.station_hourly_sum(lk.station_status(), None)
+    return nearby.vehicles_near_stations(sums, lk.station_loc(), lk.free_float_loc(), radius_m)
+
+
+def parking_hotspots(spark: SparkSession, data_dir: str, min_ratio: float = 2) -> DataFrame:
+    """Connected areas where free-floating vehicles pile up."""
+    return nearby.parking_hotspots(Lake(spark, data_dir).free_float_loc(), min_ratio)
+
+
+def availability_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual vehicles per quarter and hour of the last seven days."""
+    lk = Lake(spark, data_dir)
+    rollup = warehouse.station_zone_rollup(warehouse.station_hourly_sum(lk.station_status(), None),
+                                           warehouse.station_lookup(lk.station_loc(), lk.providers()))
+    counts = forecast.quarter_hours(warehouse.free_float_hourly_count(lk.free_float_loc(), None), rollup)
+    counts = Scratch(spark, "availability_forecast").keep(counts, "counts")
+    readings = lk.readings().select("weather_id", "main", nearest_hour("time_request").alias("nearest_hour"))
+    return forecast.availability_forecast(counts, readings)
 
 
 # ---- writing jobs -------------------------------------------------------------------------
@@ -540,14 +586,20 @@ def _days_in_data(spark: SparkSession, data_dir: str, offset_hours: int = config
 
 
 def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date,
-                    shared: Lake | None = None) -> tuple:
+                    shared: Lake | None = None, lake_dir: str | None = None, load_minutes: int | None = None) -> tuple:
     """Fact, weather and time rows of the days ``first..last``, each with ``load_date``.
 
     ``shared`` reuses the landed reads and measured lookups of another run over the same folder.
+    With ``lake_dir`` vehicle and station rows come from the stored lake; ``load_minutes`` then
+    leaves out what landed later than that many minutes into the next day.
     """
     lk = Lake(spark, data_dir, first, last_day=last, shared=shared)
     in_range = F.col("load_date").between(F.lit(first), F.lit(last))
-    fact = warehouse.fact_availability(lk.free_float_loc(), lk.station_status(), lk.station_loc(), lk.providers(),
+    if lake_dir is None:
+        vehicles, status = lk.free_float_loc(), lk.station_status()
+    else:
+        vehicles, status = loads.read_lake_days(spark, lake_dir, loads.day_range(first, last), load_minutes)
+    fact = warehouse.fact_availability(vehicles, status, lk.station_loc(), lk.providers(),
                                        lk.weather(), lk.weather_info(), None)
     fact = fact.withColumn("load_date", F.to_date("nearest_hour")).where(in_range)
     weather = warehouse.weather_of_day(lk.weather(), lk.weather_info(), None).withColumn(
@@ -557,15 +609,45 @@ def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt
     return fact, weather, time
 
 
-def load_warehouse_day(spark: SparkSession, data_dir: str, run_date=None, warehouse_dir: str | None = None) -> DataFrame:
+def fill_day_lake(spark: SparkSession, data_dir: str, lake_dir: str) -> list[dt.date]:
+    """Writes the lake vehicle and status rows, with their landing time, divided by load day; returns the days.
+
+    A rerun replaces every day it writes.
+    """
+    first, last = _days_in_data(spark, data_dir)
+    days = loads.day_range(first, last) if first is not None else []
+    lk = Lake(spark, data_dir)
+    loads.write_lake_days(lk.free_float_loc(keep=["received_at"]), lk.station_status(keep=["received_at"]), lake_dir, days)
+    return days
+
+
+def daily_loads_replay(spark: SparkSession, data_dir: str, load_time: str = "01:00", lake_dir: str | None = None,
+                       warehouse_dir: str | None = None) -> DataFrame:
+    """Fills the lake, then loads every warehouse day from it as the daily loads would have done.
+
+    The load of a day runs the next day at ``load_time`` and sees only rows that had landed by
+    then. Every row knows its own day, so all days are made in one pass. Returns the stored facts.
+    """
+    stored, wh = lake_dir or new_run_dir(spark, "day_lake"), warehouse_dir or new_run_dir(spark, "warehouse")
+    days = fill_day_lake(spark, data_dir, stored)
+    if days:
+        rows = _warehouse_rows(spark, data_dir, days[0], days[-1], lake_dir=stored, load_minutes=minutes_of_day(load_time))
+        loads.write_warehouse_days(*rows, wh, days)
+    return loads.read_warehouse(spark, wh, loads.FACT_TABLE)
+
+
+def load_warehouse_day(spark: SparkSession, data_dir: str, run_date=None, warehouse_dir: str | None = None,
+                       lake_dir: str | None = None) -> DataFrame:
     """Loads the day before ``run_date`` into the warehouse; a rerun replaces that day.
 
     Returns the fact rows stored for the day. Without ``warehouse_dir`` the tables are kept
-    in a fresh folder under the session's checkpoint location.
+    in a fresh folder under the session's checkpoint location. With ``lake_dir``, a lake that
+    :func:`fill_day_lake` wrote, vehicle and station rows come from that day's part of the lake
+    instead of the feeds.
     """
     day = warehouse.previous_day(_run_date(spark, data_dir, run_date))
     wh = warehouse_dir or new_run_dir(spark, "warehouse")
-    fact, weather, time = _warehouse_rows(spark, data_dir, day, day)
+    fact, weather, time = _warehouse_rows(spark, data_dir, day, day, lake_dir=lake_dir)
     loads.write_warehouse_days(fact, weather, time, wh, [day])
     return loads.read_warehouse(spark, wh, loads.FACT_TABLE, [day])
 

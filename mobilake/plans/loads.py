@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake import schemas
+from mobilake import config, schemas
+from mobilake.functions.temporal import instant_to_local, nearest_hour
 from mobilake.plans.lake import station_loc_rows
 from mobilake.sources import committed
 
@@ -42,6 +43,30 @@ def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str, days: li
     return committed.read_days(spark, warehouse_tables(warehouse_dir)[table], ddl, days)
 
 
+# ---- lake rows by load day ----------------------------------------------------------------------
+
+LANDED_AT = ", landed TIMESTAMP_NTZ"
+DAY_LAKE = {"vehicles": schemas.LAKE_FREE_FLOAT_LOC + LANDED_AT, "station_status": schemas.LAKE_STATION_STATUS + LANDED_AT}
+
+
+def write_lake_days(vehicles: DataFrame, status: DataFrame, lake_dir: str, days: list[dt.date]) -> None:
+    """Commits lake rows, which carry ``received_at``, as new versions of their days; other days are left alone."""
+    for (name, ddl), rows in zip(DAY_LAKE.items(), (vehicles, status)):
+        dated = rows.withColumn("landed", instant_to_local("received_at", config.LOCAL_OFFSET_HOURS)).withColumn(
+            "load_date", F.to_date(nearest_hour("last_updated")))
+        committed.write_days(dated, os.path.join(lake_dir, name), ddl, days)
+
+
+def read_lake_days(spark: SparkSession, lake_dir: str, days: list[dt.date],
+                   load_minutes: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Lake vehicle and status rows of ``days``; with ``load_minutes`` only those that had landed that long after the day."""
+    tables = [committed.read_days(spark, os.path.join(lake_dir, name), ddl, days) for name, ddl in DAY_LAKE.items()]
+    if load_minutes is not None:
+        load_at = F.timestamp_add("MINUTE", F.lit(load_minutes), F.date_add("load_date", 1).cast("timestamp_ntz"))
+        tables = [t.where(F.col("landed") < load_at) for t in tables]
+    return tables[0].drop("landed", "load_date"), tables[1].drop("landed", "load_date")
+
+
 def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 

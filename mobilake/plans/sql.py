@@ -723,3 +723,102 @@ ranked AS (
 SELECT nearest_hour, weather_id, dt, CAST(dist AS BIGINT) AS seconds_from_hour, n_readings
 FROM ranked WHERE rn = 1
 """
+
+STATION_HISTORY_SQL = f"""
+WITH {ZONE_CTE},
+snaps AS (
+  SELECT t, row_number() OVER (ORDER BY t) AS n, lead(t) OVER (ORDER BY t) AS next
+  FROM (SELECT DISTINCT last_updated AS t FROM station_info)
+),
+listed AS (
+  SELECT DISTINCT i.station_id, i.name, i.provider_id, i.lat, i.lon, s.t, s.n, s.next
+  FROM station_info i JOIN snaps s ON s.t = i.last_updated
+),
+marked AS (
+  SELECT a.*, b.station_id IS NULL AS starts
+  FROM listed a LEFT JOIN listed b ON b.n = a.n - 1 AND b.station_id = a.station_id AND b.name = a.name
+    AND b.provider_id IS NOT DISTINCT FROM a.provider_id AND b.lat = a.lat AND b.lon = a.lon
+),
+runs AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY station_id ORDER BY n) AS run FROM marked
+),
+{zone_tests('station_info')}
+SELECT r.station_id, any_value(r.name), any_value(r.provider_id), any_value(r.lat), any_value(r.lon),
+       any_value(CAST(z.qnr AS INT)) AS qnr, any_value(z.qname) AS qname, {local('min(r.t)')} AS valid_from,
+       {local('arg_max_null(r.next, r.n)')} AS valid_to
+FROM runs r LEFT JOIN zwin w ON w.lat = r.lat AND w.lon = r.lon LEFT JOIN zfeat z ON z.feature_no = w.feature_no
+GROUP BY r.station_id, r.run
+"""
+
+STATION_OUTAGES_SQL = f"""
+WITH {PROVIDERS_CTE}, {LAKE_STATION_STATUS_CTE},
+polls AS (
+  SELECT station_id, last_updated AS t, bool_or(is_renting AND number_vehicles_available > 0) AS offers
+  FROM lss WHERE is_renting IS NOT NULL AND number_vehicles_available IS NOT NULL GROUP BY ALL
+),
+runs AS (SELECT *, sum(offers::INT) OVER (PARTITION BY station_id ORDER BY t) AS run FROM polls),
+outages AS (SELECT station_id, run, min(t) AS started, count(*) AS n_polls FROM runs WHERE NOT offers GROUP BY ALL)
+SELECT o.station_id, o.started, n.t AS ended, o.n_polls
+FROM outages o LEFT JOIN runs n ON n.station_id = o.station_id AND n.run = o.run + 1 AND n.offers
+"""
+
+QUARTER_FLOWS_SQL = f"""
+WITH {PROVIDERS_CTE}, {ZONE_CTE}, {LAKE_FREE_FLOAT_CTE},
+seen AS (
+  SELECT DISTINCT ON (provider_id, vehicle_id, last_updated) provider_id, vehicle_id, last_updated, qnr
+  FROM lff WHERE vehicle_id IS NOT NULL ORDER BY provider_id, vehicle_id, last_updated, lat, lon
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY provider_id, vehicle_id ORDER BY last_updated) AS n FROM seen)
+SELECT CAST(b.last_updated AS DATE) AS day, a.qnr AS from_qnr, b.qnr AS to_qnr, count(*) AS n_moves,
+       count(DISTINCT (b.provider_id, b.vehicle_id)) AS n_vehicles
+FROM numbered a JOIN numbered b ON b.provider_id = a.provider_id AND b.vehicle_id = a.vehicle_id AND b.n = a.n + 1
+WHERE a.qnr IS DISTINCT FROM b.qnr GROUP BY ALL
+"""
+
+VEHICLES_NEAR_STATIONS_SQL = _fact_ctes(ALL_DAYS) + f""",
+places AS (SELECT station_id, min((lat, lon)) AS p FROM lsl GROUP BY ALL),
+free AS (
+  SELECT DISTINCT provider_id, vehicle_id, lat, lon, {nearest('last_updated')} AS nearest_hour
+  FROM lff WHERE is_disabled = false AND vehicle_id IS NOT NULL
+),
+spots AS (SELECT DISTINCT lat, lon FROM free),
+near AS (
+  SELECT s.station_id, f.lat, f.lon, 2 * 6371000 * asin(sqrt(
+    pow(cos(radians(f.lat)) * cos(radians(f.lon)) - cos(radians(s.p[1])) * cos(radians(s.p[2])), 2)
+    + pow(cos(radians(f.lat)) * sin(radians(f.lon)) - cos(radians(s.p[1])) * sin(radians(s.p[2])), 2)
+    + pow(sin(radians(f.lat)) - sin(radians(s.p[1])), 2)) / 2) AS m
+  FROM places s JOIN spots f ON abs(f.lat - s.p[1]) < 0.005
+),
+found AS (
+  SELECT n.station_id, f.nearest_hour, count(DISTINCT (f.provider_id, f.vehicle_id)) AS n, min(n.m) AS m
+  FROM near n JOIN free f ON f.lat = n.lat AND f.lon = n.lon WHERE n.m <= 500 GROUP BY ALL
+)
+SELECT h.station_id, h.nearest_hour, h.sum AS n_docked, COALESCE(f.n, 0) AS n_free_float, f.m AS nearest_m
+FROM shs h JOIN places p ON p.station_id = h.station_id
+LEFT JOIN found f ON f.station_id = h.station_id AND f.nearest_hour = h.nearest_hour
+"""
+
+PARKING_HOTSPOTS_SQL = f"""
+WITH RECURSIVE {PROVIDERS_CTE}, {ZONE_CTE}, {LAKE_FREE_FLOAT_CTE},
+placed AS MATERIALIZED (SELECT *, CAST(floor(lat * 1000) AS INT) AS y, CAST(floor(lon * 1000) AS INT) AS x FROM lff),
+cells AS MATERIALIZED (SELECT y, x, count(*) AS n FROM placed GROUP BY ALL),
+dense AS MATERIALIZED (SELECT y, x FROM cells WHERE n >= 2 * (SELECT avg(n) FROM cells)),
+reach AS (
+  SELECT y, x, y AS ry, x AS rx FROM dense
+  UNION
+  SELECT r.y, r.x, d.y, d.x FROM reach r JOIN dense d ON d.y BETWEEN r.ry - 1 AND r.ry + 1 AND d.x BETWEEN r.rx - 1 AND r.rx + 1
+),
+areas AS (SELECT ry AS y, rx AS x, min((y, x)) AS area FROM reach GROUP BY ALL)
+SELECT a.area[1] AS cell_lat, a.area[2] AS cell_lon, count(DISTINCT (a.y, a.x)) AS n_cells, count(*) AS n_rows,
+       count(DISTINCT CASE WHEN p.vehicle_id IS NOT NULL THEN (p.provider_id, p.vehicle_id) END) AS n_vehicles,
+       avg(p.lat) AS lat, avg(p.lon) AS lon
+FROM areas a JOIN placed p ON p.y = a.y AND p.x = a.x GROUP BY a.area
+"""
+
+# what had landed, on the local clock, when the load of the record's day ran
+_IN_TIME = (f"timezone('UTC', received_at) + INTERVAL 1 HOUR < "
+            f"CAST(CAST({nearest(local('last_updated'))} AS DATE) + 1 AS TIMESTAMP) + INTERVAL 1 HOUR")
+
+DAILY_LOADS_REPLAY_SQL = WAREHOUSE_BACKFILL_SQL.replace(
+    "FROM vehicle_status WHERE", f"FROM vehicle_status WHERE {_IN_TIME} AND"
+).replace("FROM station_status_docs d,", f"FROM (SELECT * FROM station_status_docs WHERE {_IN_TIME}) d,")
