@@ -695,48 +695,54 @@ STATION_TABLE = schemas.LAKE_STATION_LOC + ", removed BOOLEAN"
 
 
 def station_loc_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """The lake station table after upserting every station information snapshot by station_id.
+    """The lake station table after upserting the landed station information snapshots by station_id.
 
-    All snapshots are merged in one pass (equal to merging them one by one in time order,
-    see :func:`mobilake.plans.loads.merge_station_snapshot`); the table is stored in one commit.
+    Snapshots that an earlier run over ``lake_dir`` merged are left out; their stations stay as
+    stored, also when the snapshots are no longer landed. Rows are judged against the provider
+    list and quarters of the run that merges them.
     """
     landed = Landed(spark, data_dir)
-    info = landed.station_info
-    latest = info.agg(F.max("last_updated").alias("t")).first()["t"]
-    state = loads.station_state(info, landed.provider_docs, landed.zone_features)
-    rows = loads.station_table(state, latest if latest is not None else 0)
+    merged = loads.merge_new_snapshots(landed.station_info, landed.provider_docs, landed.zone_features,
+                                       _lake_table(spark, lake_dir, "station_state"))
+    latest = merged.agg(F.max("seen_time")).first()[0]
+    rows = loads.station_table(merged, latest if latest is not None else 0)
     return _replace(rows, _lake_table(spark, lake_dir, "station_loc_current"), STATION_TABLE)
 
 
 # ---- streams ------------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = new_run_dir(spark, name)
+# An ingest stream keeps its lake table and its progress under ``stream_dir``. Called again with
+# the same folder it continues with what has landed since; by default each call starts anew.
+
+def _stream_dirs(spark: SparkSession, name: str, stream_dir: str | None = None) -> tuple[str, str]:
+    run = stream_dir or new_run_dir(spark, name)
     return f"{run}/table", f"{run}/checkpoint"
 
 
-def stream_free_float_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_free_float_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                             stream_dir: str | None = None) -> DataFrame:
     """Streams the landed vehicle records into the lake vehicle table until all are consumed."""
     landed = Landed(spark, data_dir)
-    table, ckpt = _stream_dirs(spark, "stream_free_float")
+    table, ckpt = _stream_dirs(spark, "stream_free_float", stream_dir)
     return ingest.free_float_ingest(spark, ingest.landed_source(data_dir, "vehicle_status"), landed.provider_docs,
                                     landed.zone_features, table, ckpt, max_files_per_trigger)
 
 
-def stream_station_status_ingest(spark: SparkSession, data_dir: str,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_station_status_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                                 stream_dir: str | None = None) -> DataFrame:
     """Streams the landed station status pages into the lake status table."""
     landed = Landed(spark, data_dir)
-    table, ckpt = _stream_dirs(spark, "stream_station_status")
+    table, ckpt = _stream_dirs(spark, "stream_station_status", stream_dir)
     return ingest.station_status_ingest(spark, ingest.landed_source(data_dir, "station_status_docs"),
                                         landed.provider_docs, landed.station_info, table, ckpt, max_files_per_trigger)
 
 
-def stream_weather_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams the landed weather documents into keyed readings and condition rows."""
-    run = new_run_dir(spark, "stream_weather")
-    return ingest.weather_ingest(spark, ingest.landed_source(data_dir, "weather_docs"), f"{run}/readings",
-                                 f"{run}/conditions", f"{run}/checkpoint", max_files_per_trigger)
+def stream_weather_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
+                          stream_dir: str | None = None) -> DataFrame:
+    """Streams the landed weather documents into keyed readings and condition rows; ids continue across calls."""
+    table, ckpt = _stream_dirs(spark, "stream_weather", stream_dir)
+    return ingest.weather_ingest(spark, ingest.landed_source(data_dir, "weather_docs"), table, f"{table}_conditions",
+                                 ckpt, max_files_per_trigger)
 
 
 def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mobilake import config, schemas
 from mobilake.functions.temporal import instant_to_local, nearest_hour
+from mobilake.operators.relational import maybe_broadcast
 from mobilake.plans.lake import station_loc_rows
 from mobilake.sources import committed
 
@@ -141,6 +142,29 @@ def merge_station_snapshot(
     return seen.join(_latest_rows(rows), "station_id", "left")
 
 
+STATION_STATE = schemas.LAKE_STATION_LOC + ", row_time BIGINT, seen_time BIGINT"
+
+
+def merge_new_snapshots(station_info: DataFrame, provider_docs: DataFrame, zone_features: DataFrame,
+                        table: str) -> DataFrame:
+    """Merges the snapshots not merged before into the state stored in ``table``; returns the new state.
+
+    The times of merged snapshots are recorded after the state is stored, so a run that stops in
+    between merges them again, which changes nothing.
+    """
+    spark = station_info.sparkSession
+    times = f"{table}_snapshots"
+    known = committed.read_batches(spark, times, "last_updated BIGINT")
+    fresh = station_info.join(maybe_broadcast(known, 16), "last_updated", "left_anti")
+    stored = committed.read_batches(spark, table, STATION_STATE)
+    if fresh.isEmpty():
+        return stored
+    version = committed.append_batch(merge_station_snapshot(stored, fresh, provider_docs, zone_features), table,
+                                     STATION_STATE, note="merge", key="current")
+    committed.append_batch(fresh.select("last_updated").distinct(), times, "last_updated BIGINT", note="merge")
+    return committed.read_batches(spark, table, STATION_STATE, [version])
+
+
 def _latest_rows(rows: DataFrame) -> DataFrame:
     best = rows.groupBy("station_id").agg(
         F.max(F.struct("row_time", *[c for c in STATION_STATE_COLUMNS if c != "station_id"])).alias("_b")

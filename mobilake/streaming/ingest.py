@@ -20,12 +20,18 @@ from mobilake.plans import lake
 from mobilake.sources import committed
 
 
+#: Landed bytes a micro-batch takes unless it is bounded by files, so that a failure repeats no more than that.
+MAX_BYTES_PER_TRIGGER = 64 * 1024**3
+
+
 def landed_stream(spark: SparkSession, source: str, ddl: str, max_files_per_trigger: int | None = None,
                   with_position: bool = False) -> DataFrame:
     """A stream of the Parquet files landing at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(schemas.struct_type(ddl))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     df = reader.parquet(source)
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
@@ -86,10 +92,11 @@ def weather_ingest(spark: SparkSession, source: str, readings_table: str, condit
 
     def write(batch: DataFrame, batch_id: int) -> None:
         key = f"batch-{batch_id:012d}"
-        earlier = committed.read_batches(spark, readings_table, schemas.LAKE_WEATHER, before_key=key)
-        start = earlier.agg(F.max("id")).first()[0] or 0
+        # each commit notes the last id given so far, so no micro-batch reads the stored readings
+        last_id = F.expr("try_cast(note AS BIGINT)")
+        start = committed.commits(spark, readings_table).where(F.col("key") < key).agg(F.max(last_id)).first()[0] or 0
         committed.append_batch(lake.lake_weather(batch, start=start, offset_hours=offset_hours), readings_table,
-                               schemas.LAKE_WEATHER, note="stream", key=key)
+                               schemas.LAKE_WEATHER, note=str(start + batch.count()), key=key)
         committed.append_batch(lake.lake_weather_info(batch), conditions_table, schemas.LAKE_WEATHER_INFO,
                                note="stream", key=key)
 

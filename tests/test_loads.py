@@ -148,3 +148,17 @@ def test_lake_station_table_reload_replaces_it(spark, sf001, scratch):
     jobs.lake_station_loc(spark, sf001, lake_dir=scratch)
     stored = committed.read_batches(spark, os.path.join(scratch, "station_loc"), schemas.LAKE_STATION_LOC)
     assert _bag(stored) == once
+
+
+def test_station_upsert_keeps_stations_whose_snapshots_are_no_longer_landed(spark, sf001, scratch):
+    names = ("station_info", "provider_docs", "zone_features")
+    tables = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in names}
+    times = sorted(r.last_updated for r in tables["station_info"].select("last_updated").distinct().collect())
+    half = len(times) // 2
+    for i, landed in enumerate((times[half:], times[:half], times[-1:])):  # an older half lands late, then most files go
+        folder = os.path.join(scratch, str(i))
+        for n, df in tables.items():
+            rows = df.where(F.col("last_updated").isin(landed)) if n == "station_info" else df
+            rows.coalesce(1).write.parquet(os.path.join(folder, f"{n}.parquet"))
+        result = jobs.station_loc_merge(spark, folder, os.path.join(scratch, "lake"))
+    assert _bag(result) == _bag(jobs.station_loc_merge(spark, sf001))

@@ -112,3 +112,21 @@ def test_windowed_streams_return_the_groups_with_an_on_time_row(spark, sample, v
     for key, value in found.items():
         bounds = sorted([sum(on_time[key]), sum(every[key])])
         assert bounds[0] <= value <= bounds[1]
+
+
+def test_registered_streams_continue_where_they_stopped(spark, sample, scratch):
+    """Files that land between two calls are taken once; weather ids go on after the last one."""
+    folder = os.path.join(scratch, "landed")
+    for name in ("provider_docs", "station_info", "zone_features"):
+        _land(sample, name, os.path.join(folder, f"{name}.parquet"), parts=1)
+    streams = [("vehicle_status", jobs.stream_free_float_ingest, jobs.lake_free_float_loc),
+               ("station_status_docs", jobs.stream_station_status_ingest, jobs.lake_station_status),
+               ("weather_docs", jobs.stream_weather_ingest, jobs.lake_weather)]
+    for name, stream, batch in streams:
+        kept = os.path.join(scratch, name)
+        _land(sample, name, os.path.join(folder, f"{name}.parquet"), parts=4, last=2)
+        first = stream(spark, folder, stream_dir=kept).count()
+        _land(sample, name, os.path.join(folder, f"{name}.parquet"), parts=4, first=2)
+        both = compare.spark_rows(stream(spark, folder, stream_dir=kept))
+        assert 0 < first < sum(both.values())
+        assert both == compare.spark_rows(batch(spark, sample))
