@@ -445,12 +445,16 @@ def station_status_without_location(spark: SparkSession, data_dir: str) -> DataF
     return audits.station_status_without_location(landed.station_status_docs, landed.station_info)
 
 
-def vehicle_feed_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None) -> DataFrame:
-    """Counts of vehicle records per validation outcome; failing records go to a quarantine table."""
+def vehicle_feed_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None,
+                            checked_table: str | None = None) -> DataFrame:
+    """Counts of vehicle records per validation outcome; failing records go to a quarantine table.
+
+    ``checked_table`` keeps all records by outcome; its valid part feeds later steps.
+    """
     landed = Landed(spark, data_dir)
     tagged = quality.tag_vehicle_records(landed.vehicle_status, landed.provider_docs)
-    quality.quarantine(tagged, quarantine_table or new_run_dir(spark, "quarantine_vehicle_status"), schemas.VEHICLE_STATUS)
-    return quality.reason_counts(tagged)
+    return quality.check_feed(tagged, schemas.VEHICLE_STATUS, checked_table or new_run_dir(spark, "checked_vehicle_status"),
+                              quarantine_table or new_run_dir(spark, "quarantine_vehicle_status"))
 
 
 STATION_RECORD = (
@@ -459,12 +463,13 @@ STATION_RECORD = (
 )
 
 
-def station_status_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None) -> DataFrame:
-    """Counts of station status records per validation outcome; failing records go to a quarantine table."""
+def station_status_validation(spark: SparkSession, data_dir: str, quarantine_table: str | None = None,
+                              checked_table: str | None = None) -> DataFrame:
+    """Counts of station status records per validation outcome, stored like those of the vehicle feed."""
     landed = Landed(spark, data_dir)
     tagged = quality.tag_station_records(landed.station_status_docs, landed.station_info)
-    quality.quarantine(tagged, quarantine_table or new_run_dir(spark, "quarantine_station_status"), STATION_RECORD)
-    return quality.reason_counts(tagged)
+    return quality.check_feed(tagged, STATION_RECORD, checked_table or new_run_dir(spark, "checked_station_status"),
+                              quarantine_table or new_run_dir(spark, "quarantine_station_status"))
 
 
 def stale_vehicle_records(spark: SparkSession, data_dir: str, max_lag_seconds: float = 3600) -> DataFrame:

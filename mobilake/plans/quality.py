@@ -83,6 +83,14 @@ def quarantined_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason") != VALID)
 
 
-def quarantine(tagged: DataFrame, table: str, ddl: str) -> str:
-    """Appends the failing rows, with their reason, to a committed quarantine table."""
-    return committed.append_batch(quarantined_rows(tagged), table, ddl + ", reason STRING", note="quarantine")
+def check_feed(tagged: DataFrame, ddl: str, checked_table: str, quarantine_table: str) -> DataFrame:
+    """Stores tagged records and returns their counts per reason; the feed is read once.
+
+    ``checked_table`` receives every record, divided by reason, so that :func:`valid_rows` of it
+    passes the valid ones on unchanged; the failing ones are copied to ``quarantine_table``.
+    """
+    ddl += ", reason STRING"
+    version = committed.append_batch(tagged, checked_table, ddl, note="check", divided_by=["reason"])
+    checked = committed.read_batches(tagged.sparkSession, checked_table, ddl, [version])
+    committed.append_batch(quarantined_rows(checked), quarantine_table, ddl, note="quarantine")
+    return reason_counts(checked)

@@ -14,6 +14,7 @@ import datetime as dt
 import os
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +67,16 @@ def current_versions(spark: SparkSession, table: str) -> DataFrame:
 
 # ---- append-only tables: every committed batch is visible -----------------------------------
 
-def append_batch(df: DataFrame, table: str, ddl: str, note: str = "", key: str | None = None) -> str:
+def append_batch(df: DataFrame, table: str, ddl: str, note: str = "", key: str | None = None,
+                 divided_by: Sequence[str] = ()) -> str:
     """Appends ``df`` as one batch; it becomes visible only once fully written. Returns its version.
 
     ``key`` names the batch (default: its own version). Writing a batch again under the
-    same key, as a replayed stream micro-batch does, replaces the earlier write.
+    same key, as a replayed stream micro-batch does, replaces the earlier write. Filters on the
+    columns of ``divided_by`` later read only the parts they need.
     """
     version = new_version()
-    _conform(df, ddl).write.mode("errorifexists").parquet(os.path.join(table, f"version={version}"))
+    _conform(df, ddl).write.mode("errorifexists").partitionBy(*divided_by).parquet(os.path.join(table, f"version={version}"))
     commit(df.sparkSession, table, [(key or version, version)], note)
     return version
 
@@ -87,7 +90,7 @@ def read_batches(spark: SparkSession, table: str, ddl: str, versions: list[str]
         live = live.where(F.col("key") < before_key)
     live = live.select("version")
     if versions is not None:
-        live = live.where(F.col("version").isin(versions))
+        data, live = (t.where(F.col("version").isin(versions)) for t in (data, live))
     return data.join(maybe_broadcast(live, 128), "version", "left_semi").select(*schemas.column_names(ddl))
 
 

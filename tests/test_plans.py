@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from mobilake import jobs
+from mobilake.plans import warehouse
 
 
 def _plan(df) -> str:
@@ -35,10 +36,21 @@ def test_daily_fact_pushes_the_day_range_into_the_vehicle_scan(spark, sample):
 
 
 def test_vehicle_table_is_not_shuffled_before_aggregation(spark, sample):
-    plan = _plan(jobs.free_float_hourly_count(spark, sample))
-    # the only exchange on the vehicle path is the partial-aggregate shuffle of the hourly counts
-    assert "BroadcastHashJoin" in plan
-    assert plan.count("HashAggregate") >= 2
+    """Between the scan of the vehicle records and their partial counts no row changes its task."""
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        warehouse.free_float_hourly_count(jobs.Lake(spark, sample).free_float_loc(), None).explain()
+    lines = buf.getvalue().split("\n")
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "bike_id" not in line and "vehicle_status" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):  # the scan's ancestors
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    counts = next(i for i, line in enumerate(above) if "HashAggregate" in line and "partial_count" in line)
+    assert not [line for line in above[:counts] if "Exchange" in line]
+    assert "Exchange" in above[counts + 1]
 
 
 def test_each_point_is_tested_against_its_zones_once(spark, sample):

@@ -59,3 +59,17 @@ def test_station_reasons_use_the_capacity_in_force(spark, scratch):
     got = {r.reason: r.n_rows for r in jobs.station_status_validation(spark, folder, os.path.join(scratch, "q")).collect()}
     assert got == {"over_capacity": 2, "valid": 2, "null_station_id": 1, "unknown_station": 1, "null_count": 1,
                    "negative_count": 1, "null_renting": 1}
+
+
+def test_valid_and_quarantined_records_together_are_the_feed(spark, sf001, scratch):
+    from mobilake.plans import quality
+
+    checked, quarantine = os.path.join(scratch, "c"), os.path.join(scratch, "q")
+    counts = {r.reason: r.n_rows for r in jobs.vehicle_feed_validation(spark, sf001, quarantine, checked).collect()}
+    ddl = schemas.VEHICLE_STATUS + ", reason STRING"
+    valid = quality.valid_rows(committed.read_batches(spark, checked, ddl))
+    failing = committed.read_batches(spark, quarantine, ddl)
+    feed = spark.read.parquet(os.path.join(sf001, "vehicle_status.parquet")).select(*valid.columns)
+    both = valid.unionByName(failing.drop("reason"))
+    assert valid.count() == counts["valid"] and failing.count() == sum(counts.values()) - counts["valid"]
+    assert both.exceptAll(feed).isEmpty() and feed.exceptAll(both).isEmpty()
