@@ -7,6 +7,9 @@ template. For a text that contains 80% of a template, some window has a Jaccard
 0.55 at least, so all bands miss it with a probability below 1e-5. The exact share of the
 template's shingles found around the window then verifies the match.
 
+Notices of related licenses share most of their words. Of templates that match at the same place,
+only the one that accounts for the most of the text there counts (``_beaten``).
+
 A band's value is the hash of one of the window's own shingles. Windows without any shingle
 that stands in a template's signature can thus retrieve nothing, and are never formed.
 Everything runs as DataFrame expressions.
@@ -14,40 +17,27 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import json
 import random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from mobilake.llm.notices import NOTICES
 from mobilake.operators.relational import maybe_broadcast
+from mobilake.sources.scratch import Scratch
 
 SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS = 16
 ROW_BYTES = 128
 
-#: (license, text of a notice), as the licenses' own texts and usual references to them put it
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, "
-                "either version 3 of the License, or (at your option) any later version"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files, to deal in the Software without restriction"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-]
-
 
 def notices(spark: SparkSession, rows: list[tuple[str, str]] | None = None) -> DataFrame:
     """The templates (license, text)."""
-    found = [F.struct(F.lit(a).alias("license"), F.lit(b).alias("text")) for a, b in rows or NOTICES]
-    return spark.range(1).select(F.inline(F.array(*found)))
+    found = json.dumps([{"license": a, "text": b} for a, b in rows or NOTICES])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(found), "array<struct<license: string, text: string>>")))
 
 
 def shingles(text: str, shingle: int = SHINGLE) -> Column:
@@ -67,18 +57,53 @@ def signature(hashes: Column, bands: int = BANDS) -> Column:
     return F.array(*[F.array_min(F.transform(hashes, lambda x: x.bitwiseXOR(m))).bitwiseXOR(m) for m in order])
 
 
+def _with_rivals(known: DataFrame, containment: float) -> DataFrame:
+    """Adds to each template those of other licenses that a text matching it may be meant for.
+
+    These share at least ``containment`` of its shingles. ``reach`` is how far around a window of
+    this length the longest of them can extend.
+    """
+    known = known.withColumn("id", F.xxhash64("license", "known"))
+    own = known.select("id", "license", "length", F.explode("known").alias("value"))
+    other = known.select(F.col("id").alias("rival"), F.col("license").alias("other"), F.explode("known").alias("value"))
+    shared = own.join(other, "value").where("license <> other").groupBy("id", "length", "rival").count()
+    rivals = shared.where(F.col("count") >= containment * F.col("length")).select("id", "rival").join(
+        known.select(F.col("id").alias("rival"), F.struct("license", "known", "length").alias("template")), "rival")
+    rivals = rivals.groupBy("id").agg(F.collect_list("template").alias("rivals"), F.max("template.length").alias("longest"))
+    reach = F.max(F.coalesce("longest", F.lit(0))).over(Window.partitionBy("length"))
+    return known.join(rivals, "id", "left").withColumn("reach", reach).drop("id", "longest")
+
+
+def _beaten(containment: float) -> Column:
+    """Whether a rival accounts for all that the template matches here, and for more of the text.
+
+    If both match the same words, the higher containment decides, then the name.
+    """
+    own = F.array_intersect("known", "around")
+
+    def better(rival: Column) -> Column:
+        found = F.size(F.array_intersect(rival["known"], F.col("wide")))
+        return (F.size(F.array_except(own, rival["known"])) == 0) & (found >= containment * rival["length"]) & (
+            F.struct(found, -rival["length"], rival["license"]) > F.struct(F.size(own), -F.col("length"), F.col("license")))
+
+    return F.coalesce(F.exists("rivals", better), F.lit(False))
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   containment: float = CONTAINMENT, bands: int = BANDS) -> DataFrame:
     """(doc_id, license, first_word, containment): the best place of each license in a text.
 
     containment is the share of the template's shingles found there; of equal places the first
-    counts. Texts without a notice, null texts and templates of fewer than five words have no
+    counts. Where templates of several licenses match, only the closest has a row. Texts without a notice, null texts and templates of fewer than five words have no
     rows. Repeated rows of ``docs`` give one row per license.
     """
     known = templates.select("license", F.array_distinct(shingles("text")).alias("known")).where(F.size("known") > 0)
-    known = known.select("*", F.size("known").alias("length"), signature(F.col("known"), bands).alias("signature"))
-    keys = known.select("license", "known", "length", F.posexplode("signature").alias("band", "value"))
-    lengths = keys.groupBy("value").agg(F.collect_set("length").alias("lengths"))
+    known = _with_rivals(known.distinct().withColumn("length", F.size("known")), containment)
+    known = Scratch(docs.sparkSession, "licenses").keep(
+        known.withColumn("signature", signature(F.col("known"), bands)), "templates")
+    keys = known.select("license", "known", "length", "rivals", F.posexplode("signature").alias("band", "value"))
+    lengths = known.select("length", "reach", F.explode("signature").alias("value")).groupBy("value").agg(
+        F.collect_set(F.struct("length", "reach")).alias("lengths"))
     marks = [r["value"] for r in lengths.select("value").collect()]  # at most one per template and band
     if not marks:
         return docs.select(F.col(id_col).alias("doc_id"), F.lit("").alias("license"), F.lit(0).alias("first_word"),
@@ -87,22 +112,24 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("doc_id"), shingles(text_col).alias("hashes"))
     texts = texts.where(F.arrays_overlap("hashes", F.lit(marks)))
     near = texts.select("doc_id", "hashes", F.posexplode("hashes").alias("at", "value")).join(
-        maybe_broadcast(lengths, ROW_BYTES), "value").select("doc_id", "hashes", "at", F.explode("lengths").alias("length"))
+        maybe_broadcast(lengths, ROW_BYTES), "value").select("doc_id", "hashes", "at", F.inline("lengths"))
     step = F.greatest(F.lit(1), F.floor(F.col("length") / 4)).cast("int")
     lowest = F.greatest(F.lit(0), F.ceil((F.col("at") - F.col("length") + 1) / step)).cast("int")
-    windows = near.select("doc_id", "hashes", "length", step.alias("step"), F.explode(
+    windows = near.select("doc_id", "hashes", "length", "reach", step.alias("step"), F.explode(
         F.sequence(lowest, F.floor(F.col("at") / step).cast("int"))).alias("number"))
     start = F.col("number") * F.col("step")
     windows = windows.select(
         "doc_id", "length", F.greatest(F.lit(0), start - F.col("step")).alias("from"),
         F.slice("hashes", start + 1, F.col("length")).alias("window"),
         F.slice("hashes", F.greatest(F.lit(0), start - F.col("step")) + 1, F.col("length") + 2 * F.col("step")).alias("around"),
+        F.slice("hashes", F.greatest(F.lit(0), start - F.col("reach")) + 1, F.col("length") + 2 * F.col("reach")).alias("wide"),
     ).distinct()
-    banded = windows.select("doc_id", "length", "from", "around",
+    banded = windows.select("doc_id", "length", "from", "around", "wide",
                             F.posexplode(signature(F.col("window"), bands)).alias("band", "value"))
     met = banded.join(maybe_broadcast(keys, 16 * ROW_BYTES), ["length", "band", "value"])
     share = F.size(F.array_intersect("known", "around")) / F.col("length")
     first = F.col("from") + F.array_position(F.transform("around", lambda x: F.array_contains("known", x)), True) - 1
-    verified = met.select("doc_id", "license", share.alias("share"), first.cast("int").alias("first")).where(F.col("share") >= containment)
+    verified = met.where((share >= containment) & ~_beaten(containment)).select(
+        "doc_id", "license", share.alias("share"), first.cast("int").alias("first"))
     best = verified.groupBy("doc_id", "license").agg(F.max(F.struct("share", (-F.col("first")).alias("back"))).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.back")).alias("first_word"), F.col("best.share").alias("containment"))

@@ -62,6 +62,31 @@ def test_every_notice_finds_itself_at_any_place(spark):
     assert {(i, name) for i, name, _ in rows} <= found
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = {name: text for name, text in licenses.NOTICES if name.startswith("BSD-") and len(text) > 500}
+    texts = [
+        (gnu.format("General Public", 2), {"GPL-2.0"}), (gnu.format("General Public", 3), {"GPL-3.0"}),
+        (gnu.format("Lesser General Public", "2.1"), {"LGPL-2.1"}), (gnu.format("Lesser General Public", 3), {"LGPL-3.0"}),
+        (gnu.format("Affero General Public", 3), {"AGPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2", {"GPL-2.0"}),
+        (gnu.format("General Public", 2) + " " + gnu.format("General Public", 3), {"GPL-2.0", "GPL-3.0"}),
+        ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License", {"CC-BY-SA-3.0"}),
+        ("Released under the ISC License. Released under the MIT License.", {"ISC", "MIT"}),
+        ("made available under the terms of the Eclipse Public License v2.0", {"EPL-2.0"}),
+        ("Licensed under CC0 1.0 by https://creativecommons.org/publicdomain/zero/1.0/", {"CC0-1.0"}),
+        (bsd["BSD-2-Clause"], {"BSD-2-Clause"}),
+        (bsd["BSD-3-Clause"].replace("the copyright holder nor", "the University nor"), {"BSD-3-Clause"}),
+    ]
+    filler = " ".join(f"w{i}" for i in range(60))
+    df = spark.createDataFrame([(i, f"{filler} {t} {filler}") for i, (t, _) in enumerate(texts)], "doc_id bigint, text string")
+    got = {i: set() for i in range(len(texts))}
+    for r in licenses.find_licenses(df, licenses.notices(spark)).collect():
+        got[r["doc_id"]].add(r["license"])
+    assert got == {i: names for i, (_, names) in enumerate(texts)}
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(5)
     rows = [(i, r.choice(["b", "a", "a", "c", None]), "w " * r.randint(0, 60)) for i in range(3000)]
