@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobilake.llm import exact, language, leaks, licenses, mixing, repeats, simhash, tokens, urls
+from mobilake.llm import exact, language, leaks, licenses, mixing, pieces, repeats, simhash, tokens, urls
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,3 +66,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of each document without the passages of 200 bytes or more that stand elsewhere, too."""
     found = repeats.remove_repeats(_read(spark, data_dir, "documents"), texts=False)
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer: str = "piece_bpe_32k.model") -> DataFrame:
+    """Number and digests of the SentencePiece ids of each document and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], tokenizer)
+    found = pieces.decode_ids(pieces.encode_texts(_read(spark, data_dir, "documents"), path), path)
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("text", 256).alias("decoded_sha256"))
