@@ -12,8 +12,9 @@ helps again; one bit each remembers them and keeps the walk linear.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -24,34 +25,39 @@ from pyspark.sql import functions as F
 
 #: Words, and pairs of pieces, whose outcome a worker remembers; beyond that it starts afresh.
 REMEMBERED = 1_000_000
+NONE = float("-inf")  # score of what is no piece
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
+def _packed(*ids: int) -> bytes:
+    return np.array(ids, np.int32).tobytes()
+
+
 class PieceEncoder:
     """Encodes normalised text; ``scores`` and ``ids`` are those of the model's pieces, ``byte_ids`` of its 256 bytes."""
 
     def __init__(self, scores: dict[str, float], ids: dict[str, int], byte_ids: list[int]):
         self.scores, self.byte_ids = scores, byte_ids
-        self.ids = {piece: (number,) for piece, number in ids.items()}
+        self.ids = {piece: _packed(number) for piece, number in ids.items()}
         self.ids |= {c: self._bytes(c) for c in set("".join(scores)) - ids.keys()}  # only ever parts of pieces
         #: Pieces that merging can produce, each with the next shorter one it begins with.
         self.shorter: dict[str, str | None] = {}
         for piece in sorted((p for p in self.ids if self.merge(p) == [p]), key=len):
             starts = (piece[:n] for n in range(len(piece) - 1, 0, -1))
             self.shorter[piece] = next((s for s in starts if s in self.shorter), None)
-        self.unknown = re.compile(f"([^{''.join(map(re.escape, sorted(set(''.join(scores)))))}])", re.DOTALL)
         self.cut_words = not any(SPACE in p.lstrip(SPACE) for p in self.shorter)
         self._start()
 
     def _start(self) -> None:
         self.finder = ahocorasick.Automaton()
         for piece in self.shorter:
-            self.finder.add_word(piece, (1 - len(piece), piece))
+            if len(piece) > 1:
+                self.finder.add_word(piece, (1 - len(piece), piece))
         self.finder.make_automaton()
-        self.fitting: dict[str, dict[str, bool]] = {piece: {} for piece in self.shorter}
+        self.fitting: defaultdict[str, dict[str, bool]] = defaultdict(dict)
         self.checked = 0
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k not in ("finder", "fitting", "words")}
@@ -60,58 +66,60 @@ class PieceEncoder:
         self.__dict__.update(state)
         self._start()
 
-    def _bytes(self, char: str) -> tuple[int, ...]:
-        return tuple(self.byte_ids[b] for b in char.encode())
+    def _bytes(self, char: str) -> bytes:
+        return _packed(*[self.byte_ids[b] for b in char.encode()])
 
     def merge(self, text: str) -> list[str]:
         """The pieces left after joining the neighbours of the best score, the leftmost of equals, until none join."""
         parts, scores = list(text), self.scores
-        while True:
-            best, at = None, 0
-            for i in range(len(parts) - 1):
-                score = scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        beside = [scores.get(a + b, NONE) for a, b in pairwise(parts)]
+        while beside and (best := max(beside)) != NONE:
+            i = beside.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del beside[i]
+            if i:
+                beside[i - 1] = scores.get(parts[i - 1] + parts[i], NONE)
+            if i < len(beside):
+                beside[i] = scores.get(parts[i] + parts[i + 1], NONE)
+        return parts
 
     def fits(self, left: str, right: str) -> bool:
         """Whether two pieces stay as they are when they stand side by side."""
         if self.checked >= REMEMBERED:
-            self.fitting, self.checked = {piece: {} for piece in self.shorter}, 0
+            self.checked = 0
+            self.fitting.clear()
         self.checked += 1
         self.fitting[left][right] = known = self.merge(left + right) == [left, right]
         return known
 
     def walk(self, word: str) -> list[str]:
-        """The pieces of a word whose characters all occur in pieces."""
+        """The pieces of a word; a character that no piece holds stands alone."""
         if word in self.shorter:
             return [word]
-        longest = [""] * len(word)
+        longest = list(word)
         for end, (back, piece) in self.finder.iter(word):  # ends grow, so the longest of a start comes last
             longest[end + back] = piece
-        shorter, failed, pieces, at = self.shorter, bytearray(len(word) // 8 + 1), [], 0
+        shorter, fitting, size = self.shorter, self.fitting, len(word)
+        failed, pieces, at = bytearray(size // 8 + 1), [], 0
         piece, beside = longest[0], None  # beside: what is known to fit to the piece before
-        while at < len(word):
+        while True:
             while piece is not None:
                 end = at + len(piece)
                 if not failed[end >> 3] >> (end & 7) & 1:
                     fits = beside is None or beside.get(piece)
                     if fits or fits is None and self.fits(pieces[-1], piece):
                         break
-                piece = shorter[piece]
-            if piece is None:  # step back and go on with a shorter piece there
+                piece = shorter.get(piece)
+            if piece is not None:
+                pieces.append(piece)
+                if end == size:
+                    return pieces
+                at, beside, piece = end, fitting[piece], longest[end]
+            else:  # step back and go on with a shorter piece there
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = pieces.pop()
                 at -= len(piece)
-                piece = shorter[piece]
-            else:
-                pieces.append(piece)
-                at = end
-                piece = longest[at] if at < len(word) else None
-            beside = self.fitting[pieces[-1]] if pieces else None
-        return pieces
+                piece, beside = shorter.get(piece), fitting[pieces[-1]] if pieces else None
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a normalised text."""
@@ -120,11 +128,8 @@ class PieceEncoder:
             known.clear()
         for word in words:
             if word not in known:
-                parts = self.unknown.split(word)  # every second one is a character that no piece holds
-                found = [self._bytes(p) if i % 2 else chain.from_iterable(map(self.ids.__getitem__, self.walk(p)))
-                         for i, p in enumerate(parts) if p]
-                known[word] = tuple(chain.from_iterable(found))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+                known[word] = b"".join([self.ids.get(p) or self._bytes(p) for p in self.walk(word)])
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
 
 
 def load_encoder(model: bytes) -> PieceEncoder:
@@ -176,7 +181,8 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            texts = [library.decode(i.as_py() or []) or "" for i in batch.column(1)]
+            ids, bounds = batch.column(1).values.to_numpy(), batch.column(1).offsets.to_numpy()
+            texts = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in pairwise(bounds)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 
