@@ -7,6 +7,7 @@ All builders here use TIMESTAMP_NTZ arithmetic, so the session time zone never c
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,16 +21,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_to_local(seconds: Column | str, offset_hours: int = 0) -> Column:
-    """Epoch seconds as UTC wall clock plus ``offset_hours``."""
-    s = _col(seconds).cast("long") + F.lit(offset_hours * SECONDS_PER_HOUR)
-    return F.timestamp_add("SECOND", s, F.expr(EPOCH_NTZ))
+def _utc_to_local(utc: Column, offset: int | str) -> Column:
+    """Zone-less UTC as local time: a fixed number of hours later, or by the rules of a time zone such as Europe/Zurich."""
+    if isinstance(offset, str):
+        return F.convert_timezone(F.lit("UTC"), F.lit(offset), utc)
+    return F.timestamp_add("HOUR", F.lit(offset), utc)
 
 
-def instant_to_local(ts: Column | str, offset_hours: int = 0) -> Column:
-    """A zoned TIMESTAMP (an instant) as UTC wall clock plus ``offset_hours``, zone-less."""
-    micros = F.unix_micros(_col(ts)) + F.lit(offset_hours * SECONDS_PER_HOUR * 1_000_000)
-    return F.timestamp_add("MICROSECOND", micros, F.expr(EPOCH_NTZ))
+def epoch_to_local(seconds: Column | str, offset_hours: int | str = 0) -> Column:
+    """Epoch seconds as local wall clock: UTC plus ``offset_hours``, or true local time if that names a time zone.
+
+    In true local time an hour is missing when summer time begins, and one occurs twice when it ends.
+    """
+    return _utc_to_local(F.timestamp_add("SECOND", _col(seconds).cast("long"), F.expr(EPOCH_NTZ)), offset_hours)
+
+
+def instant_to_local(ts: Column | str, offset_hours: int | str = 0) -> Column:
+    """A zoned TIMESTAMP (an instant) as local wall clock, zone-less; ``offset_hours`` as in :func:`epoch_to_local`."""
+    return _utc_to_local(F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(EPOCH_NTZ)), offset_hours)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zone-less timestamp to another."""
+    return F.timestamp_diff("SECOND", start, end)
+
+
+def with_utc_offset(utc: Column, time_zone: str) -> Column:
+    """A zone-less UTC time as local text with its offset, like 2024-10-27T02:00+01:00."""
+    local = _utc_to_local(utc, time_zone)
+    minutes = F.round(seconds_between(utc, local) / 60).cast("int")
+    return F.concat(F.date_format(local, "yyyy-MM-dd'T'HH:mm"), F.when(minutes < 0, "-").otherwise("+"),
+                    F.format_string("%02d:%02d", F.floor(F.abs(minutes) / 60), F.abs(minutes) % 60))
 
 
 def nearest_hour(ts: Column | str) -> Column:
@@ -72,12 +94,15 @@ def calendar_columns(hour_col: str = "nearest_hour") -> list[Column]:
     ]
 
 
-def day_epoch_range(day: dt.date, offset_hours: int) -> tuple[int, int]:
-    """Epoch seconds [lo, hi) whose local rounded hour falls on ``day``.
+def day_epoch_range(day: dt.date, offset_hours: int | str) -> tuple[int, int]:
+    """Epoch seconds [lo, hi) whose local rounded hour falls on ``day``, which has 23 or 25 hours if a time zone says so.
 
     Day D holds the local times [D-1 23:30, D 23:30); written on the raw epoch column the
     predicate reaches the Parquet scan and prunes row groups.
     """
+    if isinstance(offset_hours, str):
+        lo, hi = (t.replace(tzinfo=ZoneInfo(offset_hours)).timestamp() for t in day_local_range(day))
+        return int(lo), int(hi)
     start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     lo = int(start.timestamp()) - offset_hours * SECONDS_PER_HOUR - 1800
     return lo, lo + SECONDS_PER_DAY

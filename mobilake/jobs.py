@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from mobilake import config, schemas
 from mobilake.functions.temporal import as_date, day_epoch_range, epoch_to_local, minutes_of_day, nearest_hour
 from mobilake.functions.geo import geometry_to_geojson
-from mobilake.operators.relational import is_false, is_true, preview
+from mobilake.operators.relational import preview
 from mobilake.operators.serial import landing_positions
 from mobilake.operators.spatial import match_all_zones, zone_parts
-from mobilake.plans import audits, forecast, histories, lake, loads, nearby, quality, warehouse
+from mobilake.plans import audits, corrections, fleets, forecast, histories, lake, loads, nearby, quality, warehouse
 from mobilake.sources import committed, feeds
 from mobilake.sources.scratch import Scratch
 from mobilake.sources.sinks import new_run_dir
@@ -37,7 +37,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, data_dir: str, day: dt.date | None = None,
                  offset_hours: int = config.LOCAL_OFFSET_HOURS, last_day: dt.date | None = None,
-                 shared: "Lake | None" = None, since_local_epoch: int | None = None):
+                 shared: "Lake | None" = None):
         self.landed = shared.landed if shared is not None else Landed(spark, data_dir)
         self.lookups = shared.lookups if shared is not None else lake.Lookups(
             self.landed.provider_docs, self.landed.station_info, self.landed.zone_features
@@ -45,11 +45,8 @@ class Lake:
         self.day = day
         self.last_day = last_day or day
         self.offset_hours = offset_hours
-        self.since_local_epoch = since_local_epoch
 
     def _epoch_filter(self, df: DataFrame, col: str) -> DataFrame:
-        if self.since_local_epoch is not None:
-            df = df.where(F.col(col) >= F.lit(self.since_local_epoch - self.offset_hours * 3600))
         if self.day is None:
             return df
         lo, _ = day_epoch_range(self.day, self.offset_hours)
@@ -552,6 +549,19 @@ def quarter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.quarter_flows(Lake(spark, data_dir).free_float_loc())
 
 
+def distinct_vehicle_rollup(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
+    """Different vehicles per hour, day and week in each quarter, district and the city, merged from stored hourly sketches."""
+    table, rows = sketch_table or new_run_dir(spark, "vehicle_sketches"), fleets.vehicle_sketches(Lake(spark, data_dir).free_float_loc())
+    version = committed.append_batch(rows, table, fleets.VEHICLE_SKETCHES, key="current")
+    return fleets.distinct_vehicle_rollup(committed.read_batches(spark, table, fleets.VEHICLE_SKETCHES, [version]),
+                                          Landed(spark, data_dir).zone_features)
+
+
+def provider_fleet_report(spark: SparkSession, data_dir: str, time_zone: str = "Europe/Zurich") -> DataFrame:
+    """Peak, average and total number of vehicles per provider and true local day."""
+    return fleets.provider_fleet_report(Landed(spark, data_dir).vehicle_status, time_zone)
+
+
 def vehicles_near_stations(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
     """What a person at a station can rent each hour: docked vehicles and free-floating ones within reach."""
     lk = Lake(spark, data_dir)
@@ -595,19 +605,19 @@ def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt
     """Fact, weather and time rows of the days ``first..last``, each with ``load_date``.
 
     ``shared`` reuses the landed reads and measured lookups of another run over the same folder.
-    With ``lake_dir`` vehicle and station rows come from the stored lake; ``load_minutes`` then
+    With ``lake_dir`` vehicle, station and weather rows come from the stored lake; ``load_minutes`` then
     leaves out what landed later than that many minutes into the next day.
     """
     lk = Lake(spark, data_dir, first, last_day=last, shared=shared)
     in_range = F.col("load_date").between(F.lit(first), F.lit(last))
     if lake_dir is None:
-        vehicles, status = lk.free_float_loc(), lk.station_status()
+        vehicles, status, readings, conditions = lk.free_float_loc(), lk.station_status(), lk.weather(), lk.weather_info()
     else:
         vehicles, status = loads.read_lake_days(spark, lake_dir, loads.day_range(first, last), load_minutes)
-    fact = warehouse.fact_availability(vehicles, status, lk.station_loc(), lk.providers(),
-                                       lk.weather(), lk.weather_info(), None)
+        readings, conditions = loads.read_lake_weather(spark, lake_dir)
+    fact = warehouse.fact_availability(vehicles, status, lk.station_loc(), lk.providers(), readings, conditions, None)
     fact = fact.withColumn("load_date", F.to_date("nearest_hour")).where(in_range)
-    weather = warehouse.weather_of_day(lk.weather(), lk.weather_info(), None).withColumn(
+    weather = warehouse.weather_of_day(readings, conditions, None).withColumn(
         "load_date", F.to_date("nearest_hour")
     ).where(in_range)
     time = weather.select(*warehouse.calendar_columns("nearest_hour"), "load_date")
@@ -617,12 +627,13 @@ def _warehouse_rows(spark: SparkSession, data_dir: str, first: dt.date, last: dt
 def fill_day_lake(spark: SparkSession, data_dir: str, lake_dir: str) -> list[dt.date]:
     """Writes the lake vehicle and status rows, with their landing time, divided by load day; returns the days.
 
-    A rerun replaces every day it writes.
+    The weather readings are stored with ids that they keep for good. A rerun replaces every day it writes.
     """
     first, last = _days_in_data(spark, data_dir)
     days = loads.day_range(first, last) if first is not None else []
     lk = Lake(spark, data_dir)
     loads.write_lake_days(lk.free_float_loc(keep=["received_at"]), lk.station_status(keep=["received_at"]), lake_dir, days)
+    loads.write_lake_weather(lk.landed.weather_docs, lake_dir)
     return days
 
 
@@ -641,6 +652,27 @@ def daily_loads_replay(spark: SparkSession, data_dir: str, load_time: str = "01:
     return loads.read_warehouse(spark, wh, loads.FACT_TABLE)
 
 
+def late_fact_corrections(spark: SparkSession, data_dir: str, load_time: str = "01:00", lake_dir: str | None = None,
+                          warehouse_dir: str | None = None) -> DataFrame:
+    """Makes every daily run that the landed records call for and returns the changes to days already loaded.
+
+    A run takes place each day at ``load_time``. It loads the day before and corrects earlier days by what
+    landed since the last run, from these records alone. Runs go on until everything has landed.
+    """
+    stored, wh = lake_dir or new_run_dir(spark, "arrivals_lake"), warehouse_dir or new_run_dir(spark, "warehouse")
+    lk, (first, last) = Lake(spark, data_dir), _days_in_data(spark, data_dir)
+    runs = corrections.store_arrivals(lk.free_float_loc(keep=["received_at"]), lk.station_status(keep=["received_at"]), stored,
+                                      minutes_of_day(load_time))
+    loads.write_lake_weather(lk.landed.weather_docs, stored)
+    if runs is None:
+        return spark.createDataFrame([], "run_date DATE, " + corrections.FACT_CHANGES)
+    next_day = dt.timedelta(days=1)
+    return corrections.apply_runs(
+        spark, stored, wh, loads.day_range(min(runs[0], first + next_day), max(runs[1], last + next_day)),
+        warehouse.station_lookup(lk.station_loc(), lk.providers()), warehouse.dim_provider(lk.providers()),
+        warehouse.weather_of_day(*loads.read_lake_weather(spark, stored), None))
+
+
 def load_warehouse_day(spark: SparkSession, data_dir: str, run_date=None, warehouse_dir: str | None = None,
                        lake_dir: str | None = None) -> DataFrame:
     """Loads the day before ``run_date`` into the warehouse; a rerun replaces that day.
@@ -648,7 +680,7 @@ def load_warehouse_day(spark: SparkSession, data_dir: str, run_date=None, wareho
     Returns the fact rows stored for the day. Without ``warehouse_dir`` the tables are kept
     in a fresh folder under the session's checkpoint location. With ``lake_dir``, a lake that
     :func:`fill_day_lake` wrote, vehicle and station rows come from that day's part of the lake
-    instead of the feeds.
+    and the readings' ids from its weather table, instead of the feeds.
     """
     day = warehouse.previous_day(_run_date(spark, data_dir, run_date))
     wh = warehouse_dir or new_run_dir(spark, "warehouse")
@@ -716,7 +748,7 @@ def station_loc_merge(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
 # ---- streams ------------------------------------------------------------------------------
 
-# An ingest stream keeps its lake table and its progress under ``stream_dir``. Called again with
+# A stream keeps its table and its progress under ``stream_dir``. Called again with
 # the same folder it continues with what has landed since; by default each call starts anew.
 
 def _stream_dirs(spark: SparkSession, name: str, stream_dir: str | None = None) -> tuple[str, str]:
@@ -750,30 +782,22 @@ def stream_weather_ingest(spark: SparkSession, data_dir: str, max_files_per_trig
                                  ckpt, max_files_per_trigger)
 
 
-def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+def stream_hourly_availability(spark: SparkSession, data_dir: str, delay: str = "2 hours", max_files_per_trigger: int | None = None,
+                               stream_dir: str | None = None) -> DataFrame:
     """Hourly free-float counts per provider and quarter, finalised as the watermark passes."""
     landed = Landed(spark, data_dir)
-    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "vehicle_status"), schemas.VEHICLE_STATUS)
-    rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
-    out, ckpt = _stream_dirs(spark, "stream_hourly_availability")
-    windows = hourly.run_windows(
-        spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).free_float_loc(),
-        hourly.free_float_counts, hourly.FREE_FLOAT_COUNTS, out, ckpt, delay)
-    received = lake.lake_free_float_loc(landed.vehicle_status, landed.provider_docs, landed.zone_features,
-                                        keep=["received_at"]).where(is_false("is_disabled"))
-    return hourly.with_on_time_row(windows, hourly.on_time_groups(received, ["provider_id", "qnr"], delay))
-
-
-def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "vehicle_status"), schemas.VEHICLE_STATUS, max_files_per_trigger)
+    rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features, keep=["received_at"])
+    found = hourly.run_windows(spark, rows, hourly.free_float_counts(), *_stream_dirs(spark, "stream_hourly_availability", stream_dir), delay)
+    return found.select("provider_id", "nearest_hour", "qnr", "count")
+
+
+def stream_station_hourly_sum(spark: SparkSession, data_dir: str, delay: str = "2 hours", max_files_per_trigger: int | None = None,
+                              stream_dir: str | None = None) -> DataFrame:
     """Hourly station sums over renting stations, finalised as the watermark passes."""
     landed = Landed(spark, data_dir)
-    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "station_status_docs"),
-                                  schemas.STATION_STATUS_DOCS)
-    rows = lake.lake_station_status(stream, landed.provider_docs, landed.station_info)
-    out, ckpt = _stream_dirs(spark, "stream_station_hourly_sum")
-    windows = hourly.run_windows(
-        spark, rows, lambda since: Lake(spark, data_dir, since_local_epoch=since).station_status(),
-        hourly.station_sums, hourly.STATION_SUMS, out, ckpt, delay)
-    received = lake.lake_station_status(landed.station_status_docs, landed.provider_docs, landed.station_info,
-                                        keep=["received_at"]).where(is_true("is_renting"))
-    return hourly.with_on_time_row(windows, hourly.on_time_groups(received, ["station_id"], delay))
+    stream = ingest.landed_stream(spark, ingest.landed_source(data_dir, "station_status_docs"), schemas.STATION_STATUS_DOCS,
+                                  max_files_per_trigger)
+    rows = lake.lake_station_status(stream, landed.provider_docs, landed.station_info, keep=["received_at"])
+    found = hourly.run_windows(spark, rows, hourly.station_sums(), *_stream_dirs(spark, "stream_station_hourly_sum", stream_dir), delay)
+    return found.select("nearest_hour", "station_id", "sum")

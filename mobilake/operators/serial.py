@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mobilake.operators.relational import maybe_broadcast
+from mobilake.sources import committed
+
+FILE_OFFSETS = "file STRING, before BIGINT, n BIGINT"
 
 
 def landing_positions(df: DataFrame, start: int = 0, file_col: str = "_file", row_col: str = "_row",
@@ -27,3 +30,24 @@ def landing_positions(df: DataFrame, start: int = 0, file_col: str = "_file", ro
         .withColumn(out, (F.lit(start) + F.col("_off") + F.col(row_col) + 1).cast("long"))
         .drop("_off")
     )
+
+
+def registered_positions(df: DataFrame, register: str, file_col: str = "_file", row_col: str = "_row",
+                         out: str = "position") -> DataFrame:
+    """Adds ``out``, a 1-based number that a row keeps whatever lands later, under whatever name.
+
+    The table ``register`` notes once for each file how many rows were numbered before it. Files that it
+    lacks follow after all others, in the order of their names.
+    """
+    spark = df.sparkSession
+    known = committed.read_batches(spark, register, FILE_OFFSETS)
+    fresh = df.groupBy(F.col(file_col).alias("file")).agg(F.count(F.lit(1)).alias("n")).join(
+        maybe_broadcast(known, 512), "file", "left_anti")
+    if not fresh.isEmpty():
+        start = known.agg(F.max(F.col("before") + F.col("n"))).first()[0] or 0
+        earlier = F.sum("n").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
+        committed.append_batch(fresh.select("file", (F.lit(start) + F.coalesce(earlier, F.lit(0))).alias("before"), "n"),
+                               register, FILE_OFFSETS, note="register")
+        known = committed.read_batches(spark, register, FILE_OFFSETS)
+    offsets = maybe_broadcast(known.select(F.col("file").alias(file_col), "before"), 512)
+    return df.join(offsets, file_col).withColumn(out, (F.col("before") + F.col(row_col) + 1).cast("long")).drop("before")

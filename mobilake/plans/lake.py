@@ -19,7 +19,7 @@ from mobilake.functions.geo import box_bounds
 from mobilake.functions.temporal import epoch_to_local
 from mobilake.operators.asof import Timeline, build_timeline, join_in_force, latest_version
 from mobilake.operators.relational import is_in, maybe_broadcast
-from mobilake.operators.serial import landing_positions
+from mobilake.operators.serial import landing_positions, registered_positions
 from mobilake.operators.spatial import ZoneIndex, assign_zones, build_zone_index, zone_parts
 from mobilake.sources import feeds
 
@@ -279,14 +279,16 @@ def _number_text(c: str) -> F.Column:
     return F.col(c).cast("string")
 
 
-def lake_weather(weather_docs: DataFrame, start: int = 0,
-                 offset_hours: int = config.LOCAL_OFFSET_HOURS) -> DataFrame:
+def lake_weather(weather_docs: DataFrame, start: int = 0, offset_hours: int = config.LOCAL_OFFSET_HOURS,
+                 register: str | None = None) -> DataFrame:
     """One keyed reading per weather document, numbers kept as text.
 
-    ``id`` continues after ``start`` (the largest stored id) in landing order. The input needs
-    the landing position columns ``_file`` and ``_row``.
+    ``id`` continues after ``start`` (the largest stored id) in landing order. With ``register``, a table that
+    notes the files numbered so far, every reading keeps its id for good. The input needs the landing
+    position columns ``_file`` and ``_row``.
     """
-    keyed = landing_positions(weather_docs, start=start, out="_id")
+    keyed = (landing_positions(weather_docs, start=start, out="_id") if register is None
+             else registered_positions(weather_docs, register, out="_id"))
     return keyed.select(
         F.col("_id").cast("int").alias("id"),
         _number_text("main.temp").alias("temperature"),

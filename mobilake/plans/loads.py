@@ -17,31 +17,30 @@ from pyspark.sql import functions as F
 from mobilake import config, schemas
 from mobilake.functions.temporal import instant_to_local, nearest_hour
 from mobilake.operators.relational import maybe_broadcast
-from mobilake.plans.lake import station_loc_rows
+from mobilake.plans.lake import lake_weather, lake_weather_info, station_loc_rows
 from mobilake.sources import committed
 
 FACT_TABLE, WEATHER_TABLE, TIME_TABLE = "fact", "weather", "time"
-PROGRESS_TABLE = "_backfill_progress"
+DAILY_TABLES = {FACT_TABLE: schemas.FACT, WEATHER_TABLE: schemas.DIM_WEATHER, TIME_TABLE: schemas.DIM_TIME}
 STATION_STATE_COLUMNS = ["station_id", "name", "provider_id", "lat", "lon", "qname", "qnr"]
 
 
-def warehouse_tables(warehouse_dir: str) -> dict[str, str]:
-    return {t: os.path.join(warehouse_dir, t) for t in (FACT_TABLE, WEATHER_TABLE, TIME_TABLE)}
-
-
 def write_warehouse_days(
     fact: DataFrame, weather: DataFrame, time: DataFrame, warehouse_dir: str, days: list[dt.date], note: str = ""
 ) -> None:
-    """Commits new versions of ``days`` of the three daily tables; each input carries ``load_date``."""
-    tables = warehouse_tables(warehouse_dir)
-    committed.write_days(fact, tables[FACT_TABLE], schemas.FACT, days, note)
-    committed.write_days(weather, tables[WEATHER_TABLE], schemas.DIM_WEATHER, days, note)
-    committed.write_days(time, tables[TIME_TABLE], schemas.DIM_TIME, days, note)
+    """Stores new versions of ``days`` of the three daily tables; each input carries ``load_date``.
+
+    One entry in the warehouse's log makes all three visible, so readers never see a day's facts
+    without its weather and time rows, wherever a load stops.
+    """
+    version = committed.new_version()
+    for (name, ddl), rows in zip(DAILY_TABLES.items(), (fact, weather, time)):
+        committed.store_days(rows, os.path.join(warehouse_dir, name), ddl, version)
+    committed.commit(fact.sparkSession, warehouse_dir, [(d.isoformat(), version) for d in days], note)
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str, table: str, days: list[dt.date] | None = None) -> DataFrame:
-    ddl = {FACT_TABLE: schemas.FACT, WEATHER_TABLE: schemas.DIM_WEATHER, TIME_TABLE: schemas.DIM_TIME}[table]
-    return committed.read_days(spark, warehouse_tables(warehouse_dir)[table], ddl, days)
+    return committed.read_days(spark, os.path.join(warehouse_dir, table), DAILY_TABLES[table], days, log=warehouse_dir)
 
 
 # ---- lake rows by load day ----------------------------------------------------------------------
@@ -68,6 +67,22 @@ def read_lake_days(spark: SparkSession, lake_dir: str, days: list[dt.date],
     return tables[0].drop("landed", "load_date"), tables[1].drop("landed", "load_date")
 
 
+WEATHER_LAKE = {"readings": schemas.LAKE_WEATHER, "conditions": schemas.LAKE_WEATHER_INFO}
+
+
+def write_lake_weather(weather_docs: DataFrame, lake_dir: str) -> None:
+    """Stores the landed readings and conditions; a reading keeps the id of its first time, whatever lands later."""
+    rows = lake_weather(weather_docs, register=os.path.join(lake_dir, "weather_files")), lake_weather_info(weather_docs)
+    for (name, ddl), table in zip(WEATHER_LAKE.items(), rows):
+        committed.append_batch(table, os.path.join(lake_dir, name), ddl, note="load", key="current")
+
+
+def read_lake_weather(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Readings and conditions as :func:`write_lake_weather` stored them."""
+    readings, conditions = (committed.read_batches(spark, os.path.join(lake_dir, name), ddl) for name, ddl in WEATHER_LAKE.items())
+    return readings, conditions
+
+
 def day_range(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -84,13 +99,11 @@ def backfill(
     """Loads ``first_day..last_day`` in chunks, skipping days this backfill already finished.
 
     ``build(first, last)`` returns the fact, weather and time rows of those days, each with
-    ``load_date``. After a chunk's three tables are committed its days are recorded under
-    ``backfill_id``; a restart with the same id resumes with the first unrecorded day, and
-    since every chunk commits new day versions, a repeated day replaces rather than doubles.
-    Returns the days loaded by this call.
+    ``load_date``. The warehouse's log notes ``backfill_id`` with the days of each chunk; a restart
+    with the same id resumes with the first day that the log lacks, and since every chunk commits
+    new day versions, a repeated day replaces rather than doubles. Returns the days loaded by this call.
     """
-    progress = os.path.join(warehouse_dir, PROGRESS_TABLE)
-    done = {r.load_date for r in committed.committed_days(spark, progress, note=backfill_id).collect()}
+    done = {r.load_date for r in committed.committed_days(spark, warehouse_dir, note=backfill_id).collect()}
     todo = [d for d in day_range(first_day, last_day) if d not in done]
     chunks: list[list[dt.date]] = []
     for d in todo:
@@ -101,7 +114,6 @@ def backfill(
     for chunk in chunks:
         fact, weather, time = build(chunk[0], chunk[-1])
         write_warehouse_days(fact, weather, time, warehouse_dir, chunk, backfill_id)
-        committed.commit(spark, progress, [(d.isoformat(), backfill_id) for d in chunk], backfill_id)
     return todo
 
 

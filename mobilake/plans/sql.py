@@ -822,3 +822,45 @@ _IN_TIME = (f"timezone('UTC', received_at) + INTERVAL 1 HOUR < "
 DAILY_LOADS_REPLAY_SQL = WAREHOUSE_BACKFILL_SQL.replace(
     "FROM vehicle_status WHERE", f"FROM vehicle_status WHERE {_IN_TIME} AND"
 ).replace("FROM station_status_docs d,", f"FROM (SELECT * FROM station_status_docs WHERE {_IN_TIME}) d,")
+
+_TAKEN_IN = "CAST(timezone('UTC', received_at) AS DATE) + 1"  # runs at 01:00 local time, which is midnight UTC
+LATE_FACT_CORRECTIONS_SQL = _fact_ctes(ALL_DAYS).replace(
+    "z.qname, CAST(z.qnr AS INT) AS qnr\n  FROM veh_p", f"z.qname, CAST(z.qnr AS INT) AS qnr, {_TAKEN_IN} AS run_date\n  FROM veh_p"
+).replace("SELECT d.doc_id AS doc_id, d.last_updated AS last_updated, s.", "SELECT d.doc_id AS doc_id, d.received_at, d.last_updated AS last_updated, s."
+).replace("AS last_updated\n  FROM recs_s r", f"AS last_updated, {_TAKEN_IN} AS run_date\n  FROM recs_s r") + f""",
+parts AS (
+  SELECT run_date, provider_id, {nearest('last_updated')} AS nearest_hour, qnr, 1 AS n FROM lff WHERE is_disabled = false
+  UNION ALL
+  SELECT s.run_date, l.provider_id, {nearest('s.last_updated')}, l.qnr, s.number_vehicles_available
+  FROM lss s JOIN slook l ON l.station_id = s.station_id
+  WHERE s.is_renting = true AND l.provider_id IS NOT NULL AND l.qnr IS NOT NULL
+),
+steps AS (SELECT run_date, provider_id, nearest_hour, qnr, COALESCE(sum(n), 0) AS step FROM parts GROUP BY ALL),
+numbers AS (
+  SELECT *, sum(step) OVER (PARTITION BY provider_id, nearest_hour, qnr ORDER BY run_date) AS after FROM steps
+)
+SELECT run_date, provider_id, nearest_hour, qnr, CAST(after - step AS BIGINT) AS before, CAST(after AS BIGINT) AS after
+FROM numbers WHERE step <> 0 AND CAST(nearest_hour AS DATE) < run_date - 1
+"""
+
+PROVIDER_FLEET_REPORT_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT provider_id, last_updated // 3600 AS hour, bike_id,
+         CAST(timezone('Europe/Zurich', to_timestamp(last_updated // 3600 * 3600)) AS DATE) AS day
+  FROM vehicle_status WHERE bike_id IS NOT NULL AND {box('lat', 'lon')}
+),
+fleets AS (SELECT provider_id, day, hour, count(*) AS n FROM seen GROUP BY ALL),
+totals AS (SELECT provider_id, day, count(DISTINCT bike_id) AS n_vehicles FROM seen GROUP BY ALL),
+days AS (
+  SELECT provider_id, day, CAST(count(*) AS INT) AS hours_seen, max(n) AS peak_vehicles, sum(n) / count(*) AS mean_vehicles,
+         to_timestamp(3600 * arg_max(hour, n * 10000000 - hour)) AS peak
+  FROM fleets GROUP BY ALL
+)
+SELECT d.provider_id, d.day,
+       CAST((epoch(timezone('Europe/Zurich', CAST(d.day + 1 AS TIMESTAMP))) - epoch(timezone('Europe/Zurich', CAST(d.day AS TIMESTAMP)))) / 3600 AS INT),
+       d.hours_seen, t.n_vehicles, d.peak_vehicles,
+       strftime(timezone('Europe/Zurich', d.peak), '%Y-%m-%dT%H:%M') ||
+         CASE epoch(timezone('Europe/Zurich', d.peak)) - epoch(d.peak) WHEN 3600 THEN '+01:00' WHEN 7200 THEN '+02:00' END,
+       d.mean_vehicles
+FROM days d JOIN totals t ON t.provider_id IS NOT DISTINCT FROM d.provider_id AND t.day = d.day
+"""

@@ -10,6 +10,7 @@ the small hourly aggregates move through the joins and the union.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,24 +39,26 @@ def on_day(ts_col: str, day: dt.date | None) -> F.Column:
     return (F.col(ts_col) >= lo_ntz) & (F.col(ts_col) < hi_ntz)
 
 
-def free_float_hourly_count(lake_free_float: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Enabled vehicle records per (provider, rounded hour, quarter) of the loaded day."""
+def free_float_hourly_count(lake_free_float: DataFrame, run_date: dt.date | str | None = None,
+                            also: Sequence[str] = ()) -> DataFrame:
+    """Enabled vehicle records per (provider, rounded hour, quarter) of the loaded day; ``also`` divides them further."""
     day = previous_day(run_date)
     rows = lake_free_float.where(on_day("last_updated", day) & is_false("is_disabled"))
     return (
-        rows.select("provider_id", nearest_hour("last_updated").alias("nearest_hour"), "qnr")
-        .groupBy("provider_id", "nearest_hour", "qnr")
+        rows.select("provider_id", nearest_hour("last_updated").alias("nearest_hour"), "qnr", *also)
+        .groupBy("provider_id", "nearest_hour", "qnr", *also)
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
-def station_hourly_sum(lake_status: DataFrame, run_date: dt.date | str | None = None) -> DataFrame:
-    """Available vehicles summed per (rounded hour, station) over renting stations."""
+def station_hourly_sum(lake_status: DataFrame, run_date: dt.date | str | None = None,
+                       also: Sequence[str] = ()) -> DataFrame:
+    """Available vehicles summed per (rounded hour, station) over renting stations; ``also`` divides them further."""
     day = previous_day(run_date)
     rows = lake_status.where(on_day("last_updated", day) & is_true("is_renting"))
     return (
-        rows.select(nearest_hour("last_updated").alias("nearest_hour"), "station_id", "number_vehicles_available")
-        .groupBy("nearest_hour", "station_id")
+        rows.select(nearest_hour("last_updated").alias("nearest_hour"), "station_id", "number_vehicles_available", *also)
+        .groupBy("nearest_hour", "station_id", *also)
         .agg(F.sum("number_vehicles_available").cast("long").alias("sum"))
     )
 
@@ -81,13 +84,13 @@ def station_lookup(lake_station_loc: DataFrame, lake_providers: DataFrame,
     )
 
 
-def station_zone_rollup(hourly: DataFrame, lookup: DataFrame) -> DataFrame:
+def station_zone_rollup(hourly: DataFrame, lookup: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Station sums rolled up to (rounded hour, provider, quarter); an all-null group sums to 0."""
     joined = hourly.join(lookup.select("station_id", "provider_id", "qnr"), "station_id")
     keys = ["nearest_hour", "provider_id", "qnr"]
     return (
         joined.dropna(subset=keys)
-        .groupBy(*keys)
+        .groupBy(*keys, *also)
         .agg(F.coalesce(F.sum("sum"), F.lit(0)).cast("long").alias("sum"))
     )
 
@@ -156,7 +159,8 @@ def dim_location(zone_features: DataFrame) -> DataFrame:
     )
 
 
-def _fact_rows(free_float: DataFrame, stations: DataFrame, providers: DataFrame, weather: DataFrame) -> DataFrame:
+def fact_rows(free_float: DataFrame, stations: DataFrame, providers: DataFrame, weather: DataFrame) -> DataFrame:
+    """The fact from hourly counts of free vehicles, hourly sums of stations, the provider dimension and the weather."""
     readings = weather.select("nearest_hour", "weather_id")
     ids = providers.select("provider_id")
     ff = free_float.join(ids, "provider_id", "left").join(readings, "nearest_hour").select(
@@ -194,7 +198,7 @@ def fact_availability(
     ff = free_float_hourly_count(lake_free_float, run_date)
     st = station_zone_rollup(station_hourly_sum(lake_status, run_date), station_lookup(lake_station_loc, lake_providers))
     weather = weather_of_day(lake_weather, lake_weather_info, run_date)
-    return _fact_rows(ff, st, providers, weather)
+    return fact_rows(ff, st, providers, weather)
 
 
 def one_reading_per_hour(weather: DataFrame) -> DataFrame:
@@ -216,7 +220,7 @@ def fact_availability_one_reading(
     ff = free_float_hourly_count(lake_free_float, run_date)
     st = station_zone_rollup(station_hourly_sum(lake_status, run_date), station_lookup(lake_station_loc, lake_providers))
     weather = one_reading_per_hour(weather_of_day(lake_weather, lake_weather_info, run_date))
-    return _fact_rows(ff, st, providers, weather)
+    return fact_rows(ff, st, providers, weather)
 
 
 def fact_star_join(fact: DataFrame, providers: DataFrame, weather: DataFrame, time: DataFrame,

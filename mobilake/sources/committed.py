@@ -1,8 +1,8 @@
 """Parquet tables whose writes become visible only when committed.
 
 Each write lands in its own new folder (``<table>/[load_date=D/]version=V``) and is then
-recorded in an append-only commit log (``<table>/_commits``). Readers see, per key, only the
-latest committed version: a load that stops half-way is never visible, a rerun of a day
+recorded in an append-only commit log (``<table>/_commits``). Readers see, per key, only what
+its latest commit names: a load that stops half-way is never visible, a rerun of a day
 replaces it by committing a newer version, and nothing is ever deleted or overwritten in
 place. On object stores this gives the atomic, idempotent day loads and appends that a
 plain overwrite cannot.
@@ -61,8 +61,10 @@ def commits(spark: SparkSession, table: str) -> DataFrame:
 
 
 def current_versions(spark: SparkSession, table: str) -> DataFrame:
-    """The latest committed version of every key."""
-    return commits(spark, table).groupBy("key").agg(F.max_by("version", "seq").alias("version"))
+    """The versions that each key's latest commit names, usually one."""
+    log = commits(spark, table)
+    latest = log.groupBy("key").agg(F.max("seq").alias("seq"))
+    return log.join(maybe_broadcast(latest, 128), ["key", "seq"], "left_semi").select("key", "version")
 
 
 # ---- append-only tables: every committed batch is visible -----------------------------------
@@ -96,28 +98,55 @@ def read_batches(spark: SparkSession, table: str, ddl: str, versions: list[str]
 
 # ---- day-partitioned tables: the latest committed version of each day is visible ---------------
 
+def store_days(df: DataFrame, table: str, ddl: str, version: str, gather: bool = True) -> None:
+    """Writes rows carrying ``load_date`` under ``version``, which no reader sees before it is committed.
+
+    Rows are gathered by day first, so the number of files follows the size of the days, not tasks times
+    days. Without ``gather`` each task writes the rows it has.
+    """
+    rows = _conform(df, ddl + ", load_date DATE").withColumn("version", F.lit(version))
+    rows = rows.hint("rebalance", F.col("load_date")) if gather else rows
+    rows.write.mode("append").partitionBy("load_date", "version").parquet(table)
+
+
+def stored_days(spark: SparkSession, table: str, version: str) -> DataFrame:
+    """(load_date) of the days that have rows under ``version``, committed or not."""
+    return _read_layout(spark, table, "load_date DATE, version STRING").where(F.col("version") == version).select("load_date").distinct()
+
+
 def write_days(df: DataFrame, table: str, ddl: str, days: list[dt.date], note: str = "") -> str:
     """Writes rows carrying ``load_date`` as a new version of each of ``days`` and commits them.
 
     Days of ``days`` without rows are committed too, so they read back empty.
     """
     version = new_version()
-    rows = _conform(df, ddl + ", load_date DATE").withColumn("version", F.lit(version))
-    rows.write.mode("append").partitionBy("load_date", "version").parquet(table)
+    store_days(df, table, ddl, version)
     commit(df.sparkSession, table, [(d.isoformat(), version) for d in days], note)
     return version
 
 
-def read_days(spark: SparkSession, table: str, ddl: str, days: list[dt.date] | None = None) -> DataFrame:
-    """Rows of the current version of each day; a day filter prunes partitions."""
+def read_days(spark: SparkSession, table: str, ddl: str, days: list[dt.date] | None = None, log: str | None = None) -> DataFrame:
+    """Rows of the current version of each day; a day filter prunes partitions.
+
+    ``log`` is the folder of a commit log that several tables share, by default the table's own.
+    """
     data = _read_layout(spark, table, ddl + ", load_date DATE, version STRING")
-    live = current_versions(spark, table).select(F.col("key").cast("date").alias("load_date"), "version")
     if days is not None:
         data = data.where(F.col("load_date").isin(days))
+    return _live(data, log or table, days).select(*schemas.column_names(ddl), "load_date")
+
+
+def live_files(spark: SparkSession, table: str) -> DataFrame:
+    """(load_date, file, size) for each row that readers see, without reading any row."""
+    data = _read_layout(spark, table, "load_date DATE, version STRING")
+    return _live(data.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")), table).drop("version")
+
+
+def _live(data: DataFrame, log: str, days: list[dt.date] | None = None) -> DataFrame:
+    live = current_versions(data.sparkSession, log).select(F.col("key").cast("date").alias("load_date"), "version")
+    if days is not None:
         live = live.where(F.col("load_date").isin(days))
-    return data.join(maybe_broadcast(live, 128), ["load_date", "version"], "left_semi").select(
-        *schemas.column_names(ddl), "load_date"
-    )
+    return data.join(maybe_broadcast(live, 128), ["load_date", "version"], "left_semi")
 
 
 def committed_days(spark: SparkSession, table: str, note: str | None = None) -> DataFrame:

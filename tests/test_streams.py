@@ -59,28 +59,27 @@ def test_weather_ids_stay_consecutive_across_micro_batches(spark, sample, scratc
     assert compare.spark_rows(conditions) == compare.spark_rows(jobs.lake_weather_info(spark, sample))
 
 
-def test_hourly_stream_counts_lie_between_on_time_and_all_rows(spark, sample, scratch):
-    landing = os.path.join(scratch, "landing")
-    _land(sample, "vehicle_status", landing, parts=8)
-    landed = Landed(spark, sample)
-    stream = ingest.landed_stream(spark, landing, "last_updated BIGINT, received_at TIMESTAMP, bike_id STRING, "
-                                  "provider_id STRING, lat DOUBLE, lon DOUBLE, is_disabled BOOLEAN, is_reserved BOOLEAN, "
-                                  "vehicle_type_id STRING, current_range_meters INT, rental_uri STRING",
-                                  max_files_per_trigger=1)
-    rows = lake.lake_free_float_loc(stream, landed.provider_docs, landed.zone_features)
-    got = hourly.run_windows(spark, rows, lambda since: jobs.Lake(spark, sample, since_local_epoch=since).free_float_loc(),
-                             hourly.free_float_counts,
-                             hourly.FREE_FLOAT_COUNTS, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"),
-                             delay="2 hours")
-    exact = warehouse.free_float_hourly_count(jobs.Lake(spark, sample).free_float_loc(), None)
-    got_map = {(r.provider_id, r.nearest_hour, r.qnr): r["count"] for r in got.collect()}
-    exact_map = {(r.provider_id, r.nearest_hour, r.qnr): r["count"] for r in exact.collect()}
-    assert len(got_map) == got.count()  # each window emitted once
-    assert set(got_map) <= set(exact_map)
-    assert all(0 < got_map[k] <= exact_map[k] for k in got_map)
-    # late rows are few: nearly every group survives
-    assert len(got_map) >= 0.9 * len(exact_map)
-    assert got.where(F.col("count").isNull()).count() == 0
+@pytest.mark.parametrize("name, stream, keys", [
+    ("vehicle_status", jobs.stream_hourly_availability, ["provider_id", "qnr", "nearest_hour"]),
+    ("station_status_docs", jobs.stream_station_hourly_sum, ["station_id", "nearest_hour"])])
+def test_windowed_streams_continue_and_emit_each_window_once(spark, sample, scratch, name, stream, keys):
+    """Stopped half-way and split into micro-batches, they return what one run over everything returns."""
+    folder, kept = os.path.join(scratch, "landed"), os.path.join(scratch, "kept")
+    for other in ("provider_docs", "station_info", "zone_features"):
+        _land(sample, other, os.path.join(folder, f"{other}.parquet"), parts=1)
+    source = pq.read_table(table_path(sample, name)).sort_by("received_at")  # in the order of receipt, as a stream lands
+    half = source.num_rows // 2
+    os.makedirs(os.path.join(folder, f"{name}.parquet"))
+    for part, (start, end) in enumerate([(0, half // 3), (half // 3, half), (half, source.num_rows)]):
+        if part == 2:
+            first = stream(spark, folder, max_files_per_trigger=1, stream_dir=kept).count()
+        pq.write_table(source.slice(start, end - start), os.path.join(folder, f"{name}.parquet", f"part-{part}.parquet"))
+    found = stream(spark, folder, max_files_per_trigger=1, stream_dir=kept)
+    assert 0 < first < found.count() == found.select(*keys).distinct().count()
+    assert compare.spark_rows(found) == compare.spark_rows(stream(spark, sample))
+    assert compare.spark_rows(stream(spark, folder, stream_dir=kept)) == compare.spark_rows(found)  # nothing new
+    emitted = committed.read_batches(spark, os.path.join(kept, "table", "closed"), "nearest_hour TIMESTAMP_NTZ")
+    assert emitted.count() > 0.9 * found.count()
 
 
 @pytest.mark.parametrize("vehicles", [True, False])
