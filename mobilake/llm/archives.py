@@ -29,6 +29,10 @@ LEAST_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 1000
 END = "\r\n\r\n"
 IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+BATCH_BYTES = 8 << 20  # content that a task parses before it passes it on
+ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+WARC_RECORDS = ("record_id string, record_type string, uri string, date string, payload_digest string, refers_to string, "
+                "block binary, head_bytes int")
 RECORDS = ("archive string, offset bigint, uri string, ip string, date string, media_type string, "
            "block binary, head_bytes int")
 
@@ -66,16 +70,25 @@ def arc_records(content: bytes) -> Iterator[tuple]:
         yield offset, *(p.decode("utf-8", "replace") for p in parts[:4]), block
 
 
+def _in_batches(rows: Iterator[tuple], ddl: str) -> Iterator[pa.RecordBatch]:
+    """Rows whose last but one value is a record's content, in batches of bounded size."""
+    names, kinds = zip(*(column.split() for column in ddl.split(", ")))
+    batch = lambda part: pa.RecordBatch.from_arrays([pa.array(c, ARROW[k]) for c, k in zip(zip(*part), kinds)], names)
+    part, held = [], 0
+    for row in rows:
+        part.append(row)
+        held += len(row[-2])
+        if held >= BATCH_BYTES or len(part) == 256:
+            yield batch(part)
+            part, held = [], 0
+    if part:
+        yield batch(part)
+
+
 def _parse_arc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [f.split()[0] for f in RECORDS.split(", ")]
-    for batch in batches:
-        for path, content in zip(batch.column(0), batch.column(1)):
-            name = path.as_py().rsplit("/", 1)[-1]
-            rows = [(name, *r, h if (h := _head_bytes(r[-1])) > 3 else 0) for r in arc_records(content.as_py() or b"")]
-            for i in range(0, len(rows), 256):
-                columns = zip(*rows[i:i + 256])
-                kinds = (pa.string(), pa.int64(), *[pa.string()] * 4, pa.binary(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+    archives = ((path.as_py().rsplit("/", 1)[-1], content.as_py() or b"") for batch in batches for path, content in zip(*batch.columns))
+    rows = ((name, *r, h if (h := _head_bytes(r[-1])) > 3 else 0) for name, content in archives for r in arc_records(content))
+    yield from _in_batches(rows, RECORDS)
 
 
 def read_arc(archives: DataFrame) -> DataFrame:
@@ -160,19 +173,32 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 def _parse_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bare = lambda x: x.strip("<>") if x else None
-    for batch in batches:
-        for content in batch.column(0):
-            rows = [(bare(f.get("warc-record-id")), f["warc-type"], f.get("warc-target-uri"), f.get("warc-date"),
-                     f.get("warc-payload-digest"), bare(f.get("warc-refers-to")), block, h if (h := _head_bytes(block)) > 3 else 0)
-                    for f, block in warc_records(content.as_py())]
-            for i in range(0, len(rows), 256):
-                kinds = (*[pa.string()] * 6, pa.binary(), pa.int32())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[i:i + 256]), kinds)],
-                                                 ["record_id", "record_type", "uri", "date", "payload_digest", "refers_to", "block", "head_bytes"])
+    records = (record for batch in batches for content in batch.column(0) for record in warc_records(content.as_py()))
+    rows = ((bare(f.get("warc-record-id")), f["warc-type"], f.get("warc-target-uri"), f.get("warc-date"), f.get("warc-payload-digest"),
+             bare(f.get("warc-refers-to")), block, h if (h := _head_bytes(block)) > 3 else 0) for f, block in records)
+    yield from _in_batches(rows, WARC_RECORDS)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the WARC files in ``folder``, with their content and the length of its HTTP header."""
-    files = spark.read.format("binaryFile").load(folder).select("content")
-    return files.mapInArrow(_parse_warc, "record_id string, record_type string, uri string, date string, "
-                                         "payload_digest string, refers_to string, block binary, head_bytes int")
+    return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(_parse_warc, WARC_RECORDS)
+
+
+def archived_payloads(spark: SparkSession, folder: str, key: Column) -> DataFrame:
+    """Size and SHA-256 of every response's payload as read back from the WARC files in ``folder``.
+
+    One row per response and revisit: ``key`` (worked out from the record), payload_bytes, payload_digest,
+    record_type and refers_to, the key of the response that a revisit refers to. A revisit has no payload of
+    its own and gets the values of that response.
+    """
+    payload = F.substring("block", F.col("head_bytes") + 1, F.octet_length("block"))
+    found = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit")).select(
+        key.alias("key"), "record_id", "record_type", "refers_to",
+        F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
+    holders = found.where("record_type = 'response'").select(
+        F.col("record_id").alias("refers_to"), F.col("key").alias("holder"),
+        F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest"))
+    of_payload = lambda own, held: F.when(F.col("record_type") == "revisit", F.col(held)).otherwise(F.col(own)).alias(own)
+    return found.join(holders, "refers_to", "left").select(
+        "key", of_payload("payload_bytes", "held_bytes"), of_payload("payload_digest", "held_digest"), "record_type",
+        F.col("holder").alias("refers_to"))

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mobilake.llm.groups import join_groups
 from mobilake.sources.scratch import Scratch
 
 BLOCK_BYTES = 16384
@@ -84,7 +85,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = scratch.keep(name_texts(docs, id_col, text_col, scratch, block_bytes, route), "identities")
     groups = named.groupBy("blocks", "name").agg(
         F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    rows = named.join(groups, ["blocks", "name"]).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = join_groups(named, scratch.keep(groups, "groups"), ["blocks", "name"], "group_size").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return rows.select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")

@@ -25,11 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mobilake.llm.groups import join_groups
 from mobilake.llm.turns import ORDER, order_keys
 from mobilake.sources.scratch import Scratch
 
-#: A parent that covers more than this part of all rows is broadcast; there can be no more such parents than that.
-HOT_PARTS = 10_000
 #: Width of the ranges of conversation ids whose lists are put in order at once.
 ID_RANGE = 65_536
 
@@ -51,15 +50,11 @@ def _beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 
 
 def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Adds ``parent_conv_id`` and ``parent_label``; the children of one node need not meet in one task."""
-    parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("k1").alias("p1"), F.col("k2").alias("p2"), "n_convs",
+    """Adds ``parent_conv_id`` and ``parent_label``."""
+    parents = nodes.select((F.col("depth") + 1).alias("depth"), F.col("k1").alias("p1"), F.col("k2").alias("p2"), F.col("n_convs").alias("below"),
                            F.col("conv_id").alias("parent_conv_id"), F.col("label").alias("parent_label"))
-    rows = nodes.agg(F.sum("n_convs")).first()[0] or 0
-    hot = F.broadcast(parents.where(F.col("n_convs") > rows // HOT_PARTS).drop("n_convs"))
-    cold = parents.where(F.col("n_convs") <= rows // HOT_PARTS).drop("n_convs")
-    keys, near = ["depth", "p1", "p2"], nodes.join(hot, ["depth", "p1", "p2"], "left")
-    known = F.col("parent_label").isNotNull() | (F.col("depth") == 0)
-    return near.where(known).unionByName(near.where(~known).drop("parent_conv_id", "parent_label").join(cold, keys))
+    linked = join_groups(nodes.where("depth > 0"), parents, ["depth", "p1", "p2"], "below").drop("below")
+    return linked.unionByName(nodes.where("depth = 0"), allowMissingColumns=True)
 
 
 def contract(nodes: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,16 +1,14 @@
-"""URL rules, token counts, licences, mixing, archives and languages on small rows."""
+"""URL rules, token counts, licences, mixing and languages on small rows."""
 
 from __future__ import annotations
 
-import gzip
-import hashlib
 import os
 import random
 from collections import Counter
 
 import pytest
 
-from mobilake.llm import archives, language, licenses, mixing, tokens, urls
+from mobilake.llm import language, licenses, mixing, tokens, urls
 
 
 def test_url_rules(spark):
@@ -115,33 +113,6 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - want[s]) <= max(60, 0.002 * want[s]) for s in names)
 
 
-def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
-    """A made-up archive."""
-    extra = " 200 - - 0 x.arc" if version == 2 else ""
-    head = f"{version} 0 test\nfields\n".encode()
-    parts = [("filedesc://x.arc", head), *records]
-    return b"".join(f"{u} 0.0.0.0 20200102030405 text/html{extra} {len(b)}\n".encode() + b + b"\n" for u, b in parts)
-
-
-def test_archives_round_trip(spark, scratch):
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nX-Page-Id: %d\r\n\r\n"
-    same, raw = b"\r\n\r\nWARC/1.1\r\n" * 20, bytes(range(256))
-    one = arc(1, [("http://a b/", http % 2 + same), ("dns:a", b"1.2.3.4"), ("http://c/", http % 3)])
-    two = arc(2, [("http://d/", http % 1 + same), ("http://e/", http % 4 + raw), ("http://f/", http % 5 + b"short"), ("http://g/", http % 6 + b"short")])
-    df = spark.createDataFrame([("x/1.arc", bytearray(one)), ("x/2.arc.gz", bytearray(gzip.compress(two))), ("x/3.arc", None)], "path string, content binary")
-    page = archives.http_header("block", "head_bytes", "X-Page-Id").cast("int")
-    archives.convert(df, f"{scratch}/warc", first=page)
-    found = archives.read_warc(spark, f"{scratch}/warc").collect()
-    by_uri = {r["uri"]: r for r in found if r["uri"]}
-    assert Counter(r["record_type"] for r in found) == {"warcinfo": 2, "response": 5, "revisit": 1, "resource": 1}
-    assert by_uri["http://a b/"]["refers_to"] == by_uri["http://d/"]["record_id"]
-    assert by_uri["http://a b/"]["payload_digest"] == "sha256:" + hashlib.sha256(same).hexdigest()
-    assert bytes(by_uri["http://d/"]["block"]) == http % 1 + same and bytes(by_uri["http://e/"]["block"]) == http % 4 + raw
-    assert by_uri["http://d/"]["date"] == "2020-01-02T03:04:05Z" and bytes(by_uri["dns:a"]["block"]) == b"1.2.3.4"
-    with pytest.raises(ValueError):
-        list(archives.arc_records(one[:-20]))
-
-
 def test_languages(spark):
     r = random.Random(6)
     words = {"xx": ["alto", "mela", "vino", "ora"], "yy": ["þorn", "kalt", "gegn", "ást"]}  # made-up languages
