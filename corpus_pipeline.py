@@ -16,20 +16,28 @@ texts where a stage compares texts exactly, and otherwise stay or go together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobilake.llm import exact, language, leaks, mixing, simhash
 from mobilake.operators.relational import maybe_broadcast
 from mobilake.sources.scratch import Scratch
 
-ID_BYTES, DIGEST_BYTES = 32, 128
+CHOSEN_BYTES = 128
+
 
+def _join(docs: DataFrame, keys: dict[str, Column], chosen: DataFrame, how: str) -> DataFrame:
+    """Documents, whole in the column ``row``, joined to ``chosen`` by ``keys``; null equals null.
 
-def _of(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-    """Documents whose id is (left_semi) or is not (left_anti) among ``chosen``; null equals null."""
-    ids = maybe_broadcast(chosen.select(F.col("doc_id").alias("chosen_id")).distinct(), ID_BYTES)
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), how)
+    Packed like this, no column of the documents can clash with one of the join.
+    """
+    packed = docs.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in keys.items()])
+    chosen = maybe_broadcast(chosen.withColumnsRenamed({name: f"chosen_{name}" for name in keys}), CHOSEN_BYTES)
+    same = [F.equal_null(name, f"chosen_{name}") for name in keys]
+    return packed.join(chosen, reduce(Column.__and__, same), how)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,35 +52,38 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one row of each text, case aside: that with the largest doc_id."""
     groups = Scratch(spark, "distinct-texts").keep(exact.exact_duplicates(docs), "groups")
-    kept = groups.where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    kept = maybe_broadcast(kept, DIGEST_BYTES)
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact.UPPER, exact.LOWER), 256)
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (digest == kept["kept_text"]), "left_semi")
-    if groups.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
-        return rows
-    return rows.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    rows = _join(docs, {"doc_id": F.col("doc_id"), "text_sha256": digest}, groups.where("kept").select("doc_id", "text_sha256"), "left_semi")
+    if not groups.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc_id", "text_sha256"])
+    return rows.select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
     groups = simhash.near_duplicates(docs, shingle=4, max_bits=4)
-    return _of(docs, groups.where(F.equal_null("doc_id", "component_id")), "left_semi")
+    kept = groups.where(F.equal_null("doc_id", "component_id")).select("doc_id").distinct()
+    return _join(docs, {"doc_id": F.col("doc_id")}, kept, "left_semi").select("row.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark."""
     found = leaks.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _of(docs, Scratch(spark, "leaks").keep(found, "found"), "left_anti")
+    found = Scratch(spark, "leaks").keep(found, "found").select("doc_id").distinct()
+    return _join(docs, {"doc_id": F.col("doc_id")}, found, "left_anti").select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats each document as often as the mix takes it; ``copy`` numbers the repeats from 1."""
+    """Repeats each document as often as the mix takes it.
+
+    The last column numbers the repeats from 1. It is named copy, or copy_2 and so on if documents have such a column.
+    """
     taken = Scratch(spark, "mixed").keep(mixing.mix(docs).groupBy("doc_id", "source", "size").agg(
-        F.max("copies").alias("copies")).where("copies > 0"), "taken")
-    taken = maybe_broadcast(taken.select(*[F.col(c).alias(f"_{c}") for c in taken.columns]), DIGEST_BYTES)
-    size = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0))
-    rows = docs.join(taken, F.equal_null("doc_id", "_doc_id") & F.equal_null("source", "_source") & (size == F.col("_size")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy"))
+        F.max("copies").cast("int").alias("copies")).where("copies > 0"), "taken")
+    keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0))}
+    names = {name.lower() for name in docs.columns}
+    copy = next(name for name in chain(["copy"], (f"copy_{n}" for n in count(2))) if name not in names)
+    return _join(docs, keys, taken, "inner").select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias(copy))
 
 
 STAGES = [
