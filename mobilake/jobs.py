@@ -446,12 +446,12 @@ def vehicle_feed_validation(spark: SparkSession, data_dir: str, quarantine_table
                             checked_table: str | None = None) -> DataFrame:
     """Counts of vehicle records per validation outcome; failing records go to a quarantine table.
 
-    ``checked_table`` keeps all records by outcome; its valid part feeds later steps.
+    ``checked_table``, if named, keeps all records by outcome; its valid part feeds later steps.
     """
     landed = Landed(spark, data_dir)
     tagged = quality.tag_vehicle_records(landed.vehicle_status, landed.provider_docs)
-    return quality.check_feed(tagged, schemas.VEHICLE_STATUS, checked_table or new_run_dir(spark, "checked_vehicle_status"),
-                              quarantine_table or new_run_dir(spark, "quarantine_vehicle_status"))
+    return quality.check_feed(tagged, schemas.VEHICLE_STATUS, quality.VEHICLE_REASONS,
+                              quarantine_table or new_run_dir(spark, "quarantine_vehicle_status"), checked_table)
 
 
 STATION_RECORD = (
@@ -465,8 +465,8 @@ def station_status_validation(spark: SparkSession, data_dir: str, quarantine_tab
     """Counts of station status records per validation outcome, stored like those of the vehicle feed."""
     landed = Landed(spark, data_dir)
     tagged = quality.tag_station_records(landed.station_status_docs, landed.station_info)
-    return quality.check_feed(tagged, STATION_RECORD, checked_table or new_run_dir(spark, "checked_station_status"),
-                              quarantine_table or new_run_dir(spark, "quarantine_station_status"))
+    return quality.check_feed(tagged, STATION_RECORD, quality.STATION_REASONS,
+                              quarantine_table or new_run_dir(spark, "quarantine_station_status"), checked_table)
 
 
 def stale_vehicle_records(spark: SparkSession, data_dir: str, max_lag_seconds: float = 3600) -> DataFrame:

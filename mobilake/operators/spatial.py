@@ -1,6 +1,6 @@
 """Point-to-zone assignment over quarter polygons.
 
-Zones are indexed once on a regular lon/lat grid: every grid cell that a polygon part's
+Zones are indexed once on a lon/lat grid, divided further only where edges crowd: every grid cell that a polygon part's
 envelope touches gets that part as a candidate, and each cell holds its candidates as one
 array sorted by feature position, latest first. Assigning points is then a single left
 equi-join on the point's cell, followed by an exact ray-casting test over that cell's few
@@ -11,6 +11,7 @@ shuffle of the points when the index is broadcast, and it keeps one output row p
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,15 +65,40 @@ def _valid_coordinate(lat: Column, lon: Column) -> Column:
 
 
 CELL_MARGIN = 1e-9
+NOWHERE = -(1 << 40)  # column of the grid that holds no cell
 EDGES_TYPE = "array<struct<x1:double,y1:double,x2:double,y2:double>>"
 
 
-def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
-    """Grid cell -> candidate parts, latest feature first.
+def _strip() -> Column:
+    """The part's edges that overlap a cell's latitude band and are not wholly west of it."""
+    m, size = F.lit(CELL_MARGIN), F.col("_size")
+    x0, y0, y1 = F.col("_cx") * size - m, F.col("_cy") * size - m, (F.col("_cy") + 1) * size + m
+    return F.filter("edges", lambda e: (F.greatest(e.y1, e.y2) >= y0) & (F.least(e.y1, e.y2) <= y1) & (F.greatest(e.x1, e.x2) >= x0))
 
-    For each (cell, part) only the edges that can matter to a point of the cell are kept:
-    those overlapping the cell's latitude band and not wholly west of it (a rightward ray
-    from inside the cell cannot cross any other edge, and no other edge can hold the point).
+
+def _divided(cells: DataFrame, levels: int) -> tuple[DataFrame, DataFrame]:
+    """Splits crowded cells of the coarsest grid; returns the cells and, per coarse cell, the level its points use.
+
+    A cell is halved in both directions until it holds about ``CELL_EDGES`` edges, ``levels`` times at most.
+    """
+    inside = lambda e: ((F.greatest(e.x1, e.x2) >= F.col("_cx") * F.col("_size")) & (F.least(e.x1, e.x2) <= (F.col("_cx") + 1) * F.col("_size"))
+                        & (F.greatest(e.y1, e.y2) >= F.col("_cy") * F.col("_size")) & (F.least(e.y1, e.y2) <= (F.col("_cy") + 1) * F.col("_size")))
+    held = cells.groupBy("_cx", "_cy").agg(F.sum(F.size(F.filter("edges", inside))).alias("n"))
+    level = F.ceil(F.log2(F.greatest(F.col("n") / CELL_EDGES, F.lit(1))) / 2)
+    directory = held.select("_cx", "_cy", F.least(level, F.lit(levels)).cast("int").alias("_level"))
+    parts = F.pow(F.lit(2), "_level").cast("long")
+    split = lambda c: F.explode(F.sequence(F.col(c) * F.col("_parts"), (F.col(c) + 1) * F.col("_parts") - 1))
+    fine = cells.drop("_level").join(directory, ["_cx", "_cy"]).withColumn("_parts", parts)
+    fine = fine.withColumn("_cx", split("_cx")).withColumn("_cy", split("_cy")).withColumn("_size", F.col("_size") / F.col("_parts"))
+    return fine.drop("_parts"), directory
+
+
+def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES, levels: int = 0) -> tuple[DataFrame, DataFrame | None]:
+    """Grid cell (_level, _cx, _cy) -> candidate parts, latest feature first; and the levels, if there are several.
+
+    The cells of level 0 are ``cell`` degrees wide. For each (cell, part) only the edges that can matter to a
+    point of the cell are kept: those overlapping the cell's latitude band and not wholly west of it (a
+    rightward ray from inside the cell cannot cross any other edge, and no other edge can hold the point).
     A cell that no kept edge reaches is wholly inside or wholly outside the part: outside
     cells drop the candidate, inside cells mark it ``full`` so its points need no ray casting.
     """
@@ -81,18 +107,13 @@ def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
         "_cx", F.explode(F.sequence(_cell(F.col("min_lon"), cell), _cell(F.col("max_lon"), cell)))
     ).withColumn(
         "_cy", F.explode(F.sequence(_cell(F.col("min_lat"), cell), _cell(F.col("max_lat"), cell)))
-    )
-    m = F.lit(CELL_MARGIN)
-    x0, x1 = F.col("_cx") * F.lit(cell) - m, (F.col("_cx") + 1) * F.lit(cell) + m
-    y0, y1 = F.col("_cy") * F.lit(cell) - m, (F.col("_cy") + 1) * F.lit(cell) + m
-    strip = F.filter(
-        "edges",
-        lambda e: (F.greatest(e.y1, e.y2) >= y0) & (F.least(e.y1, e.y2) <= y1) & (F.greatest(e.x1, e.x2) >= x0),
-    )
-    cells = cells.withColumn("_strip", strip).withColumn(
+    ).withColumn("_size", F.lit(cell)).withColumn("_level", F.lit(0))
+    cells, directory = _divided(cells.withColumn("edges", _strip()), levels) if levels else (cells, None)
+    x1 = (F.col("_cx") + 1) * F.col("_size") + F.lit(CELL_MARGIN)
+    cells = cells.withColumn("_strip", _strip()).withColumn(
         "_touch", F.exists("_strip", lambda e: F.least(e.x1, e.x2) <= x1)
     ).withColumn(
-        "_centre_in", point_in_edges(f"((_cx + 0.5) * {cell!r})", f"((_cy + 0.5) * {cell!r})", "_strip")
+        "_centre_in", point_in_edges("((_cx + 0.5) * _size)", "((_cy + 0.5) * _size)", "_strip")
     ).where(F.col("_touch") | F.col("_centre_in"))
     full = ~F.col("_touch") & F.col("_centre_in")
     candidate = F.struct(
@@ -108,30 +129,35 @@ def zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES) -> DataFrame:
         F.when(full, F.array().cast(EDGES_TYPE))
         .otherwise(F.col("_strip")).alias("edges"),
     )
-    return cells.groupBy("_cx", "_cy").agg(F.sort_array(F.collect_list(candidate), asc=False).alias("_cands"))
+    return cells.groupBy("_level", "_cx", "_cy").agg(F.sort_array(F.collect_list(candidate), asc=False).alias("_cands")), directory
 
 
-MAX_CELLS_PER_SIDE = 512
+#: Cells that the coarsest grid has on a side at most, and edges that a cell should hold.
+COARSE_CELLS, CELL_EDGES = 128, 16
 
 
 @dataclass(frozen=True)
 class ZoneIndex:
-    """A zone grid index ready for joining, with the cell size points must use."""
+    """A zone grid index ready for joining, the size of its coarsest cells and, if it has several levels, where each holds.
+
+    ``shuffled`` says that the index is too large to broadcast, so that points are shuffled by their cell.
+    """
 
     index: DataFrame
     cell: float
+    directory: DataFrame | None = None
+    shuffled: bool = False
 
 
-def build_zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES,
-                     max_cells_per_side: int = MAX_CELLS_PER_SIDE,
+def build_zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES, coarse_cells: int = COARSE_CELLS,
                      limit_bytes: int = BROADCAST_LIMIT_BYTES) -> ZoneIndex:
     """Sizes and builds the zone index with a single Spark action over the parts.
 
-    The cell size is the requested one, widened so the zones' extent spans at most
-    ``max_cells_per_side`` cells (a continent-sized polygon gets coarse cells instead of
-    millions). The index is broadcast only if an upper bound of its size, every part's edges
-    repeated in every cell its envelope spans, fits ``limit_bytes``; otherwise the cell join
-    runs as a sort-merge join, where a hot cell can be split by adaptive skew handling since
+    Zones of a town get cells of the requested size. Where the zones' extent spans more than ``coarse_cells`` of
+    them, the grid starts with cells twice, four times, ... as wide, and only those crowded with edges are divided,
+    down to the requested size: a continent costs as many cells as its borders need. The index is broadcast only if an
+    upper bound of its size, every part's edges repeated in every cell its envelope spans, fits ``limit_bytes``;
+    otherwise the cell join runs as a sort-merge join, where a hot cell can be split by adaptive skew handling since
     the index holds exactly one row per cell.
     """
     w = F.col("max_lon") - F.col("min_lon")
@@ -144,14 +170,18 @@ def build_zone_index(parts: DataFrame, cell: float = ZONE_CELL_DEGREES,
         F.count(F.lit(1)).alias("n"),
     ).first()
     if m is None or m["x0"] is None:
-        return ZoneIndex(F.broadcast(zone_index(parts, cell)), cell)
-    size = max(cell, max(m["x1"] - m["x0"], m["y1"] - m["y0"]) / max_cells_per_side)
+        return ZoneIndex(F.broadcast(zone_index(parts, cell)[0]), cell)
+    levels = max(0, math.ceil(math.log2(max(m["x1"] - m["x0"], m["y1"] - m["y0"], cell) / cell / coarse_cells)))
+    size = cell * 2**levels
     # edges x (w/size + 2) x (h/size + 2) summed over parts, 32 bytes an edge, 96 a candidate
     edge_cells = m["ewh"] / size**2 + 2 * m["ew"] / size + 4 * m["e"]
     part_cells = m["n"] * ((m["x1"] - m["x0"]) / size + 2) * ((m["y1"] - m["y0"]) / size + 2)
-    index = zone_index(parts, size)
-    fits = 32 * edge_cells + 96 * part_cells <= limit_bytes
-    return ZoneIndex(F.broadcast(index) if fits else index, size)
+    index, directory = zone_index(parts, size, levels)
+    if directory is None:
+        fits = 32 * edge_cells + 96 * part_cells <= limit_bytes
+        return ZoneIndex(F.broadcast(index) if fits else index, size, shuffled=not fits)
+    # the coarsest grid is bounded, so its directory always fits
+    return ZoneIndex(index, size, F.broadcast(directory), shuffled=True)
 
 
 def _holding(x: str, y: str) -> Column:
@@ -167,10 +197,21 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _with_cell(points: DataFrame, lat: str, lon: str, cell: float) -> DataFrame:
+def _candidates(points: DataFrame, lat: str, lon: str, index: ZoneIndex, how: str) -> DataFrame:
+    """Joins each point to the candidates of its cell; if they are shuffled, points without coordinates go to all tasks."""
     la, lo = F.col(lat), F.col(lon)
     ok = _valid_coordinate(la, lo)
-    return points.withColumn("_cx", F.when(ok, _cell(lo, cell))).withColumn("_cy", F.when(ok, _cell(la, cell)))
+    own = [_quoted(c) for c, kind in points.dtypes if "map<" not in kind] if index.shuffled else []
+    spread = F.pmod(F.xxhash64(*own), F.lit(1 << 16)) if own else F.lit(0)
+    tagged = points.withColumn("_cx", F.when(ok, _cell(lo, index.cell)).otherwise(F.lit(NOWHERE))).withColumn(
+        "_cy", F.when(ok, _cell(la, index.cell)).otherwise(spread)).withColumn("_level", F.lit(0))
+    if index.directory is not None:
+        size = F.lit(index.cell) / F.pow(F.lit(2), "_level").cast("long")
+        tagged = tagged.drop("_level").join(index.directory, ["_cx", "_cy"], "left").withColumns({
+            "_cx": F.when(F.col("_level") > 0, F.floor(lo / size)).otherwise(F.col("_cx")),
+            "_cy": F.when(F.col("_level") > 0, F.floor(la / size)).otherwise(F.col("_cy")),
+            "_level": F.coalesce("_level", F.lit(0))})
+    return tagged.join(index.index, ["_level", "_cx", "_cy"], how)
 
 
 def assign_zones(
@@ -189,7 +230,7 @@ def assign_zones(
     null or NaN coordinates get nulls. Every input row is kept, repeats included.
     """
     index = index or build_zone_index(parts, cell)
-    tagged = _with_cell(points, lat, lon, index.cell).join(index.index, ["_cx", "_cy"], "left")
+    tagged = _candidates(points, lat, lon, index, "left")
     # a generator of one row: later filters on the zone cannot pass it and repeat the test
     winner = F.explode_outer(F.slice(_holding(_quoted(lon), _quoted(lat)), 1, 1))
     return tagged.select(*[F.col(c) for c in points.columns], winner.alias("_win")).select(
@@ -213,7 +254,7 @@ def match_all_zones(
     A feature matched by two of its parts is listed once. Points with no match give no row.
     """
     index = index or build_zone_index(parts, cell)
-    tagged = _with_cell(points, lat, lon, index.cell).join(index.index, ["_cx", "_cy"], "inner")
+    tagged = _candidates(points, lat, lon, index, "inner")
     features = F.array_distinct(
         F.transform(_holding(_quoted(lon), _quoted(lat)),
                     lambda c: F.struct(c.feature_no.alias("feature_no"), c.qnr.alias("qnr")))

@@ -6,7 +6,9 @@ be written to a quarantine table and inspected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from mobilake import config
@@ -17,6 +19,8 @@ from mobilake.operators.relational import maybe_broadcast
 from mobilake.sources import committed, feeds
 
 VALID = "valid"
+VEHICLE_REASONS = ("null_bike_id", "null_provider", "unknown_provider", "null_coordinate", "nan_coordinate", "outside_box", "null_flag")
+STATION_REASONS = ("null_station_id", "unknown_station", "null_count", "negative_count", "over_capacity", "null_renting")
 
 
 def tag_vehicle_records(vehicles: DataFrame, provider_docs: DataFrame,
@@ -69,11 +73,6 @@ def tag_station_records(pages: DataFrame, station_info: DataFrame) -> DataFrame:
     return with_cap.withColumn("reason", reason).drop("_capacity", "_cap_known")
 
 
-def reason_counts(tagged: DataFrame) -> DataFrame:
-    """Rows per reason occurring."""
-    return tagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
 def valid_rows(tagged: DataFrame) -> DataFrame:
     """The rows that passed every rule, without the reason column."""
     return tagged.where(F.col("reason") == VALID).drop("reason")
@@ -83,14 +82,20 @@ def quarantined_rows(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason") != VALID)
 
 
-def check_feed(tagged: DataFrame, ddl: str, checked_table: str, quarantine_table: str) -> DataFrame:
-    """Stores tagged records and returns their counts per reason; the feed is read once.
+def check_feed(tagged: DataFrame, ddl: str, reasons: Sequence[str], quarantine_table: str,
+               checked_table: str | None = None) -> DataFrame:
+    """Stores the failing records and returns the number of records per outcome; the feed is read once.
 
-    ``checked_table`` receives every record, divided by reason, so that :func:`valid_rows` of it
-    passes the valid ones on unchanged; the failing ones are copied to ``quarantine_table``.
+    ``reasons`` lists the outcomes beside valid. With ``checked_table`` every record is stored there, too, divided
+    by reason, so that :func:`valid_rows` of it passes the valid ones on; otherwise valid records are only counted.
     """
-    ddl += ", reason STRING"
-    version = committed.append_batch(tagged, checked_table, ddl, note="check", divided_by=["reason"])
-    checked = committed.read_batches(tagged.sparkSession, checked_table, ddl, [version])
-    committed.append_batch(quarantined_rows(checked), quarantine_table, ddl, note="quarantine")
-    return reason_counts(checked)
+    spark, ddl = tagged.sparkSession, ddl + ", reason STRING"
+    counts = Observation()
+    tagged = tagged.observe(counts, *[F.count_if(F.col("reason") == r).alias(r) for r in (*reasons, VALID)])
+    if checked_table is None:
+        committed.append_batch(quarantined_rows(tagged), quarantine_table, ddl, note="quarantine")
+    else:
+        version = committed.append_batch(tagged, checked_table, ddl, note="check", divided_by=["reason"])
+        committed.append_batch(quarantined_rows(committed.read_batches(spark, checked_table, ddl, [version])), quarantine_table, ddl,
+                               note="quarantine")
+    return spark.createDataFrame([(r, n) for r, n in counts.get.items() if n], "reason STRING, n_rows BIGINT")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import math
 import random
 
 from pyspark.sql import functions as F
 
 from mobilake.operators.asof import join_in_force, join_in_force_per_key
 from mobilake.operators.serial import landing_positions
-from mobilake.operators.spatial import assign_zones, match_all_zones, zone_parts
+from mobilake.operators.spatial import assign_zones, build_zone_index, match_all_zones, zone_parts
 
 ZONES_SCHEMA = "feature_no int, qname string, qnr int, kname string, knr int, geometry_type string, coordinates string"
 
@@ -89,6 +91,28 @@ def test_grid_index_equals_brute_force(spark):
     assert got == expected
 
 
+def test_zones_of_very_different_extent_share_an_index(spark):
+    """A made-up country with a jagged border around a town of small quarters; the smallest cells would be 8,000 to a side."""
+    rnd, features = random.Random(8), []
+    border = [[20 + (20 + rnd.random()) * math.cos(a / 300 * math.tau), 20 + (18 + rnd.random()) * math.sin(a / 300 * math.tau)] for a in range(300)]
+    features.append((0, [[border]]))
+    for fno in range(1, 40):
+        x, y, r = rnd.uniform(20, 20.2), rnd.uniform(20, 20.2), rnd.uniform(0.005, 0.03)
+        features.append((fno, [[[[x + r * math.cos(a), y + r * math.sin(a)] for a in range(6)]]]))
+    zones = spark.createDataFrame([(f, f"z{f}", f, "k", 1, "Polygon", json.dumps(parts[0])) for f, parts in features], ZONES_SCHEMA)
+    near = [[x + rnd.uniform(-0.01, 0.01), y + rnd.uniform(-0.01, 0.01)] for x, y in border]
+    places = [*border[:20], *near, *[[rnd.uniform(19.9, 20.3), rnd.uniform(19.9, 20.3)] for _ in range(500)],
+              *[[rnd.uniform(-3, 43), rnd.uniform(-3, 43)] for _ in range(200)]]
+    points = [(i, x, y) for i, (x, y) in enumerate(places)]
+    pts = spark.createDataFrame([*points, (-1, None, 20.0), (-2, float("nan"), 20.0)], "pid int, lon double, lat double")
+    index = build_zone_index(zone_parts(zones), limit_bytes=0)
+    levels = {r["_level"] for r in index.index.select("_level").distinct().collect()}
+    assert index.directory is not None and len(levels) > 1
+    assert index.index.agg(F.max(F.size(F.get("_cands", 0)["edges"]))).first()[0] < 150
+    got = {r.pid: r.feature_no for r in assign_zones(pts, index=index).collect()}
+    assert got == {pid: _brute_force_zone(x, y, features) for pid, x, y in points} | {-1: None, -2: None}
+
+
 def test_records_join_the_snapshot_in_force(spark):
     versions = spark.createDataFrame(
         [(100, "p", "v100"), (200, "p", "v200"), (200, "p", "v200b"), (300, "q", "v300")],
