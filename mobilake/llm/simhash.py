@@ -14,7 +14,7 @@ larger than ``TILE`` is compared in pairs of tiles by separate tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mobilake.llm.words import bounded_parts
 from mobilake.operators.graph import components
 from mobilake.sources.scratch import Scratch
 
@@ -31,24 +32,28 @@ TILE = 16384
 SLICE = 1 << 16
 
 
-def shingle_hashes(text: bytes | None, shingle: int) -> list[int]:
-    """XXH64 of each run of ``shingle`` words, repeats included; of all words if there are fewer."""
-    words = (text or b"").lower().split()  # bytes: A-Z and ASCII white space only
-    digest = xxhash.xxh64_intdigest
-    if len(words) <= shingle:
-        return [digest(b" ".join(words), SEED)] if words else []
-    return [digest(b" ".join(words[i:i + shingle]), SEED) for i in range(len(words) - shingle + 1)]
-
-
-def majority_bits(hashes: list[int]) -> int:
-    """The number whose bits are set in more than half of ``hashes`` (as a signed 64-bit value)."""
-    if not hashes:
-        return 0
-    votes = np.zeros(64, np.int64)
-    for i in range(0, len(hashes), SLICE):
-        part = np.array(hashes[i:i + SLICE], ">u8").view(np.uint8).reshape(-1, 8)
-        votes += np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * votes > len(hashes)).view(">i8")[0])
+def shingle_hashes(text: bytes | None, shingle: int) -> Iterator[list[int]]:
+    """XXH64 of each run of ``shingle`` words, repeats included, or of all words if there are fewer, part by part."""
+    digest, before = xxhash.xxh64_intdigest, []
+    for part in bounded_parts(text or b""):
+        words = before + part.lower().split()  # bytes: A-Z and ASCII white space only
+        yield [digest(b" ".join(words[i:i + shingle]), SEED) for i in range(len(words) - shingle + 1)]
+        before = words[-(shingle - 1):] if shingle > 1 else []
+        if len(words) >= shingle:
+            text = None  # there is a whole run
+    if text and before:
+        yield [digest(b" ".join(before), SEED)]
+
+
+def majority_bits(parts: Iterable[list[int]]) -> int:
+    """The number whose bits are set in more than half of the hashes in ``parts`` (as a signed 64-bit value)."""
+    votes, n = np.zeros(64, np.int64), 0
+    for hashes in parts:
+        n += len(hashes)
+        for i in range(0, len(hashes), SLICE):
+            part = np.array(hashes[i:i + SLICE], ">u8").view(np.uint8).reshape(-1, 8)
+            votes += np.unpackbits(part, axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * votes > n).view(">i8")[0])
 
 
 def _fingerprints(shingle: int):

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 20
+#: Bytes of text that are worked on at once; numbers made from them take many times the room.
+CHUNK_BYTES = 1 << 18
 SPACES = b" \t\n\r\x0b\x0c"
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -30,7 +31,7 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-POWERS, INVERSES = powers(2 * CHUNK_BYTES), powers(2 * CHUNK_BYTES, pow(_BASE, -1, 1 << 64))
+POWERS, INVERSES = powers(1 << 21), powers(1 << 21, pow(_BASE, -1, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -40,7 +41,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _parts(text: bytes) -> Iterator[bytes]:
+def bounded_parts(text: bytes) -> Iterator[bytes]:
     """The text in parts of bounded length that end at white space wherever there is some."""
     start = 0
     while len(text) - start > CHUNK_BYTES:
@@ -56,7 +57,7 @@ def _parts(text: bytes) -> Iterator[bytes]:
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first byte of each word; equal words, A-Z or a-z, have equal hashes."""
     hashes, firsts, before = [], [], 0
-    for part in _parts(text):
+    for part in bounded_parts(text):
         data = np.frombuffer(part, np.uint8)
         space = np.r_[True, _IS_SPACE[data], True]
         edge = np.flatnonzero(space[1:] != space[:-1])
