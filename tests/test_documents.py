@@ -24,8 +24,8 @@ def test_vehicle_documents(spark, scratch):
     # made-up feed documents, one of them broken on purpose
     docs = [
         {"last_updated": 1705312800, "data": {"bikes": [
-            {"bike_id": "v1", "lat": 47.376, "lon": 8.535, "is_disabled": False, "is_reserved": False, "provider_id": "tier"},
-            {"bike_id": "v2", "lat": 47.377, "lon": 8.536, "is_disabled": True, "is_reserved": False, "provider_id": "tier",
+            {"bike_id": "v1", "lat": 47.376, "lon": 8.535, "is_disabled": False, "is_reserved": False, "provider_id": "rollo"},
+            {"bike_id": "v2", "lat": 47.377, "lon": 8.536, "is_disabled": True, "is_reserved": False, "provider_id": "rollo",
              "extra_field": 1}]}},
         {"last_updated": 1705316400, "data": {"bikes": []}},
     ]
