@@ -13,6 +13,9 @@ only the one that accounts for the most of the text there counts (``_beaten``).
 A band's value is the hash of one of the window's own shingles. Windows without any shingle
 that stands in a template's signature can thus retrieve nothing, and are never formed.
 Everything runs as DataFrame expressions.
+
+References of fewer than five words, such as ``License: MIT``, have no shingle. They are found
+exactly: a phrase that announces licenses, followed by one or several of their names.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mobilake.llm.notices import NOTICES
+from mobilake.llm.notices import NOTICES, SHORT_NAMES
 from mobilake.operators.relational import maybe_broadcast
 from mobilake.sources.scratch import Scratch
 
@@ -32,6 +35,10 @@ SHINGLE = 5
 CONTAINMENT = 0.8
 BANDS = 16
 ROW_BYTES = 128
+#: What announces the names of licenses, and what may stand between these.
+ANNOUNCED = (r"spdx-license-identifier\s*:|licen[cs]es?[\"']?\s*[:=]|terms of|"
+             r"(?:licen[cs]ed|released|distributed|available|published|provided|offered) under")
+BETWEEN = r"(?:[\s\"'(\[),/|&*`]|(?:the|either|both|of|a|an|and|or|any|later|at|your|option|terms|gnu|licen[cs]es?)\b){0,40}+"
 
 
 def notices(spark: SparkSession, rows: list[tuple[str, str]] | None = None) -> DataFrame:
@@ -133,3 +140,37 @@ def find_licenses(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id",
         "doc_id", "license", share.alias("share"), first.cast("int").alias("first"))
     best = verified.groupBy("doc_id", "license").agg(F.max(F.struct("share", (-F.col("first")).alias("back"))).alias("best"))
     return best.select("doc_id", "license", (-F.col("best.back")).alias("first_word"), F.col("best.share").alias("containment"))
+
+
+def find_references(docs: DataFrame, names: dict[str, str] | None = None, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """(doc_id, license, first_word, containment) of licenses that a text announces by their exact names.
+
+    ``names`` gives the license of each name in lower-case words. Case and punctuation don't count,
+    but a name that goes on ("MIT-style") is another one. first_word is where the announcement
+    begins, the first if a license has several; containment is 1. Null texts have no rows.
+    """
+    names = names or SHORT_NAMES
+    gap = r"[^\p{L}\p{N}]{1,3}"
+    longest_first = "|".join(gap.join(n.split()) for n in sorted(names, key=len, reverse=True))
+    name = rf"(?<![\p{{L}}\p{{N}}])(?:{longest_first})(?![-.]?[\p{{L}}\p{{N}}])"
+    found = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.explode(F.array_distinct(F.regexp_extract_all(
+        text_col, F.lit(rf"(?i)\b(?:{ANNOUNCED})(?:{BETWEEN}{name})+"), F.lit(0)))).alias("found"))
+    before = F.expr("left(text, instr(text, found) - 1)")
+    named = found.select("doc_id", F.regexp_count(before, F.lit(r"[\p{L}\p{N}]+")).alias("first_word"),
+                         F.explode(F.regexp_extract_all("found", F.lit(f"(?i){name}"), F.lit(0))).alias("name"))
+    known = notices(docs.sparkSession, [(license, n) for n, license in names.items()]).withColumnRenamed("text", "name")
+    spaced = named.withColumn("name", F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", " "))
+    return spaced.join(F.broadcast(known), "name").groupBy("doc_id", "license").agg(
+        F.min("first_word").alias("first_word"), F.lit(1.0).alias("containment"))
+
+
+def scan_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """(doc_id, license, first_word, containment) of all notices and references, one row per license and text.
+
+    The place with the highest containment counts, the first of equals.
+    """
+    every = find_licenses(docs, templates).unionByName(find_references(docs))
+    best = F.min(F.struct((-F.col("containment")).alias("share"), "first_word")).alias("best")
+    return every.groupBy("doc_id", "license").agg(best).select(
+        "doc_id", "license", "best.first_word", (-F.col("best.share")).alias("containment"))

@@ -153,3 +153,26 @@ def _all() -> list[tuple[str, str]]:
 
 
 NOTICES = _all()
+
+
+def _names() -> dict[str, str]:
+    """License by each exact name, in lower-case words: SPDX identifiers, short and full names with version."""
+    found = {license: license for license, _ in NOTICES}
+    for license, kind, version, _ in GNU:
+        short, full = license.split("-")
+        for v in (version, full):
+            for name in (f"{kind} License", short):
+                found |= {n: license for n in versioned(name, v)}
+            found[f"{short}v{v}"] = found[f"{short}{v}"] = license
+        found |= {f"{license}-only": license, f"{license}-or-later": license}
+    for short, name, versions in NAMES:
+        for version in versions:
+            found |= {n: f"{short}-{version}" for long in (name, short) for n in versioned(long, version)}
+    for license, name in UNVERSIONED:
+        found[name] = found[name.removesuffix(" License")] = license
+    found |= {f"CC {short} {v}": f"CC-{short}-{v}" for short in CREATIVE_COMMONS for v in ("1.0", "2.0", "2.5", "3.0", "4.0")}
+    found["CC0"] = "CC0-1.0"
+    return {" ".join(re.findall(r"[^\W_]+", name.lower())): license for name, license in found.items()}
+
+
+SHORT_NAMES = _names()

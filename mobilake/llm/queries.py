@@ -59,7 +59,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licenses whose notice a document carries."""
-    return licenses.find_licenses(_read(spark, data_dir, "documents"), licenses.notices(spark))
+    return licenses.scan_licenses(_read(spark, data_dir, "documents"), licenses.notices(spark))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

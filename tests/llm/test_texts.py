@@ -85,6 +85,25 @@ def test_related_licenses_are_told_apart(spark):
     assert got == {i: names for i, (_, names) in enumerate(texts)}
 
 
+def test_short_references(spark):
+    texts = [  # made up for the test
+        ("SPDX-License-Identifier: MIT", {"MIT"}), ("License: BSD-3-Clause", {"BSD-3-Clause"}), ("is licensed under GPLv3.", {"GPL-3.0"}),
+        ("under the terms of the GPLv2 or later", {"GPL-2.0"}), ('{"license": "ISC"}', {"ISC"}), ("LICENSE = 'zlib'", {"Zlib"}),
+        ("Licensed under either of Apache License, Version 2.0 or MIT license", {"Apache-2.0", "MIT"}),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later OR LGPL-2.1-only) AND MIT-0", {"GPL-2.0", "LGPL-2.1", "MIT-0"}),
+        ("released under the GNU Lesser General Public License v3", {"LGPL-3.0"}), ("published under CC BY-SA 4.0", {"CC-BY-SA-4.0"}),
+        ("licensed under an MIT-style license", set()), ("License: none. MIT is a university", set()), ("Licensed under GPLv35", set()),
+        ("studied at MIT", set()), ("", set()), (None, set()),
+    ]
+    df = spark.createDataFrame([(i, None if t is None else f"Read, this:\n{t}", "x") for i, (t, _) in enumerate(texts)] * 2,
+                               "doc_id bigint, text string, license string")
+    rows = licenses.scan_licenses(df, licenses.notices(spark)).collect()
+    got = {i: {r["license"] for r in rows if r["doc_id"] == i} for i in range(len(texts))}
+    assert got == {i: names for i, (_, names) in enumerate(texts)}
+    assert len(rows) == sum(len(names) for _, names in texts)
+    assert {r["first_word"] for r in rows if r["doc_id"] in (0, 1, 6)} == {2}
+
+
 def test_mix_meets_its_targets(spark):
     r = random.Random(5)
     rows = [(i, r.choice(["b", "a", "a", "c", None]), "w " * r.randint(0, 60)) for i in range(3000)]
