@@ -7,7 +7,12 @@ with it in one block at least, so the index misses none of them. Candidates are
 by exact weighted similarity: shared over joint shingles, each counted as often as it occurs.
 
 A window without any shingle of a benchmark item has similarity zero, so windows are only
-formed where such shingles occur. The documents are never shuffled. The items travel to the
+formed where such shingles occur, and compared only with the items that have one of them: the
+cost of a window doesn't grow with the benchmark. At a radius this wide a block has three or
+four bits and rules out little; the distance of the whole fingerprints, which one unrelated item
+in 600 meets, selects.
+
+Items of fewer words than a shingle match texts that consist of the same words alone. The documents are never shuffled. The items travel to the
 tasks in blocks of bounded size, one pass over the documents for each block.
 """
 
@@ -49,8 +54,12 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], shingle: int, similarity: float, radius: int):
         self.shingle, self.similarity, self.radius = shingle, similarity, radius
         self.ids, self.shingles = [], []
+        self.short: dict[bytes, list[int]] = {}
         for item, text in items:
-            found = shingle_hashes(word_hashes((text or "").encode())[0], shingle)
+            words = word_hashes((text or "").encode())[0]
+            found = shingle_hashes(words, shingle)
+            if 0 < len(words) < shingle:
+                self.short.setdefault(words.tobytes(), []).append(item)
             if len(found):
                 self.ids.append(item)
                 self.shingles.append(found)
@@ -62,25 +71,17 @@ class ItemIndex:
         self.seen = np.zeros(1 << 20, bool)  # by the first bits: rules out almost every shingle at once
         self.seen[every >> np.uint64(44)] = True
         self.prints = np.array([simhash(s, np.zeros(1, np.int64), len(s))[0] for s in self.shingles], np.uint64)
-        self.cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-        self.blocks = [self._by_block(b) for b in range(radius + 1)]
-
-    def _block(self, prints: np.ndarray, b: int) -> np.ndarray:
-        low, high = self.cuts[b], self.cuts[b + 1]
-        return (prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
+        cuts = np.array([64 * i // (radius + 1) for i in range(radius + 2)], np.uint64)
+        self.low, self.masks = cuts[:-1, None], (np.uint64(1) << np.diff(cuts)[:, None]) - np.uint64(1)
+        self.blocks = self._blocks(self.prints)
 
-    def _by_block(self, b: int) -> dict[int, np.ndarray]:
-        values = self._block(self.prints, b)
-        return {int(v): values == v for v in np.unique(values)}
+    def _blocks(self, prints: np.ndarray) -> np.ndarray:
+        """A row for each block, a column for each fingerprint."""
+        return ((prints >> self.low) & self.masks).astype(np.uint64)
 
     def candidates(self, window: np.uint64, among: np.ndarray) -> np.ndarray:
         """Items of ``among`` within the radius of a window's fingerprint."""
-        met = np.zeros(len(self.ids), bool)
-        for b, index in enumerate(self.blocks):
-            found = index.get(int(self._block(window, b)))
-            if found is not None:
-                met |= found
-        among = among[met[among]]
+        among = among[(self.blocks[:, among] == self._blocks(window)).any(axis=0)]
         return among[np.bitwise_count(self.prints[among] ^ window) <= self.radius]
 
     def similar(self, item: int, window: np.ndarray) -> float:
@@ -123,6 +124,9 @@ def _scan(shared):
             rows = []
             for lo, words, bounds in joined(batch.column(1).cast(pa.binary()).to_pylist()):
                 shingles = shingle_hashes(words, index.shingle)
+                for t in np.flatnonzero(np.diff(bounds) < index.shingle) if index.short else ():
+                    own = words[bounds[t]:bounds[t + 1]]
+                    rows += [(batch.column(0)[lo + int(t)].as_py(), i, 0, len(own), 1.0) for i in index.short.get(own.tobytes(), ())]
                 near = np.flatnonzero(index.seen[shingles >> np.uint64(44)])
                 for t in np.unique(np.searchsorted(bounds, near, "right") - 1):  # texts that hold one, perhaps
                     own = shingles[bounds[t]:max(bounds[t], bounds[t + 1] - index.shingle + 1)]
@@ -143,8 +147,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     The row describes the most similar window, the first of equals. Documents without a
     benchmark item have no row. Words differ by more than A-Z against a-z. Documents shorter
-    than an item are compared as a whole. Null texts, and items of fewer than ``shingle``
-    words, which ordinary prose may repeat by chance, match nothing. Repeated documents or
+    than an item are compared as a whole. Items of fewer than ``shingle`` words, which ordinary
+    prose may repeat by chance, match only texts of exactly these words. Null texts and items
+    without words match nothing. Repeated documents or
     items each have their own rows.
     """
     spark = docs.sparkSession

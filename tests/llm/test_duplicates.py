@@ -123,15 +123,44 @@ def test_benchmark_leaks(spark):
     items = {i: prose(i, 15 + i) for i in range(12)} | {90: "too short", 91: None}
     near = items[10].split()
     near[12] = "changed"
-    texts = {1: items[0], 2: prose(60, 50) + "\n" + items[5].upper() + " " + prose(61, 20), 3: prose(62, 70), 4: None, 5: "too short",
+    texts = {1: items[0], 2: prose(60, 50) + "\n" + items[5].upper() + " " + prose(61, 20), 3: prose(62, 70), 4: None, 5: "too short", 9: "Too short.", 10: "TOO\tshort", 11: "is too short",
              6: prose(63, 9) + " " + " ".join(items[11].split()[:13]), 7: prose(64, 900) + " " + items[3], 8: " ".join(near[:12] + near[13:])}
     bench = spark.createDataFrame([*items.items()], "item_id bigint, text string")
     found = leaks.find_leaks(frame(spark, texts), bench).collect()
-    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found if r["similarity"] == 1} == {(1, 0, 0), (2, 5, 50), (7, 3, 900)}
-    assert {r["doc_id"] for r in found} == {1, 2, 7}
+    assert {(r["doc_id"], r["item_id"], r["first_word"]) for r in found if r["similarity"] == 1} == {
+        (1, 0, 0), (2, 5, 50), (5, 90, 0), (7, 3, 900), (10, 90, 0)}
+    assert {r["doc_id"] for r in found} == {1, 2, 5, 7, 10}
     assert leaks.find_leaks(frame(spark, texts), bench.where("false")).count() == 0
 
 
+def test_leaks_equal_a_comparison_of_all_windows(spark):
+    r = random.Random(8)
+    items = {i: prose(500 + i, r.randint(12, 40)) for i in range(15)}
+    items[20] = items[3] + " " + prose(520, 4)  # similar items share shingles
+    texts = {}
+    for d in range(120):
+        words = items[r.choice([*items])].split()
+        for _ in range(r.randint(0, 3)):
+            words[r.randrange(len(words))] = r.choice(["changed", words[0]])
+        texts[d] = " ".join([prose(600 + d, r.randint(1, 30)), *words, prose(800 + d, r.randint(1, 30))])
+
+    def parts(words: list[str]) -> Counter:
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    expected = {}
+    for d, text in texts.items():
+        words = text.split()
+        for i, item in items.items():
+            own, size = parts(item.split()), len(item.split())
+            windows = [parts(words[k:k + size]) for k in range(max(1, len(words) - size + 1))]
+            best = max((own & w).total() / (own | w).total() for w in windows)
+            if best >= 0.8:
+                expected[d, i] = round(best, 9)
+    bench = spark.createDataFrame([*items.items()], "item_id bigint, text string")
+    found = {(x["doc_id"], x["item_id"]): round(x["similarity"], 9) for x in leaks.find_leaks(frame(spark, texts), bench).collect()}
+    assert found == expected and len(found) > 30
+
+
 def test_windows_near_the_threshold_are_found():
     """Windows of just enough similarity lie within the radius of the index."""
     r, hit = random.Random(4), 0
