@@ -39,7 +39,7 @@ from mobilake.sources.scratch import Scratch
 LENGTH = 200
 #: Consecutive windows among whose starts a place is chosen; more give fewer suffixes and longer edges.
 SPREAD = 80
-BATCHES = 2
+BATCHES = 4
 #: Bytes of text hashed at once.
 PART = 1 << 19
 #: Entries among which a task looks for repeats before the shuffle.
