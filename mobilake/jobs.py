@@ -549,6 +549,11 @@ def quarter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.quarter_flows(Lake(spark, data_dir).free_float_loc())
 
 
+def open_data_flows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Vehicle moves as open data: each in the finest detail that at least ``k`` vehicles share."""
+    return histories.open_data_flows(Lake(spark, data_dir).free_float_loc(), Landed(spark, data_dir).zone_features, k)
+
+
 def distinct_vehicle_rollup(spark: SparkSession, data_dir: str, sketch_table: str | None = None) -> DataFrame:
     """Different vehicles per hour, day and week in each quarter, district and the city, merged from stored hourly sketches."""
     table, rows = sketch_table or new_run_dir(spark, "vehicle_sketches"), fleets.vehicle_sketches(Lake(spark, data_dir).free_float_loc())

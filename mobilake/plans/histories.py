@@ -7,6 +7,8 @@ station or vehicle, so repeated records and landing order change nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from mobilake.functions.temporal import epoch_to_local
 from mobilake.operators.relational import maybe_broadcast
 from mobilake.operators.spatial import assign_zones, zone_parts
 from mobilake.sources import feeds
+from mobilake.sources.scratch import Scratch
 
 STATE = ["station_id", "name", "provider_id", "lat", "lon"]
 
@@ -58,19 +61,54 @@ def station_outages(lake_status: DataFrame) -> DataFrame:
     ).select("station_id", "started", "ended", "n_polls")
 
 
-def quarter_flows(lake_free_float: DataFrame) -> DataFrame:
-    """Moves of vehicles between quarters per day of arrival, from where each vehicle is seen next.
+VEHICLE = ["provider_id", "vehicle_id"]
+
+
+def quarter_moves(lake_free_float: DataFrame) -> DataFrame:
+    """Moves of vehicles between quarters: vehicle, time of arrival, from_qnr and to_qnr.
 
     A vehicle listed at several positions at one time counts at the smallest latitude, then longitude.
     """
-    vehicle = ["provider_id", "vehicle_id"]
-    seen = lake_free_float.where(F.col("vehicle_id").isNotNull()).groupBy(*vehicle, "last_updated").agg(
+    seen = lake_free_float.where(F.col("vehicle_id").isNotNull()).groupBy(*VEHICLE, "last_updated").agg(
         F.min(F.struct("lat", "lon", "qnr")).alias("_at"))
-    before = F.lag(F.struct("_at.qnr")).over(Window.partitionBy(*vehicle).orderBy("last_updated"))
-    moves = seen.select(*vehicle, F.to_date("last_updated").alias("day"), before.alias("_before"),
-                        F.col("_at.qnr").alias("to_qnr")).where(
-        F.col("_before").isNotNull() & ~F.equal_null("_before.qnr", "to_qnr"))
+    before = F.lag(F.struct("_at.qnr")).over(Window.partitionBy(*VEHICLE).orderBy("last_updated"))
+    return seen.select(*VEHICLE, "last_updated", before.alias("_before"), F.col("_at.qnr").alias("to_qnr")).where(
+        F.col("_before").isNotNull() & ~F.equal_null("_before.qnr", "to_qnr")).select(
+        *VEHICLE, "last_updated", F.col("_before.qnr").alias("from_qnr"), "to_qnr")
+
+
+def quarter_flows(lake_free_float: DataFrame) -> DataFrame:
+    """Moves of vehicles between quarters per day of arrival, from where each vehicle is seen next."""
     flow = ["day", "from_qnr", "to_qnr"]
-    per_vehicle = moves.withColumn("from_qnr", F.col("_before.qnr")).groupBy(*vehicle, *flow).agg(
+    per_vehicle = quarter_moves(lake_free_float).withColumn("day", F.to_date("last_updated")).groupBy(*VEHICLE, *flow).agg(
         F.count(F.lit(1)).alias("_n"))
     return per_vehicle.groupBy(*flow).agg(F.sum("_n").alias("n_moves"), F.count(F.lit(1)).alias("n_vehicles"))
+
+
+def open_data_flows(lake_free_float: DataFrame, zone_features: DataFrame, k: int = 5) -> DataFrame:
+    """Vehicle moves for publication, each in the finest detail that at least ``k`` vehicles share.
+
+    Level 1 tells hour and quarters, 2 day and quarters, 3 day and districts, 4 the day alone.
+    Moves of groups with fewer vehicles go on to the next level; what is left after the last is
+    not published. Each level's moves are written once, and only few per group go on.
+    """
+    districts = zone_features.groupBy("properties.qnr").agg(F.max_by("properties.knr", "feature_no").alias("knr"))
+    moves = quarter_moves(lake_free_float)
+    for end in ("from", "to"):
+        known = districts.select(F.col("qnr").alias(f"{end}_qnr"), F.col("knr").alias(f"{end}_knr"))
+        moves = moves.join(maybe_broadcast(known, 32), f"{end}_qnr", "left")
+    ends = ["from_qnr", "to_qnr", "from_knr", "to_knr"]
+    left = moves.select(*VEHICLE, F.date_trunc("hour", "last_updated").cast("timestamp_ntz").alias("starts"), *ends, F.lit(1).alias("n"))
+    scratch, published = Scratch(zone_features.sparkSession, "open_data_flows"), []
+    for level, kept in enumerate((ends, ends, ends[2:], []), 1):
+        if level == 2:
+            left = left.withColumn("starts", F.to_date("starts").cast("timestamp_ntz"))
+        group = ["starts", *kept]
+        per_vehicle = left.groupBy(*VEHICLE, *group).agg(F.sum("n").alias("n"))
+        counted = scratch.keep(per_vehicle.withColumn("vehicles", F.count(F.lit(1)).over(Window.partitionBy(*group))), f"level{level}")
+        numbers = [F.col(c) for c in kept[:2]] or [F.lit(None).cast("int")] * 2
+        published.append(counted.where(F.col("vehicles") >= k).groupBy(*group).agg(
+            F.sum("n").alias("n_moves"), F.count(F.lit(1)).alias("n_vehicles")).select(
+            F.lit(level).alias("level"), "starts", numbers[0].alias("from_no"), numbers[1].alias("to_no"), "n_moves", "n_vehicles"))
+        left = counted.where(F.col("vehicles") < k)
+    return reduce(DataFrame.unionAll, published)

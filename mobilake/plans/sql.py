@@ -775,6 +775,35 @@ FROM numbered a JOIN numbered b ON b.provider_id = a.provider_id AND b.vehicle_i
 WHERE a.qnr IS DISTINCT FROM b.qnr GROUP BY ALL
 """
 
+OPEN_DATA_FLOWS_SQL = f"""
+WITH {PROVIDERS_CTE}, {ZONE_CTE}, {LAKE_FREE_FLOAT_CTE},
+seen AS (
+  SELECT DISTINCT ON (provider_id, vehicle_id, last_updated) provider_id, vehicle_id, last_updated, qnr
+  FROM lff WHERE vehicle_id IS NOT NULL ORDER BY provider_id, vehicle_id, last_updated, lat, lon
+),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY provider_id, vehicle_id ORDER BY last_updated) AS n FROM seen),
+districts AS (SELECT properties.qnr AS qnr, arg_max(struct_pack(k := properties.knr), feature_no).k AS knr FROM zone_features GROUP BY ALL),
+moves AS MATERIALIZED (
+  SELECT (b.provider_id, b.vehicle_id) AS v, date_trunc('hour', b.last_updated) AS h, date_trunc('day', b.last_updated) AS d,
+         a.qnr AS fq, b.qnr AS tq, f.knr AS fk, t.knr AS tk
+  FROM numbered a JOIN numbered b ON b.provider_id = a.provider_id AND b.vehicle_id = a.vehicle_id AND b.n = a.n + 1
+  LEFT JOIN districts f ON f.qnr = a.qnr LEFT JOIN districts t ON t.qnr = b.qnr
+  WHERE a.qnr IS DISTINCT FROM b.qnr
+),
+m1 AS MATERIALIZED (SELECT *, count(DISTINCT v) OVER (PARTITION BY h, fq, tq) AS c1 FROM moves),
+m2 AS MATERIALIZED (SELECT *, count(DISTINCT v) OVER (PARTITION BY d, fq, tq) AS c2 FROM m1 WHERE c1 < 5),
+m3 AS MATERIALIZED (SELECT *, count(DISTINCT v) OVER (PARTITION BY d, fk, tk) AS c3 FROM m2 WHERE c2 < 5),
+m4 AS MATERIALIZED (SELECT *, count(DISTINCT v) OVER (PARTITION BY d) AS c4 FROM m3 WHERE c3 < 5),
+published AS (
+  SELECT 1 AS level, h AS starts, fq AS from_no, tq AS to_no, v FROM m1 WHERE c1 >= 5
+  UNION ALL SELECT 2, d, fq, tq, v FROM m2 WHERE c2 >= 5
+  UNION ALL SELECT 3, d, fk, tk, v FROM m3 WHERE c3 >= 5
+  UNION ALL SELECT 4, d, NULL, NULL, v FROM m4 WHERE c4 >= 5
+)
+SELECT level, CAST(starts AS TIMESTAMP) AS starts, from_no, to_no, count(*) AS n_moves, count(DISTINCT v) AS n_vehicles
+FROM published GROUP BY level, starts, from_no, to_no
+"""
+
 VEHICLES_NEAR_STATIONS_SQL = _fact_ctes(ALL_DAYS) + f""",
 places AS (SELECT station_id, min((lat, lon)) AS p FROM lsl GROUP BY ALL),
 free AS (

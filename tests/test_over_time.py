@@ -44,6 +44,20 @@ def test_flows_compare_successive_sightings_and_treat_no_quarter_as_a_place(spar
     assert got == {(1, 2, 2, 2), (2, None, 1, 1), (None, 1, 1, 1)}
 
 
+def test_moves_are_published_where_enough_vehicles_share_them(spark):
+    """Made-up quarters 1 and 2 in district 1, 3 in district 2; groups of two vehicles are published."""
+    zone = lambda no, qnr, knr: (no, (qnr, knr))
+    zones = spark.createDataFrame([zone(0, 1, 9), zone(1, 1, 1), zone(2, 2, 1), zone(3, 3, 2), zone(4, None, 7)],
+                                  "feature_no int, properties struct<qnr: int, knr: int>")
+    at = lambda v, hour, qnr: (v, "p", 47.4, 8.5, False, False, dt.datetime(2024, 1, 1, hour, 5), "Q", qnr)
+    trips = {"a": [(9, 1), (10, 2)], "b": [(9, 1), (10, 2), (12, 3)], "c": [(9, 1), (11, 2)], "d": [(9, 1), (14, 2), (15, 1), (16, 2)],
+             "e": [(9, 1), (13, 3)], "f": [(9, None), (10, 1)], "g": [(9, 3), (10, None)], "h": [(9, 3)]}
+    df = spark.createDataFrame([at(v, *x) for v, seen in trips.items() for x in seen] * 2, schemas.struct_type(schemas.LAKE_FREE_FLOAT_LOC))
+    got = {(r[0], r[1].hour, *r[2:]) for r in histories.open_data_flows(df, zones, k=2).collect()}
+    assert got == {(1, 10, 1, 2, 2, 2), (2, 0, 1, 2, 3, 2), (3, 0, 1, 2, 2, 2), (4, 0, None, None, 3, 3)}
+    assert {r[0] for r in histories.open_data_flows(df, zones, k=9).collect()} == set()
+
+
 def test_a_long_diagonal_chain_of_cells_is_one_hotspot(spark):
     at = lambda i, j, n: [("v%d" % (k % 2), "p", 47.3005 + i / 1000, 8.5005 + j / 1000, False, False, T[0], "Q", 1) for k in range(n)]
     rows = [r for i in range(20) for r in at(i, i if i < 10 else 20 - i, 6)] + at(40, 40, 7)
