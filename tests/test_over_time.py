@@ -97,3 +97,20 @@ def test_a_day_loaded_from_the_stored_lake_equals_the_day_from_the_feeds(spark,
     with redirect_stdout(text):
         loads.read_lake_days(spark, lake_dir, [run_date])[0].explain("formatted")
     assert "load_date#" in text.getvalue().split("PartitionFilters:")[1].split("\n")[0]
+
+
+def test_stations_count_a_moving_vehicle_once_and_their_pairs_are_never_shuffled(spark):
+    hour, free = dt.datetime(2024, 1, 1, 10), "provider_id string, vehicle_id string, is_disabled boolean, lat double, lon double, last_updated timestamp_ntz"
+    sums = spark.createDataFrame([(s, hour, 3) for s in "abc"], "station_id string, nearest_hour timestamp_ntz, sum long")
+    stations = spark.createDataFrame([("a", 47.37, 8.54), ("b", 47.371, 8.54), ("c", 47.39, 8.54)], "station_id string, lat double, lon double")
+    seen = [("p", "moves", False, 47.37, 8.54, T[0]), ("p", "moves", False, 47.371, 8.54, T[1]), ("p", "moves", False, 47.389, 8.54, T[2]),
+            ("p", "stays", False, 47.372, 8.54, T[0]), ("p", "stays", False, 47.372, 8.54, T[1]), ("q", "stays", False, 47.372, 8.54, T[1]),
+            ("p", "broken", True, 47.37, 8.54, T[0]), ("p", None, False, 47.37, 8.54, T[0]), ("p", "late", False, 47.37, 8.54, T[3])]
+    near = nearby.vehicles_near_stations(sums, stations, spark.createDataFrame(seen, free))
+    assert sorted((r.station_id, r.n_docked, r.n_free_float, round(r.nearest_m)) for r in near.collect()) == [
+        ("a", 3, 3, 0), ("b", 3, 3, 0), ("c", 3, 1, 111)]
+    text = io.StringIO()
+    with redirect_stdout(text):
+        near.explain()
+    shuffles = [line for line in text.getvalue().split("\n") if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "station_id" in line and "vehicle_id" in line]
