@@ -51,7 +51,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one row of each text, case aside: that with the largest doc_id."""
-    groups = Scratch(spark, "distinct-texts").keep(exact.exact_duplicates(docs), "groups")
+    groups = Scratch(spark, "distinct-texts").keep(exact.exact_duplicates(docs), "groups", docs.count())
     digest = F.sha2(F.translate(F.coalesce("text", F.lit("")), exact.UPPER, exact.LOWER), 256)
     rows = _join(docs, {"doc_id": F.col("doc_id"), "text_sha256": digest}, groups.where("kept").select("doc_id", "text_sha256"), "left_semi")
     if not groups.groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
@@ -79,7 +79,7 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     The last column numbers the repeats from 1. It is named copy, or copy_2 and so on if documents have such a column.
     """
     taken = Scratch(spark, "mixed").keep(mixing.mix(docs).groupBy("doc_id", "source", "size").agg(
-        F.max("copies").cast("int").alias("copies")).where("copies > 0"), "taken")
+        F.max("copies").cast("int").alias("copies")).where("copies > 0"), "taken", docs.count())
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "size": F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0))}
     names = {name.lower() for name in docs.columns}
     copy = next(name for name in chain(["copy"], (f"copy_{n}" for n in count(2))) if name not in names)

@@ -57,7 +57,7 @@ def name_texts(docs: DataFrame, id_col: str, text_col: str, scratch: Scratch, bl
         named = blocks.join(exact, ["route", "block"]).drop("route", "block")
 
     level = scratch.keep(named.groupBy("doc_id", "text_sha256", "blocks", "at", "name").agg(
-        F.count("*").alias("copies")), "level0")
+        F.count("*").alias("copies")), "level0", docs.count() + alone.count())
     done, longest, n = level.where("blocks = 1"), level.agg(F.max("blocks")).first()[0] or 1, 0
     level = level.where("blocks > 1")
     while 1 << n < longest:
@@ -85,7 +85,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     named = scratch.keep(name_texts(docs, id_col, text_col, scratch, block_bytes, route), "identities")
     groups = named.groupBy("blocks", "name").agg(
         F.max("doc_id").alias("keep_id"), F.sum("copies").alias("group_size"))
-    rows = join_groups(named, scratch.keep(groups, "groups"), ["blocks", "name"], "group_size").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    rows = join_groups(named, scratch.keep(groups, "groups", named.count()), ["blocks", "name"], "group_size").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return rows.select(
         "doc_id", "keep_id", "group_size",
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)).alias("kept"), "text_sha256")

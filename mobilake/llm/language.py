@@ -24,7 +24,10 @@ ORDER = 3
 SYMBOLS = 40
 #: About how many documents of each language are counted in training, chosen by hash of the id.
 TRAINING_DOCS = 4000
-CHUNK_BYTES = 1 << 20
+#: Bytes of text worked on at once; code lengths take many times the room.
+CHUNK_BYTES = 1 << 17
+#: Texts taken from a batch at once.
+TEXTS = 256
 OTHER, FIRST_FREE = 0, 27
 UNDETERMINED = "und"
 
@@ -184,10 +187,14 @@ def predictor(spark: SparkSession, model: Model) -> Callable[[Column | str], Col
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in texts:
-            rows = part.to_pylist()
-            names, scores = shared.value.predict(rows) if shared.value.languages else (
-                [UNDETERMINED] * len(rows), [0.0] * len(rows))
+        for batch in texts:
+            names, scores = [], []
+            for i in range(0, len(batch), TEXTS):
+                rows = batch.slice(i, TEXTS).to_pylist()
+                found = shared.value.predict(rows) if shared.value.languages else (
+                    [UNDETERMINED] * len(rows), [0.0] * len(rows))
+                names += found[0]
+                scores += found[1]
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 

@@ -119,8 +119,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, limit: int = LIMI
         F.col(id_col).cast("long").alias("doc_id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
     ).withColumn("lot", F.xxhash64("doc_id")).withColumn("range", F.pmod(F.shiftright("lot", 40), F.lit(RANGES))), "sizes")
-    ranges = scratch.keep(measured.groupBy("source", "size", "range").agg(F.count("*").alias("docs")), "ranges")
-    sizes = scratch.keep(ranges.groupBy("source", "size").agg(F.sum("docs").alias("docs")), "histogram")
+    ranges = scratch.keep(measured.groupBy("source", "size", "range").agg(F.count("*").alias("docs")), "ranges", measured.count())
+    sizes = scratch.keep(ranges.groupBy("source", "size").agg(F.sum("docs").alias("docs")), "histogram", ranges.count())
     goals = scratch.keep(targets(
         sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size")), weights, limit), "targets")
     dual = balance(sizes, goals, limit, scratch)

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mobilake.llm.words import INVERSES, POWERS, mix
+from mobilake.llm.words import both_powers, mix
 from mobilake.operators.relational import maybe_broadcast
 from mobilake.sources.scratch import Scratch
 
@@ -46,6 +46,7 @@ PART = 1 << 19
 HELD = 1 << 20
 #: What a task can tell of an entry by itself: its windows stand elsewhere, or have to be compared.
 REPEATED, EDGE = 1, 2
+POWERS, INVERSES = both_powers(1 << 21)
 _VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
 

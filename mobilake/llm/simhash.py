@@ -197,7 +197,7 @@ def links(points: DataFrame, max_bits: int, scratch: Scratch, tile: int = TILE)
     """(a, b): links between distinct fingerprints, enough to connect every linked pair."""
     ordered = signatures(points, max_bits).repartition("wild", "rest").sortWithinPartitions("wild", "rest", "bits")
     found = scratch.keep(ordered.mapInArrow(
-        _link_sorted(max_bits, tile), "a bigint, b bigint, rest bigint, tile bigint"), "links")
+        _link_sorted(max_bits, tile), "a bigint, b bigint, rest bigint, tile bigint"), "links", 64 * points.count())
     edges, members = found.where("tile is null").select("a", "b"), found.where("tile is not null")
     if members.isEmpty():
         return edges
@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, max_bits: int = 4, id_col
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     marked = scratch.keep(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    points = scratch.keep(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), "points")
+    points = scratch.keep(marked.groupBy("bits").agg(F.min("doc_id").alias("least")), "points", marked.count())
     roots = components(links(points.select("bits"), max_bits, scratch, tile), scratch)
     rooted = points.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select(
         "bits", "least", F.coalesce("root", "bits").alias("root"))

@@ -31,7 +31,12 @@ def powers(n: int, base: int = _BASE) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-POWERS, INVERSES = powers(1 << 21), powers(1 << 21, pow(_BASE, -1, 1 << 64))
+def both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse."""
+    return powers(n), powers(n, pow(_BASE, -1, 1 << 64))
+
+
+POWERS, INVERSES = both_powers(CHUNK_BYTES)  # every Python worker holds them
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -63,7 +68,7 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         edge = np.flatnonzero(space[1:] != space[:-1])
         first, end = edge[::2], edge[1::2]
         n = len(data)
-        up, down = (POWERS, INVERSES) if n <= len(POWERS) else (powers(n), powers(n, pow(_BASE, -1, 1 << 64)))
+        up, down = (POWERS, INVERSES) if n <= len(POWERS) else both_powers(n)
         total = np.zeros(n + 1, np.uint64)
         np.cumsum(_VALUES[data] * up[:n], out=total[1:])
         hashes.append(mix((total[end] - total[first]) * down[first]))

@@ -31,13 +31,13 @@ def components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     a, b = edges.columns
     state = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    before, n = None, 0
+    before, n, rows = None, 0, None
     while True:
         name = f"stars{n}"
-        state = scratch.keep(state if n == 0 else _small_star(_large_star(state)), name)
+        state = scratch.keep(state if n == 0 else _small_star(_large_star(state)), name, rows)
         if n > 1:
             scratch.drop(f"stars{n - 1}")
         now = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before or now[0] == 0:
             return state.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        before, n = now, n + 1
+        before, n, rows = now, n + 1, 2 * now[0]
