@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -68,12 +69,14 @@ def test_windowed_streams_continue_and_emit_each_window_once(spark, sample, scra
     for other in ("provider_docs", "station_info", "zone_features"):
         _land(sample, other, os.path.join(folder, f"{other}.parquet"), parts=1)
     source = pq.read_table(table_path(sample, name)).sort_by("received_at")  # in the order of receipt, as a stream lands
-    half = source.num_rows // 2
+    half, began = source.num_rows // 2, time.time() - 10
     os.makedirs(os.path.join(folder, f"{name}.parquet"))
     for part, (start, end) in enumerate([(0, half // 3), (half // 3, half), (half, source.num_rows)]):
         if part == 2:
             first = stream(spark, folder, max_files_per_trigger=1, stream_dir=kept).count()
-        pq.write_table(source.slice(start, end - start), os.path.join(folder, f"{name}.parquet", f"part-{part}.parquet"))
+        path = os.path.join(folder, f"{name}.parquet", f"part-{part}.parquet")
+        pq.write_table(source.slice(start, end - start), path)
+        os.utime(path, (began + part, began + part))  # streams take files by age, and small ones are written in the same instant
     found = stream(spark, folder, max_files_per_trigger=1, stream_dir=kept)
     assert 0 < first < found.count() == found.select(*keys).distinct().count()
     assert compare.spark_rows(found) == compare.spark_rows(stream(spark, sample))
