@@ -139,16 +139,15 @@ def convert(archives: DataFrame, folder: str, first: Column | None = None) -> No
     http = F.col("record_type").isin("response", "revisit")
     head = F.concat_ws(
         "\r\n", F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), "record_type"),
-        F.format_string("WARC-Record-ID: <%s>", "record_id"), F.concat(F.lit("WARC-Date: "), made),
+        F.concat(F.lit("WARC-Record-ID: <"), "record_id", F.lit(">")), F.concat(F.lit("WARC-Date: "), made),
         F.when(F.col("record_type") != "warcinfo", F.concat(F.lit("WARC-Target-URI: "), "uri")),
         F.concat(F.lit("WARC-IP-Address: "), "ip"),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), "payload_digest"),
         F.concat(F.lit("WARC-Block-Digest: sha256:"), F.sha2("block", 256)),
-        F.format_string("WARC-Refers-To: <%s>", "refers_to"),
+        F.concat(F.lit("WARC-Refers-To: <"), "refers_to", F.lit(">")),
         F.when(F.col("refers_to").isNotNull(), F.lit(f"WARC-Profile: {IDENTICAL}")),
         F.concat(F.lit("Content-Type: "), F.when(http, F.lit("application/http;msgtype=response")).otherwise(F.col("media_type"))),
         F.concat(F.lit("Content-Length: "), F.octet_length("block")), F.lit(""), F.lit(""))
-    head = F.when(F.col("refers_to").isNull(), F.regexp_replace(head, "WARC-Refers-To: <null>\r\n", "")).otherwise(head)
     records.select(F.concat(head.cast("binary"), "block").cast("string").alias("record")).write.option(
         "lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
@@ -189,12 +188,14 @@ def archived_payloads(spark: SparkSession, folder: str, key: Column) -> DataFram
 
     One row per response and revisit: ``key`` (worked out from the record), payload_bytes, payload_digest,
     record_type and refers_to, the key of the response that a revisit refers to. A revisit has no payload of
-    its own and gets the values of that response.
+    its own and gets the values of that response. The archives are read and parsed once: what the join
+    needs of each record is kept as a table of its own.
     """
     payload = F.substring("block", F.col("head_bytes") + 1, F.octet_length("block"))
-    found = read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit")).select(
-        key.alias("key"), "record_id", "record_type", "refers_to",
-        F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
+    found = Scratch(spark, "archives").keep(
+        read_warc(spark, folder).where(F.col("record_type").isin("response", "revisit")).select(
+            key.alias("key"), "record_id", "record_type", "refers_to",
+            F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest")), "payloads")
     holders = found.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.col("key").alias("holder"),
         F.col("payload_bytes").alias("held_bytes"), F.col("payload_digest").alias("held_digest"))

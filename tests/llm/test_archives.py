@@ -59,3 +59,21 @@ def test_size_and_digest_are_those_of_the_payload_read_back(spark, scratch, monk
         assert found.pop(None)[2] == "response"
         assert found == {i: (len(x), hashlib.sha256(x).hexdigest(), "revisit" if i == 2 else "response", 1 if i == 2 else None)
                          for i, x in want.items()}
+
+
+def test_archives_are_parsed_once_to_read_the_payloads_back(spark, scratch, monkeypatch):
+    http = b"HTTP/1.1 200 OK\r\nX-Page-Id: %d\r\n\r\n"
+    stored = arc(1, [(f"http://x.org/{i}", http % i + b"<p>tree</p>" * (20 + i // 2)) for i in range(6)])
+    page = archives.http_header("block", "head_bytes", "X-Page-Id").try_cast("bigint")
+    archives.convert(spark.createDataFrame([("x.arc", bytearray(stored))], "path string, content binary"), f"{scratch}/warc", first=page)
+    parsed, read = spark.sparkContext.accumulator(0), archives.read_warc
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(archives, "read_warc", lambda *args: (df := read(*args)).mapInArrow(counted, df.schema))
+    found = archives.archived_payloads(spark, f"{scratch}/warc", page).collect()
+    assert {r["key"]: r["refers_to"] for r in found} == {0: None, 1: 0, 2: None, 3: 2, 4: None, 5: 4}
+    assert parsed.value == 7  # six pages and the record that describes the archive
